@@ -5,12 +5,18 @@ These are the entry points a scheduler or notebook calls; the plan functions the
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from railreach import DEFAULT_TERMINAL_IDS
+from railreach.operators import calendar as cal
+from railreach.operators import realtime as rt
 from railreach.operators import stations as st
+from railreach.operators import timetable as tt
 from railreach.operators.requests import request_deadline as _request_deadline
 from railreach.operators.requests import request_rejects as _request_rejects
-from railreach.plans import commute
+from railreach.plans import commute, delays, demand, live, schedule
 from railreach.sources import replies
 from railreach.sources.train_times import train_times_load as _train_times_load
 from railreach.tables import Tables
@@ -132,3 +138,132 @@ def drive_time_quantiles_by_station(spark: SparkSession, root: str) -> DataFrame
 def route_request_worklist(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return commute.route_request_worklist(t.commute_requests, _gazetteer(t), _legs(t), _catalog(t))
+
+
+# --- realtime -------------------------------------------------------------------------------------------
+
+def stop_updates_flatten(spark: SparkSession, root: str) -> DataFrame:
+    return rt.stop_updates_flatten(Tables(spark, root).rt_entities)
+
+
+def destination_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    updates = rt.stop_updates_flatten(Tables(spark, root).rt_entities)
+    return rt.destination_arrivals(updates, DEFAULT_TERMINAL_IDS)
+
+
+def live_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    return live.live_travel_times(Tables(spark, root).rt_entities)
+
+
+def live_travel_times_zero_arrival(spark: SparkSession, root: str) -> DataFrame:
+    return live.live_travel_times(Tables(spark, root).rt_entities, missing_arrival="zero")
+
+
+def live_travel_top_k(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    return live.live_travel_times(Tables(spark, root).rt_entities, k=k)
+
+
+def live_travel_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return live.live_travel_quantiles(live_travel_times(spark, root))
+
+
+def feed_counts(spark: SparkSession, root: str) -> DataFrame:
+    return live.feed_counts(Tables(spark, root).rt_entities)
+
+
+def late_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
+    return live.late_snapshot_report(Tables(spark, root).rt_entities)
+
+
+def terminal_stop_ids(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return live.terminal_stop_ids(t.stops, t.rt_entities)
+
+
+def realtime_unknown_trips(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return live.realtime_unknown_trips(t.rt_entities, t.trips)
+
+
+def latest_stop_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return rt.latest_stop_predictions(rt.flatten_updates(Tables(spark, root).rt_entities))
+
+
+# --- timetable ------------------------------------------------------------------------------------------
+
+def active_services(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cal.active_services(spark, t.service_calendar, t.calendar_dates)
+
+
+def timetable_calls_clean(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tt.timetable_calls_clean(t.stop_times, t.trips)
+
+
+def scheduled_legs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tt.scheduled_legs(tt.timetable_calls_clean(t.stop_times, t.trips), DEFAULT_TERMINAL_IDS)
+
+
+def scheduled_train_times(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    pairs = schedule.request_deadline_pairs(t.commute_requests)
+    return schedule.scheduled_train_times(t.stops, t.routes, t.trips, t.stop_times, t.service_calendar,
+                                          t.calendar_dates, pairs)
+
+
+def best_commute_scheduled(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return schedule.best_commute_scheduled(t.commute_requests, t.stops, t.routes, t.trips, t.stop_times,
+                                           t.service_calendar, t.calendar_dates, _gazetteer(t), _legs(t))
+
+
+def service_day_trip_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return schedule.service_day_trip_counts(spark, t.trips, t.service_calendar, t.calendar_dates, t.routes)
+
+
+def station_headways(spark: SparkSession, root: str, date: dt.date = dt.date(2026, 3, 4)) -> DataFrame:
+    t = Tables(spark, root)
+    return schedule.station_headways(spark, t.stop_times, t.trips, t.service_calendar, t.calendar_dates, date)
+
+
+def feed_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return schedule.feed_integrity_report(t.stops, t.routes, t.trips, t.stop_times, t.service_calendar,
+                                          t.calendar_dates)
+
+
+def live_vs_scheduled_delay(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return delays.live_vs_scheduled_delay(t.rt_entities, t.stop_times, t.trips)
+
+
+def line_delay_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return delays.line_delay_daily(delays.live_vs_scheduled_delay(t.rt_entities, t.stop_times, t.trips), t.routes)
+
+
+def live_vs_scheduled_travel(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return delays.live_vs_scheduled_travel(t.rt_entities, t.stop_times, t.trips, t.service_calendar, t.calendar_dates)
+
+
+# --- demand ---------------------------------------------------------------------------------------------
+
+def address_demand_top_k(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return demand.address_demand_top_k(Tables(spark, root).commute_requests, k)
+
+
+def request_volume_by_deadline(spark: SparkSession, root: str) -> DataFrame:
+    return demand.request_volume_by_deadline(Tables(spark, root).commute_requests)
+
+
+def approx_distinct_addresses_daily(spark: SparkSession, root: str) -> DataFrame:
+    return demand.approx_distinct_addresses_daily(Tables(spark, root).commute_requests)
+
+
+def geocode_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return demand.geocode_coverage(t.commute_requests, t.geocode_responses)

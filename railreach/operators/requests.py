@@ -15,8 +15,11 @@ class RejectedRequestsError(RuntimeError):
 
 
 def request_deadline(requests: DataFrame) -> DataFrame:
-    """One row per request_id (resent copies are identical) with address key, date, deadline and reason."""
-    one = requests.dropDuplicates(["request_id"])
+    """One row per request_id with address key, date, deadline and reason.
+
+    Resent requests are exact copies, so ``distinct`` (a hash aggregation on the row) removes them.
+    """
+    one = requests.select("request_id", "address", "target_date", "target_time").distinct()
     date = parse_request_date(F.col("target_date"))
     deadline = parse_request_time(F.col("target_time"))
     return one.select(

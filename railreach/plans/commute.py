@@ -113,12 +113,17 @@ COMMUTE_ORDER = ("Total_Travel_Min", "Station", "Line", "Drive_Min", "Train_Trav
                  "Scheduled_Arrival", "Drive_Km")
 
 
-def commute_rows(origin_legs: DataFrame, trains: DataFrame, join_keys: list[str]) -> DataFrame:
-    """Drive plus train rows for legs joined to train rows on ``join_keys`` (report rounding applied)."""
+def commute_rows(origin_legs: DataFrame, trains: DataFrame, join_keys: list[str],
+                 keep: list[str] = ORIGIN_KEYS) -> DataFrame:
+    """Drive plus train rows for legs joined to train rows on ``join_keys`` (report rounding applied).
+
+    ``keep`` are the grouping columns carried through (the origin key, plus date and deadline when the
+    trains depend on them).
+    """
     rows = origin_legs.join(trains, join_keys)
     drive_min = F.col("duration_s") / 60.0
     return rows.select(
-        *[c for c in rows.columns if c in ("request_id", *ORIGIN_KEYS)],
+        *keep,
         "Station", "Line",
         round_like_python(drive_min, 1).alias("Drive_Min"),
         round_like_python(F.col("distance_m") / 1000.0, 1).alias("Drive_Km"),
