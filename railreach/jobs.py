@@ -16,9 +16,12 @@ from railreach.operators import stations as st
 from railreach.operators import timetable as tt
 from railreach.operators.requests import request_deadline as _request_deadline
 from railreach.operators.requests import request_rejects as _request_rejects
-from railreach.plans import commute, delays, demand, live, schedule
+from railreach.plans import commute, delays, demand, exports, live, schedule
+from railreach.session import run_folder
 from railreach.sources import replies
 from railreach.sources.train_times import train_times_load as _train_times_load
+from railreach.streaming import realtime as rs
+from railreach.streaming import requests as rq
 from railreach.tables import Tables
 
 
@@ -267,3 +270,45 @@ def approx_distinct_addresses_daily(spark: SparkSession, root: str) -> DataFrame
 def geocode_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return demand.geocode_coverage(t.commute_requests, t.geocode_responses)
+
+
+# --- files and streams ----------------------------------------------------------------------------------
+# These jobs write under the cluster's shared checkpoint folder (``spark.checkpoint.dir``), one fresh
+# folder per run, and return what they wrote, read back.
+
+def commute_ranking_export(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    nearest = commute.nearest_stations(t.commute_requests, _gazetteer(t), _legs(t), _catalog(t))
+    ranking = commute.best_commute(t.commute_requests, t.train_times, t.stops, _gazetteer(t), _legs(t))
+    return exports.commute_ranking_export(spark, nearest, ranking, run_folder(spark, "commute_ranking_export"))
+
+
+def live_travel_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    rows = exports.live_snapshot_rows(live.live_travel_times(t.rt_entities), t.rt_entities)
+    return exports.live_travel_snapshot_export(spark, rows, run_folder(spark, "live_travel_snapshot_export"))
+
+
+def stop_updates_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "stop_updates_stream_ingest")
+    return rs.stop_updates_stream_ingest(spark, root, f"{folder}/stop_updates", f"{folder}/checkpoint",
+                                         glob="rt_entities.parquet")
+
+
+def live_travel_stream(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "live_travel_stream")
+    return rs.live_travel_stream(spark, root, f"{folder}/out", f"{folder}/checkpoint", glob="rt_entities.parquet")
+
+
+def latest_predictions_stream(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "latest_predictions_stream")
+    return rs.latest_predictions_stream(spark, root, f"{folder}/current_predictions", f"{folder}/checkpoint",
+                                        glob="rt_entities.parquet")
+
+
+def best_commute_stream(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    folder = run_folder(spark, "best_commute_stream")
+    answers, _ = rq.best_commute_stream(spark, root, t.train_times, t.stops, _gazetteer(t), _legs(t),
+                                        f"{folder}/out", f"{folder}/checkpoint", glob="commute_requests.parquet")
+    return answers

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,12 +35,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names for checkpoints and written tables (``spark.checkpoint.dir``).
+
+    Only a local-mode session without the setting (a test or a laptop run) gets a fresh folder of its own;
+    on a cluster the setting must name a folder every executor can reach.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="railreach-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
