@@ -32,3 +32,15 @@ def with_terminal_flag(df: DataFrame, stop_col: str, terminal_ids, name: str = "
 def nulls_last(*cols: str | Column) -> list[Column]:
     """Ascending sort keys with nulls after values."""
     return [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in cols]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once and cut its lineage (reliable checkpoint in the shared folder).
+
+    Used for tables that several parts of a plan read and size-check, so each reader does not recompute
+    the whole chain behind them.
+    """
+    from railreach.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
