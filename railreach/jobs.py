@@ -183,6 +183,10 @@ def terminal_stop_ids(spark: SparkSession, root: str) -> DataFrame:
     return live.terminal_stop_ids(t.stops, t.rt_entities)
 
 
+def live_travel_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return live.live_travel_rejects(Tables(spark, root).rt_entities)
+
+
 def realtime_unknown_trips(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return live.realtime_unknown_trips(t.rt_entities, t.trips)
@@ -204,6 +208,11 @@ def timetable_calls_clean(spark: SparkSession, root: str) -> DataFrame:
     return tt.timetable_calls_clean(t.stop_times, t.trips)
 
 
+def timetable_call_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tt.timetable_call_quarantine(t.stop_times, t.trips)
+
+
 def scheduled_legs(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return tt.scheduled_legs(tt.timetable_calls_clean(t.stop_times, t.trips), DEFAULT_TERMINAL_IDS)

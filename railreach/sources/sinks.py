@@ -12,15 +12,17 @@ from railreach.operators.realtime import PREDICTION_COLUMNS, newest_per_identity
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
 
 
-def write_csv_report(df: DataFrame, path: str, order_by: list[str]) -> None:
+def write_csv_report(df: DataFrame, path: str, order_by: list[str], staging: str) -> None:
     """Write ``df`` as CSV with a header, replacing earlier files; rows ordered by ``order_by`` across parts.
 
     Nulls print as empty fields; fields with commas or quotes are quoted with '"' and inner quotes doubled.
-    The rows are checkpointed first, so the global sort (which samples its input to pick range bounds)
-    and the write read the materialised rows instead of recomputing the ranking; part files then follow
-    one another in order.
+    The rows are first written as a Parquet table at ``staging`` (a folder of this run under the shared
+    checkpoint folder), so the global sort, which samples its input to pick range bounds, and the write
+    both read the stored rows instead of computing the ranking twice. Part files follow one another in order.
     """
-    df.checkpoint(eager=True).orderBy(*order_by).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").parquet(staging)
+    stored = df.sparkSession.read.parquet(staging)
+    stored.orderBy(*order_by).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

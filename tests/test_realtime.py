@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from railreach.operators.realtime import stop_updates_flatten
-from railreach.plans.live import live_travel_times
+from railreach.plans.live import live_travel_rejects, live_travel_times
 
 TERMINALS = {"1"}
 
@@ -88,3 +88,21 @@ def test_live_travel_times_equal_all_pairs_minimum(spark, data_root, folder):
         rows.sort()
         assert [r[0] for r in rows] == list(range(len(rows)))
         assert [r[1:] for r in rows] == sorted(r[1:] for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_live_travel_rejects_name_empty_and_terminal_less_snapshots(spark, data_root, folder):
+    path = str(data_root / folder / "rt_entities.parquet")
+    snapshots = set(pq.read_table(path).column("snapshot_id").to_pylist())
+    timed = defaultdict(list)
+    for u in _updates(path):
+        if u["arrival"] is not None or u["departure"] is not None:
+            timed[u["snapshot_id"]].append(u["stop_id"])
+    want = {}
+    for s in snapshots:
+        if not timed.get(s):
+            want[s] = "empty"
+        elif not any(stop in TERMINALS for stop in timed[s]):
+            want[s] = "no_terminal"
+    got = {r["snapshot_id"]: r["reason"] for r in live_travel_rejects(spark.read.parquet(path)).collect()}
+    assert got == want
