@@ -193,9 +193,11 @@ def _e6_text(col) -> F.Column:
 def route_request_worklist(requests: DataFrame, gazetteer: DataFrame, legs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Origin and station pairs that requests need but that have no usable drive leg yet.
 
-    Every geocoded origin needs every searchable station, so the needed set is the product of distinct
-    origins with the station list; the station side is a size-checked broadcast, and requests are
-    first reduced to one row per origin with its request count.
+    Every geocoded origin needs every searchable station, so the result is, by definition, the product of
+    distinct origins with the station list less the legs already stored: each output row is one router call
+    to make. The station side is a size-checked broadcast (at most ``MAX_BROADCAST_STATIONS`` rows), so each
+    origin fans out to a bounded number of rows in its own task, and requests are first reduced to one row
+    per origin with its request count, so a hot address adds nothing to the fan-out.
     """
     origins = request_origins(request_deadline(requests), gazetteer, require_valid_time=False)
     per_origin = origins.groupBy(*ORIGIN_KEYS).agg(F.countDistinct("request_id").alias("request_count"))
