@@ -21,6 +21,11 @@ def _normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
             out[c] = s.astype("datetime64[us]")
         elif s.dtype == object and s.map(lambda v: hasattr(v, "year") and not isinstance(v, pd.Timestamp)).any():
             out[c] = pd.to_datetime(s)
+    for c in columns:
+        if pd.api.types.is_numeric_dtype(out[c]) and not pd.api.types.is_bool_dtype(out[c]):
+            out[c] = out[c].astype("float64")
+        elif out[c].dtype == object or pd.api.types.is_string_dtype(out[c]):
+            out[c] = out[c].astype(object).where(out[c].notna(), None)
     if any(pd.api.types.is_datetime64_any_dtype(out[c]) for c in columns):
         for c in columns:
             if pd.api.types.is_datetime64_any_dtype(out[c]):
