@@ -8,8 +8,10 @@ from pyspark.sql.types import StructType
 from railreach.operators.realtime import PREDICTION_COLUMNS, newest_per_identity
 
 # Header row, RFC 4180 quoting ('"' quotes, inner quotes doubled); nulls are empty fields and empty
-# strings are written as "" so that they read back as empty strings, not nulls.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
+# strings are written as "" so that they read back as empty strings, not nulls. Outer blanks of text are
+# kept (the CSV writer trims them unless told not to), since station names may end in a blank.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv_report(df: DataFrame, path: str, order_by: list[str], staging: str) -> None:
