@@ -3,7 +3,8 @@
 A ZIP cannot be split, so archives are decoded in parallel across files: ``binaryFile`` lists them and
 ``mapInArrow`` opens each archive on an executor and streams the wanted member through the Arrow CSV
 reader in batches. Rows are numbered while decoding because file order matters (station matching takes
-the first stop in file order) and Spark keeps none. Columns are selected by header name.
+the first stop in file order) and Spark keeps none. Columns are selected by header name. An unquoted empty field reads as null and a quoted one ("")
+as the empty string.
 """
 
 from __future__ import annotations
@@ -50,6 +51,7 @@ def _decoder(member: str, columns: list[str], block_bytes: int):
                             fh, read_options=pacsv.ReadOptions(block_size=block_bytes, encoding="utf-8-sig"),
                             convert_options=pacsv.ConvertOptions(
                                 column_types={c: pa.string() for c in columns}, strings_can_be_null=True,
+                                quoted_strings_can_be_null=False,
                                 include_columns=columns, include_missing_columns=True))
                         pos = 0
                         for rb in reader:
