@@ -81,13 +81,15 @@ def live_travel_summary(updates: DataFrame, terminal_ids, missing_arrival: str =
 
     Each update is paired with the terminal arrivals of its snapshot and trip that come strictly later.
     Only the earliest such arrival matters for every minimum taken, so it is found with a range window
-    (``min`` over times greater than the update's own) rather than by emitting all pairs; a trip with many
-    terminal rows, or the pool of updates with an empty trip id, costs a sort instead of a quadratic join.
-    The three minima may come from different trips.
+    rather than by emitting all pairs: ordered by time descending, the frame from the start up to one second
+    before the current time holds exactly the later updates, and a frame that only grows is aggregated in one
+    incremental pass. A trip with many terminal rows, or the pool of updates with an empty trip id, costs a
+    sort instead of a quadratic join. The three minima may come from different trips.
     """
     timed = with_terminal_flag(timed_updates(updates, missing_arrival), "stop_id", terminal_ids)
     timed = timed.withColumn("terminal_t", F.when(F.col("is_terminal"), F.col("t")))
-    later = Window.partitionBy("snapshot_id", "trip_id").orderBy("t").rangeBetween(1, Window.unboundedFollowing)
+    later = (Window.partitionBy("snapshot_id", "trip_id").orderBy(F.col("t").desc())
+             .rangeBetween(Window.unboundedPreceding, -1))
     paired = timed.withColumn("next_terminal", F.min("terminal_t").over(later)).where(F.col("next_terminal").isNotNull())
     return paired.groupBy("snapshot_id", "stop_id", "route_id").agg(
         F.min("t").alias("origin_epoch"),
