@@ -7,9 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Files per micro-batch: bounds each batch (and what it writes) when a large backlog is waiting.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType, glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Parquet files landing in ``source_dir`` (matching ``glob``) as a stream, oldest files first."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:

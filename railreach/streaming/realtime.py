@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railreach import DEFAULT_TERMINAL_IDS
 from railreach.operators import realtime as rt
 from railreach.plans.live import LIVE_COLUMNS, rank_live
 from railreach.sources.sinks import read_predictions, table_exists, upsert_predictions, write_by_snapshot
-from railreach.streaming.common import file_stream, run_available
+from railreach.streaming.common import DEFAULT_FILES_PER_TRIGGER, file_stream, run_available
 
 UPDATE_KEY = ["snapshot_id", "entity_id", "update_pos"]
 STORED_UPDATE_COLUMNS = [*rt.UPDATE_COLUMNS, "start_date"]
@@ -21,23 +20,18 @@ LIVE_SCHEMA = (
     "Arrival_GCT timestamp, Live_Travel_Min double")
 
 
-def _batch_snapshots(batch: DataFrame) -> list[str]:
-    """Snapshot ids present in one micro-batch (a handful per trigger)."""
-    return [r[0] for r in batch.select("snapshot_id").distinct().collect()]
-
-
-def append_new_updates(spark: SparkSession, entities: DataFrame, updates_path: str) -> list[str]:
+def append_new_updates(spark: SparkSession, entities: DataFrame, updates_path: str) -> DataFrame:
     """Flatten a batch of entities and append only updates whose key is not stored yet.
 
-    Returns the batch's snapshot ids. The stored table is partitioned by snapshot_id, so the duplicate
-    check reads only the partitions of those snapshots.
+    Returns the batch's distinct snapshot ids as a DataFrame (never collected). The stored table is
+    partitioned by snapshot_id, and the duplicate check is a semi-join on those ids, so dynamic partition
+    pruning reads only the partitions of the batch's snapshots.
     """
-    snapshots = _batch_snapshots(entities)
-    if not snapshots:
-        return []
+    snapshots = entities.select("snapshot_id").distinct()
     new = rt.flatten_updates(entities).select(*STORED_UPDATE_COLUMNS)
     if table_exists(spark, updates_path):
-        stored = spark.read.schema(STORED_UPDATE_SCHEMA).parquet(updates_path).where(F.col("snapshot_id").isin(snapshots)).select(*UPDATE_KEY)
+        stored = spark.read.schema(STORED_UPDATE_SCHEMA).parquet(updates_path).join(
+            snapshots, "snapshot_id", "left_semi").select(*UPDATE_KEY)
         new = new.join(stored, UPDATE_KEY, "left_anti")
     new.write.mode("append").partitionBy("snapshot_id").parquet(updates_path)
     return snapshots
@@ -49,28 +43,29 @@ def read_updates(spark: SparkSession, updates_path: str) -> DataFrame:
 
 
 def stop_updates_stream_ingest(spark: SparkSession, source_dir: str, updates_path: str, checkpoint: str,
-                               glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                               glob: str = "*.parquet", max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Flatten entity files into the stored stop-updates table as they land; returns the stored table."""
     stream = file_stream(spark, source_dir, _schema_of(spark, source_dir, glob), glob, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        append_new_updates(spark, batch, updates_path)
+        if not batch.isEmpty():
+            append_new_updates(spark, batch, updates_path)
 
     run_available(stream, handle, checkpoint)
     return read_updates(spark, updates_path)
 
 
 def live_travel_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, glob: str = "*.parquet",
-                       terminal_ids=DEFAULT_TERMINAL_IDS, max_files_per_trigger: int | None = None) -> DataFrame:
+                       terminal_ids=DEFAULT_TERMINAL_IDS, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Live travel times per snapshot as entity files land; each touched snapshot's output is replaced."""
     updates_path, result_path = f"{out_dir}/stop_updates", f"{out_dir}/live_travel_times"
     stream = file_stream(spark, source_dir, _schema_of(spark, source_dir, glob), glob, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        snapshots = append_new_updates(spark, batch, updates_path)
-        if not snapshots:
+        if batch.isEmpty():
             return
-        touched = read_updates(spark, updates_path).where(F.col("snapshot_id").isin(snapshots))
+        snapshots = append_new_updates(spark, batch, updates_path)
+        touched = read_updates(spark, updates_path).join(snapshots, "snapshot_id", "left_semi")
         live = rank_live(rt.live_travel_summary(touched, terminal_ids))
         write_by_snapshot(live, result_path)
 
@@ -81,7 +76,7 @@ def live_travel_stream(spark: SparkSession, source_dir: str, out_dir: str, check
 
 
 def latest_predictions_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                              glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                              glob: str = "*.parquet", max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Current per-trip, per-stop predictions as entity files land; a late, older feed never overwrites."""
     stream = file_stream(spark, source_dir, _schema_of(spark, source_dir, glob), glob, max_files_per_trigger)
 

@@ -9,7 +9,7 @@ from railreach.operators.requests import request_deadline, request_rejects
 from railreach.plans.commute import COMMUTE_COLUMNS, ORIGIN_KEYS, best_commute_per_origin, located_train_rows, \
     request_origins
 from railreach.sources.sinks import table_exists
-from railreach.streaming.common import file_stream, run_available
+from railreach.streaming.common import DEFAULT_FILES_PER_TRIGGER, file_stream, run_available
 
 ANSWER_COLUMNS = [c for c in COMMUTE_COLUMNS if c != "rank"]
 OUTCOME_SCHEMA = (
@@ -31,11 +31,11 @@ def prepare_recommendations(spark: SparkSession, train_times: DataFrame, stops:
 
 def best_commute_stream(spark: SparkSession, source_dir: str, train_times: DataFrame, stops: DataFrame,
                         gazetteer: DataFrame, legs: DataFrame, out_dir: str, checkpoint: str,
-                        glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+                        glob: str = "*.parquet", max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> tuple[DataFrame, DataFrame]:
     """Answer requests as their files land; returns (answers, rejects) read from the outcome table.
 
-    Each batch drops requests already in the outcome table (the check reads only the submission days the
-    batch covers; a resent copy has the same submission time), then writes answers and rejects together
+    Each batch drops requests already in the outcome table (a semi-join on the batch's submission days, so
+    only those partitions are read; a resent copy has the same submission time), then writes answers and rejects together
     in one append, so a batch is either fully recorded or not at all.
     """
     outcomes_path = f"{out_dir}/outcomes"
@@ -46,11 +46,12 @@ def best_commute_stream(spark: SparkSession, source_dir: str, train_times: DataF
     def handle(batch: DataFrame, epoch: int) -> None:
         fresh = batch.select("request_id", "address", "target_date", "target_time", "submitted_at").distinct() \
             .withColumn("submit_day", F.date_from_unix_date(F.floor(F.unix_seconds("submitted_at") / 86400).cast("int")))
-        days = [r[0] for r in fresh.select("submit_day").distinct().collect()]
-        if not days:
+        if batch.isEmpty():
             return
+        days = fresh.select("submit_day").distinct()
         if table_exists(spark, outcomes_path):
-            seen = spark.read.schema(OUTCOME_SCHEMA).parquet(outcomes_path).where(F.col("submit_day").isin(days)).select("request_id")
+            seen = spark.read.schema(OUTCOME_SCHEMA).parquet(outcomes_path).join(
+                days, "submit_day", "left_semi").select("request_id")
             fresh = fresh.join(seen, "request_id", "left_anti")
         fresh = fresh.dropDuplicates(["request_id"])
         day_of = fresh.select("request_id", "submit_day")

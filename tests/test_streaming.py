@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from railreach.operators import realtime as rt
 from railreach.operators.requests import request_deadline, request_rejects
 from railreach.plans import commute
+from railreach.plans.live import LIVE_COLUMNS, live_travel_times
 from railreach.sources.replies import drive_legs_latest, geocode_gazetteer
 from railreach.streaming import realtime as rs
 from railreach.streaming import requests as rq
@@ -85,3 +86,17 @@ def test_best_commute_stream_answers_each_request_once(spark, data_root, tmp_pat
     assert _rows(answers, ["request_id", "Total_Travel_Min"]) == _rows(batch, ["request_id", "Total_Travel_Min"])
     batch_rejects = request_rejects(request_deadline(read("commute_requests")), gaz)
     assert _rows(rejects, ["request_id", "reason"]) == _rows(batch_rejects, ["request_id", "reason"])
+
+
+def test_live_travel_stream_equals_batch_after_restarts(spark, data_root, tmp_path):
+    source = data_root / "odd" / "rt_entities.parquet"
+    staging, landing = tmp_path / "staging", tmp_path / "landing"
+    staging.mkdir()
+    landing.mkdir()
+    files = _split(source, staging, "snapshot_id", 3)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for f in files:
+        (landing / f.name).write_bytes(f.read_bytes())
+        got = rs.live_travel_stream(spark, str(landing), out, checkpoint, max_files_per_trigger=2)
+    want = live_travel_times(spark.read.parquet(str(source)))
+    assert _rows(got, LIVE_COLUMNS) == _rows(want, LIVE_COLUMNS)
