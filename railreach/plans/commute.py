@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railreach.functions import METRES_PER_MILE, round_like_python
-from railreach.operators.common import broadcast_within
+from railreach.operators.common import broadcast_within, materialize
 from railreach.operators.ranking import rank_within
 from railreach.operators.requests import request_deadline
 from railreach.operators.stations import station_name_match, station_name_match_exact_first
@@ -65,7 +65,9 @@ def searchable_stations(catalog: DataFrame) -> DataFrame:
 
 def nearest_per_origin(origins: DataFrame, legs: DataFrame, catalog: DataFrame, k: int | None = None) -> DataFrame:
     """Stations ranked by driving distance for each distinct origin (rank from 0)."""
-    stations = broadcast_within(searchable_stations(catalog), MAX_BROADCAST_STATIONS)
+    # The catalog aggregates every timetable call; materializing its small result lets the size check and
+    # the join read it instead of aggregating the calls twice.
+    stations = broadcast_within(materialize(searchable_stations(catalog)), MAX_BROADCAST_STATIONS)
     rows = _origin_legs(origins, legs).join(stations, DEST_KEYS).select(
         *ORIGIN_KEYS, "Station", "Line",
         round_like_python(F.col("distance_m") / METRES_PER_MILE, 2).alias("Distance_mi"),
@@ -201,7 +203,8 @@ def route_request_worklist(requests: DataFrame, gazetteer: DataFrame, legs: Data
     """
     origins = request_origins(request_deadline(requests), gazetteer, require_valid_time=False)
     per_origin = origins.groupBy(*ORIGIN_KEYS).agg(F.countDistinct("request_id").alias("request_count"))
-    stations = broadcast_within(searchable_stations(catalog).select(*DEST_KEYS).distinct(), MAX_BROADCAST_STATIONS)
+    stations = broadcast_within(materialize(searchable_stations(catalog).select(*DEST_KEYS).distinct()),
+                                MAX_BROADCAST_STATIONS)
     needed = per_origin.crossJoin(stations)
     missing = needed.join(legs.select(*LEG_KEYS), LEG_KEYS, "left_anti")
     path = F.concat_ws(";", F.concat_ws(",", _e6_text(F.col("origin_lon_e6")), _e6_text(F.col("origin_lat_e6"))),

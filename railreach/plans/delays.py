@@ -62,7 +62,9 @@ def live_vs_scheduled_travel(rt_entities: DataFrame, stop_times: DataFrame, trip
     feed_day = rt_entities.groupBy("snapshot_id").agg(F.max("feed_timestamp").alias("feed_timestamp")).select(
         "snapshot_id", local_date(F.col("feed_timestamp"), LOCAL_ZONE).alias("service_date"))
     live = live.join(feed_day, "snapshot_id")
-    days = live.select("service_date").distinct()
+    # Days come from the snapshots' feed times (cheap), not from the live rows, so the size check of the
+    # running services does not compute the live summary a second time.
+    days = feed_day.select("service_date").distinct()
     running = broadcast_within(services_running(days, calendar, calendar_dates).select("service_date", "service_id"),
                                MAX_BROADCAST_SERVICE_DAYS)
     legs = scheduled_legs(timetable_calls_clean(stop_times, trips), terminal_ids)
