@@ -12,6 +12,11 @@ from railreach.operators.realtime import PREDICTION_COLUMNS, newest_per_identity
 # kept (the CSV writer trims them unless told not to), since station names may end in a blank.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Reading back: an unquoted empty field is null and a quoted "" is the empty string. The reader maps a
+# field equal to ``nullValue`` to null after it has turned quoted "" into ``emptyValue``, so ``nullValue``
+# is set to a marker that never occurs in text; unquoted empty fields are handed over as that marker.
+CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0000<null>\u0000",
+                    "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv_report(df: DataFrame, path: str, order_by: list[str], staging: str) -> None:
@@ -29,7 +34,7 @@ def write_csv_report(df: DataFrame, path: str, order_by: list[str], staging: str
 
 def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a report written by ``write_csv_report`` back with its declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet", options=None) -> None:
