@@ -19,6 +19,7 @@ from railreach.operators.requests import request_rejects as _request_rejects
 from railreach.plans import commute, delays, demand, exports, live, schedule
 from railreach.session import run_folder
 from railreach.sources import replies
+from railreach.sources.sinks import stage_table
 from railreach.sources.train_times import train_times_load as _train_times_load
 from railreach.streaming import realtime as rs
 from railreach.streaming import requests as rq
@@ -287,9 +288,13 @@ def geocode_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def commute_ranking_export(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    nearest = commute.nearest_stations(t.commute_requests, _gazetteer(t), _legs(t), _catalog(t))
-    ranking = commute.best_commute(t.commute_requests, t.train_times, t.stops, _gazetteer(t), _legs(t))
-    return exports.commute_ranking_export(spark, nearest, ranking, run_folder(spark, "commute_ranking_export"))
+    folder = run_folder(spark, "commute_ranking_export")
+    # Both rankings read the parsed replies; parse the stored JSON once.
+    gazetteer = stage_table(_gazetteer(t), f"{folder}/staging/gazetteer")
+    legs = stage_table(_legs(t), f"{folder}/staging/drive_legs")
+    nearest = commute.nearest_stations(t.commute_requests, gazetteer, legs, _catalog(t))
+    ranking = commute.best_commute(t.commute_requests, t.train_times, t.stops, gazetteer, legs)
+    return exports.commute_ranking_export(spark, nearest, ranking, folder)
 
 
 def live_travel_snapshot_export(spark: SparkSession, root: str) -> DataFrame:

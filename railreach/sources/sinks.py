@@ -32,6 +32,13 @@ def write_csv_report(df: DataFrame, path: str, order_by: list[str], staging: str
     stored.orderBy(*order_by).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def stage_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (a folder of this run under the shared checkpoint folder) and read
+    it back, so several outputs of one job share one computation of it."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a report written by ``write_csv_report`` back with its declared schema."""
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
