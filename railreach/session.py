@@ -48,6 +48,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="railreach-"))
         root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        # A session built on an already running context can carry the setting without the context having
+        # it; DataFrame.checkpoint() reads it from the context.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
