@@ -41,53 +41,64 @@ def _catalog(t: Tables) -> DataFrame:
 # --- replies and requests -------------------------------------------------------------------------------
 
 def geocode_gazetteer(spark: SparkSession, root: str) -> DataFrame:
+    """Current coordinates per normalized home address, from the latest usable geocoder reply."""
     return _gazetteer(Tables(spark, root))
 
 
 def drive_legs_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Current driving distance and duration per origin and station, from the latest usable router reply."""
     return _legs(Tables(spark, root))
 
 
 def response_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Geocoder and router replies that cannot be used, each with the first reason it fails."""
     t = Tables(spark, root)
     return replies.response_rejects(t.geocode_responses, t.route_responses)
 
 
 def request_deadline(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's parsed arrive-by date and minute, or the reason they do not parse."""
     return _request_deadline(Tables(spark, root).commute_requests)
 
 
 def request_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that cannot be answered, with one reason each, instead of stopping the run."""
     t = Tables(spark, root)
     return _request_rejects(_request_deadline(t.commute_requests), _gazetteer(t))
 
 
 def train_times_load(spark: SparkSession, root: str) -> DataFrame:
+    """The uploaded train-times table, checked for its required columns and typed."""
     return _train_times_load(Tables(spark, root).train_times)
 
 
 # --- stations -------------------------------------------------------------------------------------------
 
 def station_main_line(spark: SparkSession, root: str) -> DataFrame:
+    """Each stop's main line: the route most of its timetable calls belong to."""
     t = Tables(spark, root)
     return st.station_main_line(t.stop_times, t.trips, t.routes)
 
 
 def station_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every stop with its name, coordinates and main line; complete rows are searchable."""
     return _catalog(Tables(spark, root))
 
 
 def station_name_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each train-times name located at the first stop whose name matches it as a regular expression."""
     t = Tables(spark, root)
     return st.station_name_match(t.train_times, t.stops)
 
 
 def station_name_match_exact_first(spark: SparkSession, root: str) -> DataFrame:
+    """Each train-times name located literally, an exact stop name before a containing one."""
     t = Tables(spark, root)
     return st.station_name_match_exact_first(t.train_times, t.stops)
 
 
 def station_name_ambiguity(spark: SparkSession, root: str) -> DataFrame:
+    """Train-times names that the two matching rules place at different stops."""
     t = Tables(spark, root)
     return st.station_name_ambiguity(t.train_times, t.stops)
 
@@ -95,51 +106,61 @@ def station_name_ambiguity(spark: SparkSession, root: str) -> DataFrame:
 # --- commute rankings -----------------------------------------------------------------------------------
 
 def nearest_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Per request, every searchable station ranked by driving distance from home."""
     t = Tables(spark, root)
     return commute.nearest_stations(t.commute_requests, _gazetteer(t), _legs(t), _catalog(t))
 
 
 def nearest_stations_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per request, the ``k`` nearest stations by driving distance."""
     t = Tables(spark, root)
     return commute.nearest_stations(t.commute_requests, _gazetteer(t), _legs(t), _catalog(t), k=k)
 
 
 def nearest_station_by_line(spark: SparkSession, root: str) -> DataFrame:
+    """Per request and line, the nearest station on that line."""
     t = Tables(spark, root)
     return commute.nearest_station_by_line(t.commute_requests, _gazetteer(t), _legs(t), _catalog(t))
 
 
 def best_commute(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid request, uploaded train rows ranked by drive minutes plus train minutes."""
     t = Tables(spark, root)
     return commute.best_commute(t.commute_requests, t.train_times, t.stops, _gazetteer(t), _legs(t))
 
 
 def best_commute_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per valid request, the ``k`` best drive-plus-train options."""
     t = Tables(spark, root)
     return commute.best_commute(t.commute_requests, t.train_times, t.stops, _gazetteer(t), _legs(t), k=k)
 
 
 def best_commute_exact_match(spark: SparkSession, root: str) -> DataFrame:
+    """The best-commute ranking with literal, exact-first station name matching."""
     t = Tables(spark, root)
     return commute.best_commute(t.commute_requests, t.train_times, t.stops, _gazetteer(t), _legs(t),
                                 match="exact_first")
 
 
 def best_option(spark: SparkSession, root: str) -> DataFrame:
+    """The recommended station per valid request: the top of its best-commute ranking."""
     t = Tables(spark, root)
     return commute.best_option(t.commute_requests, t.train_times, t.stops, _gazetteer(t), _legs(t))
 
 
 def station_choice_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many requests each station serves best, with distinct addresses and mean minutes."""
     t = Tables(spark, root)
     return commute.station_choice_counts(t.commute_requests, t.train_times, t.stops, _gazetteer(t), _legs(t))
 
 
 def drive_time_quantiles_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate spread of driving minutes to each station over all requests."""
     return commute.drive_time_quantiles_by_station(nearest_stations(spark, root))
 
 
 def route_request_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Origin and station pairs that requests need but that have no drive leg yet."""
     t = Tables(spark, root)
     return commute.route_request_worklist(t.commute_requests, _gazetteer(t), _legs(t), _catalog(t))
 
@@ -147,79 +168,96 @@ def route_request_worklist(spark: SparkSession, root: str) -> DataFrame:
 # --- realtime -------------------------------------------------------------------------------------------
 
 def stop_updates_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """One row per predicted stop update of the stored realtime snapshots, copies removed."""
     return rt.stop_updates_flatten(Tables(spark, root).rt_entities)
 
 
 def destination_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Each trip's predicted terminal times per snapshot."""
     updates = rt.stop_updates_flatten(Tables(spark, root).rt_entities)
     return rt.destination_arrivals(updates, DEFAULT_TERMINAL_IDS)
 
 
 def live_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot, the fastest live minutes from each stop and line to the terminal, ranked."""
     return live.live_travel_times(Tables(spark, root).rt_entities)
 
 
 def live_travel_times_zero_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """Live travel times with unset arrivals read as epoch 0, for comparison with files made so."""
     return live.live_travel_times(Tables(spark, root).rt_entities, missing_arrival="zero")
 
 
 def live_travel_top_k(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """Per snapshot, the ``k`` fastest live origins."""
     return live.live_travel_times(Tables(spark, root).rt_entities, k=k)
 
 
 def live_travel_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per stop and line over all snapshots: count, least, and approximate median and p90 live minutes."""
     return live.live_travel_quantiles(live_travel_times(spark, root))
 
 
 def feed_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Run checks per snapshot: entities, stop updates, timed updates and terminal arrivals."""
     return live.feed_counts(Tables(spark, root).rt_entities)
 
 
 def late_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots that landed late or more than once."""
     return live.late_snapshot_report(Tables(spark, root).rt_entities)
 
 
 def terminal_stop_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Stop ids that stand for the terminal, found from its name."""
     t = Tables(spark, root)
     return live.terminal_stop_ids(t.stops, t.rt_entities)
 
 
 def live_travel_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots that cannot give live minutes, with the reason."""
     return live.live_travel_rejects(Tables(spark, root).rt_entities)
 
 
 def realtime_unknown_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Realtime trips that the timetable does not know, per snapshot."""
     t = Tables(spark, root)
     return live.realtime_unknown_trips(t.rt_entities, t.trips)
 
 
 def latest_stop_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The current prediction per trip and stop, newest feed first."""
     return rt.latest_stop_predictions(rt.flatten_updates(Tables(spark, root).rt_entities))
 
 
 # --- timetable ------------------------------------------------------------------------------------------
 
 def active_services(spark: SparkSession, root: str) -> DataFrame:
+    """Which service patterns run on each date of the calendar's span."""
     t = Tables(spark, root)
     return cal.active_services(spark, t.service_calendar, t.calendar_dates)
 
 
 def timetable_calls_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct timed calls of known trips, with clock texts turned into minutes."""
     t = Tables(spark, root)
     return tt.timetable_calls_clean(t.stop_times, t.trips)
 
 
 def timetable_call_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Timetable calls left out of the typed calls, with the reason."""
     t = Tables(spark, root)
     return tt.timetable_call_quarantine(t.stop_times, t.trips)
 
 
 def scheduled_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Every scheduled ride from a stop to a later terminal call of the same trip."""
     t = Tables(spark, root)
     return tt.scheduled_legs(tt.timetable_calls_clean(t.stop_times, t.trips), DEFAULT_TERMINAL_IDS)
 
 
 def scheduled_train_times(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's last train reaching the terminal by each request date and deadline."""
     t = Tables(spark, root)
     pairs = schedule.request_deadline_pairs(t.commute_requests)
     return schedule.scheduled_train_times(t.stops, t.routes, t.trips, t.stop_times, t.service_calendar,
@@ -227,38 +265,45 @@ def scheduled_train_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_commute_scheduled(spark: SparkSession, root: str) -> DataFrame:
+    """The best-commute ranking with trains from the timetable for each request's own date and deadline."""
     t = Tables(spark, root)
     return schedule.best_commute_scheduled(t.commute_requests, t.stops, t.routes, t.trips, t.stop_times,
                                            t.service_calendar, t.calendar_dates, _gazetteer(t), _legs(t))
 
 
 def service_day_trip_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled trips per date, line and direction."""
     t = Tables(spark, root)
     return schedule.service_day_trip_counts(spark, t.trips, t.service_calendar, t.calendar_dates, t.routes)
 
 
 def station_headways(spark: SparkSession, root: str, date: dt.date = dt.date(2026, 3, 4)) -> DataFrame:
+    """Scheduled trains toward the terminal per station and hour on ``date``."""
     t = Tables(spark, root)
     return schedule.station_headways(spark, t.stop_times, t.trips, t.service_calendar, t.calendar_dates, date)
 
 
 def feed_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of the timetable's referential and value faults, to accept or refuse a feed."""
     t = Tables(spark, root)
     return schedule.feed_integrity_report(t.stops, t.routes, t.trips, t.stop_times, t.service_calendar,
                                           t.calendar_dates)
 
 
 def live_vs_scheduled_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Each trip's latest predicted terminal arrival against its timetable arrival."""
     t = Tables(spark, root)
     return delays.live_vs_scheduled_delay(t.rt_entities, t.stop_times, t.trips)
 
 
 def line_delay_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily terminal punctuality per line."""
     t = Tables(spark, root)
     return delays.line_delay_daily(delays.live_vs_scheduled_delay(t.rt_entities, t.stop_times, t.trips), t.routes)
 
 
 def live_vs_scheduled_travel(spark: SparkSession, root: str) -> DataFrame:
+    """Live minutes to the terminal against the fastest timetable ride that day."""
     t = Tables(spark, root)
     return delays.live_vs_scheduled_travel(t.rt_entities, t.stop_times, t.trips, t.service_calendar, t.calendar_dates)
 
@@ -266,18 +311,22 @@ def live_vs_scheduled_travel(spark: SparkSession, root: str) -> DataFrame:
 # --- demand ---------------------------------------------------------------------------------------------
 
 def address_demand_top_k(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The most requested home addresses, case and spacing variants merged."""
     return demand.address_demand_top_k(Tables(spark, root).commute_requests, k)
 
 
 def request_volume_by_deadline(spark: SparkSession, root: str) -> DataFrame:
+    """Valid requests per target date and arrive-by hour."""
     return demand.request_volume_by_deadline(Tables(spark, root).commute_requests)
 
 
 def approx_distinct_addresses_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct home addresses submitting requests per New York day."""
     return demand.approx_distinct_addresses_daily(Tables(spark, root).commute_requests)
 
 
 def geocode_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested address: demand, whether it geocodes, attempts and the latest reply status."""
     t = Tables(spark, root)
     return demand.geocode_coverage(t.commute_requests, t.geocode_responses)
 
@@ -287,6 +336,7 @@ def geocode_coverage(spark: SparkSession, root: str) -> DataFrame:
 # folder per run, and return what they wrote, read back.
 
 def commute_ranking_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write both rankings as CSV files and return them as read back."""
     t = Tables(spark, root)
     folder = run_folder(spark, "commute_ranking_export")
     # Both rankings read the parsed replies; parse the stored JSON once.
@@ -298,29 +348,34 @@ def commute_ranking_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_travel_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write one CSV folder per snapshot with New York local times and return it as read back."""
     t = Tables(spark, root)
     rows = exports.live_snapshot_rows(live.live_travel_times(t.rt_entities), t.rt_entities)
     return exports.live_travel_snapshot_export(spark, rows, run_folder(spark, "live_travel_snapshot_export"))
 
 
 def stop_updates_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Flatten snapshot files into the stored stop-updates table as they land; returns the table."""
     folder = run_folder(spark, "stop_updates_stream_ingest")
     return rs.stop_updates_stream_ingest(spark, root, f"{folder}/stop_updates", f"{folder}/checkpoint",
                                          glob="rt_entities.parquet")
 
 
 def live_travel_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Live travel times per snapshot as its files land; returns the stored results."""
     folder = run_folder(spark, "live_travel_stream")
     return rs.live_travel_stream(spark, root, f"{folder}/out", f"{folder}/checkpoint", glob="rt_entities.parquet")
 
 
 def latest_predictions_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the current-predictions table up to date as snapshot files land; returns it."""
     folder = run_folder(spark, "latest_predictions_stream")
     return rs.latest_predictions_stream(spark, root, f"{folder}/current_predictions", f"{folder}/checkpoint",
                                         glob="rt_entities.parquet")
 
 
 def best_commute_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Answer requests once each as their files land; returns the answers."""
     t = Tables(spark, root)
     folder = run_folder(spark, "best_commute_stream")
     answers, _ = rq.best_commute_stream(spark, root, t.train_times, t.stops, _gazetteer(t), _legs(t),
