@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railreach.llm.ngram_join import near_duplicate_groups
-from railreach.tables import table
+from railreach.tables import load
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document, so that one of each group can be kept."""
-    return near_duplicate_groups(table(spark, sf_dir, "documents"))
+    return near_duplicate_groups(load(spark, sf_dir, "documents"))
