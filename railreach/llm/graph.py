@@ -14,6 +14,12 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
 
 
+def _is_star_forest(pairs: DataFrame) -> bool:
+    """Whether every node has one parent and no parent has one."""
+    ends = pairs.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(pairs.select("b", F.lit(0)).distinct())
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("rows")).where("up > 0 and rows > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``edges`` (a, b long) -> (node, component), where component is the smallest node reachable from node.
 
@@ -22,18 +28,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     pairs = materialize(pairs)
-    seen = None
-    while True:
+    while not _is_star_forest(pairs):
         both = pairs.union(pairs.select("b", "a"))
         wide = both.join(_lowest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        wide = wide.where("a != b").distinct()
+        wide = wide.distinct()
         low = _lowest(wide)
         near = wide.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        near = near.union(low.select("a", F.col("low").alias("b"))).where("a != b").distinct()
-        pairs = materialize(near)
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        seen = state
+        pairs = materialize(near.union(low.select("a", F.col("low").alias("b"))).where("a != b").distinct())
+    nodes = pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.union(pairs.select("b", "b").distinct())

@@ -7,7 +7,7 @@ Two documents are linked when their sets of distinct 5-word shingles have a Jacc
 2. Inverted lists over the sketches find classes that may be linked. The smallest hashes of a union of two sets are a
    random sample of it, so linked classes share at least ``T`` of them (chance of fewer: below ``RISK`` per link). By
    the T-occurrence rule each class may leave out its ``T - 1`` longest lists, which are the common passages.
-   What still shares a list forms a cluster.
+   What still shares a list forms a cluster around the list's smallest member.
 3. In pieces of bounded size, DivideSkip searches the full sets: the short inverted lists are merged with a heap that
    skips what can't reach the count, and candidates are looked up in the long lists by binary search. A found
    document leaves the index, so that a group of n near copies takes about n searches and not n * n.
@@ -36,6 +36,7 @@ SHINGLE = 5
 SKETCH = 64
 RISK = 1e-12
 PIECE_SHINGLES = 1_000_000
+HEAP_POSTINGS = 2_000
 
 
 def sure_overlap(sketch: int, percent: int, risk: float) -> int:
@@ -66,8 +67,7 @@ def document_sets(documents: DataFrame) -> DataFrame:
                 }
             )
 
-    columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return columns.mapInArrow(profile, "doc_id long, n_shingles long, sign_a long, sign_b long, sketch array<long>")
+    return documents.mapInArrow(profile, "doc_id long, n_shingles long, sign_a long, sign_b long, sketch array<long>")
 
 
 def candidate_links(classes: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ class Index:
     """Inverted lists over the shingle sets of the documents that are still to be found."""
 
     def __init__(self, sets: list[np.ndarray], members: list[int]):
-        self.sets, self.members = sets, members
+        self.members, self.sizes = members, np.array([len(s) for s in sets], np.int64)
         tokens = np.concatenate([sets[i] for i in members]) if members else np.zeros(0, np.uint64)
         owners = np.repeat(np.array(members, np.int64), [len(sets[i]) for i in members])
         order = np.argsort(tokens, kind="stable")
@@ -95,37 +95,48 @@ class Index:
         self.keys, starts = np.unique(tokens, return_index=True)
         self.bounds = np.append(starts, len(tokens))
 
-    def lists(self, query: np.ndarray) -> list[list[int]]:
+    def lists(self, query: np.ndarray) -> list[np.ndarray]:
         """The query's inverted lists, longest first."""
         if not len(self.keys):
             return []
         at = np.minimum(np.searchsorted(self.keys, query), len(self.keys) - 1)
         at = at[self.keys[at] == query]
         at = at[np.argsort(self.bounds[at] - self.bounds[at + 1], kind="stable")]
-        return [self.owners[a:b].tolist() for a, b in zip(self.bounds[at], self.bounds[at + 1])]
+        return [self.owners[a:b] for a, b in zip(self.bounds[at], self.bounds[at + 1])]
 
-    def search(self, query: np.ndarray, found: list[bool]) -> list[int]:
+    def search(self, query: np.ndarray, found: np.ndarray) -> list[int]:
         """Documents not yet found whose set is similar enough to the query's (DivideSkip)."""
-        size = len(query)
-        least = -(-SIMILARITY * size // 100)
+        least = -(-SIMILARITY * len(query) // 100)
         lists = self.lists(query)
         if len(lists) < least:
             return []
         long = min(least - 1, round(least / (0.01 * math.log2(len(lists[0]) + 1) + 1)))
-        out = []
-        for doc, count in merge_skip(lists[long:], least - long):
-            other = len(self.sets[doc])
-            if found[doc] or 100 * min(size, other) < SIMILARITY * max(size, other):
-                continue
-            needed = -(-SIMILARITY * (size + other) // (100 + SIMILARITY))
-            for left, postings in zip(range(long, 0, -1), lists):
-                if count >= needed or count + left < needed:
-                    break
-                at = bisect_left(postings, doc)
-                count += at < len(postings) and postings[at] == doc
-            if count >= needed:
-                out.append(doc)
-        return out
+        docs, counts = merge_lists(lists[long:], least - long)
+        needed = -(-SIMILARITY * (len(query) + self.sizes[docs]) // (100 + SIMILARITY))
+        hopeful = ~found[docs] & (counts + long >= needed)
+        for left in range(long - 1, -1, -1):
+            if not hopeful.all():
+                docs, counts, needed = docs[hopeful], counts[hopeful], needed[hopeful]
+            if not len(docs):
+                return []
+            postings = lists[left]
+            at = np.minimum(np.searchsorted(postings, docs), len(postings) - 1)
+            counts = counts + (postings[at] == docs)
+            hopeful = counts + left >= needed
+        return docs[counts >= needed].tolist()
+
+
+def merge_lists(lists: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values in at least ``least`` of the sorted lists, ascending, and their number of lists.
+
+    A heap merges them and skips ahead in lists whose values can't reach the count. Once there are many postings, as
+    in a large group of near copies, few can be skipped, and the same merge runs over arrays.
+    """
+    if sum(map(len, lists)) <= HEAP_POSTINGS:
+        pairs = list(merge_skip([postings.tolist() for postings in lists], least))
+        return np.array([v for v, _ in pairs], np.int64), np.array([n for _, n in pairs], np.int64)
+    values, counts = np.unique(np.concatenate(lists), return_counts=True)
+    return values[counts >= least], counts[counts >= least]
 
 
 def merge_skip(lists: list[list[int]], least: int) -> Iterator[tuple[int, int]]:
@@ -153,7 +164,7 @@ def merge_skip(lists: list[list[int]], least: int) -> Iterator[tuple[int, int]]:
 
 def linked_groups(sets: list[np.ndarray]) -> list[int]:
     """For each set, the position of the first set of its group; groups are closed under links."""
-    root, found = list(range(len(sets))), [not len(s) for s in sets]
+    root, found = list(range(len(sets))), np.array([not len(s) for s in sets], bool)
     index, gone = Index(sets, [i for i in root if not found[i]]), 0
     for seed in range(len(sets)):
         if found[seed]:
@@ -170,64 +181,69 @@ def linked_groups(sets: list[np.ndarray]) -> list[int]:
     return root
 
 
-def _sets(table: pa.Table) -> list[np.ndarray]:
-    out: list[np.ndarray] = []
-    for batch in blocks(iter(table.select(["text"]).combine_chunks().to_batches())):
+def _sets(table: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
+    """The rows whose text has the set they are asked for, in order of ``rep``, with the sets."""
+    table, sets = table.sort_by("rep").combine_chunks(), []
+    for batch in blocks(iter(table.select(["text"]).to_batches())):
         words = split_words(batch.column("text"))
-        out += [shingles(words.hashes[a:b], SHINGLE) for a, b in zip(words.offsets, words.offsets[1:])]
-    return out
+        sets += [shingles(words.hashes[a:b], SHINGLE) for a, b in zip(words.offsets, words.offsets[1:])]
+    signs = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+    keep = np.flatnonzero(signs == table["sign_a"].to_numpy())
+    return table.take(pa.array(keep)), [sets[i] for i in keep]
 
 
 def search_pieces(table: pa.Table) -> pa.Table:
-    """Links (a, b) that join the groups within each bin of pieces."""
+    """Links (a, b) from each document to the smallest one of its group, among the pieces of one bin."""
+    table, sets = _sets(table)
     reps = table["rep"].to_numpy()
-    roots = np.array(linked_groups(_sets(table)), np.int64)
-    return pa.table({"a": reps, "b": reps[roots]})
+    roots = reps[np.array(linked_groups(sets), np.int64)]
+    return pa.table({"a": reps[roots != reps], "b": roots[roots != reps]})
 
 
 def search_across(table: pa.Table) -> pa.Table:
     """Links (a, b) from each asking document to the groups (one link each) of a piece's own documents."""
-    table = table.sort_by([("rep", "ascending"), ("asks", "ascending")])
-    reps, asks, group = table["rep"].to_numpy(), table["asks"].to_numpy(False), table["component"].to_numpy()
-    sets = _sets(table)
+    table, sets = _sets(table)
+    reps, asks, group = table["rep"].to_numpy(), table["asks"].to_numpy(), table["component"].to_numpy()
     index, links = Index(sets, np.flatnonzero(~asks).tolist()), set()
+    none = np.zeros(len(sets), bool)
     for i in np.flatnonzero(asks):
-        links |= {(int(reps[i]), int(group[j])) for j in index.search(sets[i], [False] * len(sets)) if group[j] != group[i]}
+        links |= {(int(reps[i]), int(group[j])) for j in index.search(sets[i], none) if group[j] != group[i]}
     pairs = sorted(links)
     return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
 
 
 def class_links(texts: DataFrame, classes: DataFrame, piece_shingles: int = PIECE_SHINGLES) -> DataFrame:
-    """Links (a, b) between classes whose components are those of all true links. ``texts``: doc_id, text."""
-    star = materialize(candidate_links(classes))
-    members = connected_components(star).select(F.col("node").alias("rep"), F.col("component").alias("cluster"))
-    members = materialize(members.join(classes.select("rep", "n_shingles"), "rep"))
-    hub = star.groupBy(F.col("a").alias("rep")).agg(F.count("*").alias("links")).join(members, "rep")
-    clusters = members.groupBy("cluster").agg(F.sum("n_shingles").alias("shingles"))
-    clusters = clusters.join(hub.groupBy("cluster").agg(F.max_by("rep", F.struct("links", "rep")).alias("pivot")), "cluster")
-    clusters = materialize(clusters.withColumn("pieces", F.ceil(F.col("shingles") / piece_shingles)))
-    total = clusters.agg(F.sum("shingles")).first()[0] or 0
-    bins = 1 + total // piece_shingles
-
-    own = members.join(clusters, "cluster").withColumn("piece", F.pmod(F.xxhash64("rep"), "pieces"))
-    home = F.pmod(F.xxhash64("cluster", "piece"), F.lit(bins)).alias("bin")
+    """Links (a, b) between classes whose components are those of all true links. ``texts``: doc_id, text.
+
+    A cluster is what shares a list with one pivot, its smallest member. Every true link lies within a cluster.
+    """
+    star = candidate_links(classes)
+    members = star.select(F.col("a").alias("pivot"), F.col("b").alias("rep")).union(star.select("a", "a").distinct())
+    members = materialize(members.join(classes.select("rep", "n_shingles", "sign_a"), "rep"))
+    clusters = members.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / piece_shingles).alias("pieces"))
+    clusters = materialize(clusters)
+    bins = 1 + 4 * (members.agg(F.sum("n_shingles")).first()[0] or 0) // piece_shingles
+
+    piece = F.pmod(F.xxhash64("rep"), "pieces").alias("piece")
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece")
-    pivots = clusters.where("pieces > 1").select("cluster", F.col("pivot").alias("rep"), every)
-    placed = own.select("cluster", "rep", "piece").union(pivots.select("cluster", "rep", "piece")).distinct()
-    placed = placed.select("rep", home).join(texts, F.col("rep") == F.col("doc_id")).select("bin", "rep", "text")
-    links = materialize(placed.groupBy("bin").applyInArrow(search_pieces, "a long, b long"))
+    own = members.join(clusters, "pivot").select("pivot", "rep", "sign_a", "pieces", piece)
+    shared = own.where("rep = pivot and pieces > 1").select("pivot", "rep", "sign_a", every)
+    home = F.pmod(F.xxhash64("pivot", "piece"), F.lit(bins)).alias("bin")
+    placed = own.drop("pieces").union(shared).select("rep", "sign_a", home).distinct()
+    placed = placed.join(texts, F.col("rep") == F.col("doc_id")).select("bin", "rep", "sign_a", "text")
+    links = materialize(placed.groupBy("bin").applyInArrow(search_pieces, "a long, b long").distinct())
     if clusters.where("pieces > 1").isEmpty():
         return links
 
     groups = connected_components(links)
-    label = F.coalesce("component", "rep").alias("component")
-    split = own.where("pieces > 1").join(groups, F.col("rep") == F.col("node"), "left").select(own["*"], label)
-    split = materialize(split)
-    main = split.where("rep = pivot").select("cluster", F.col("component").alias("main"))
-    asking = split.join(main, "cluster").where("component != main").select("cluster", "rep", "component", every, F.lit(True).alias("asks"))
-    rows = split.select("cluster", "rep", "component", "piece", F.lit(False).alias("asks")).union(asking)
-    rows = rows.join(texts, F.col("rep") == F.col("doc_id")).select("cluster", "piece", "rep", "component", "asks", "text")
-    return links.union(materialize(rows.groupBy("cluster", "piece").applyInArrow(search_across, "a long, b long")))
+    split = own.where("pieces > 1").join(groups, F.col("rep") == F.col("node"), "left")
+    split = materialize(split.select(own["*"], F.coalesce("component", "rep").alias("component")))
+    main = split.where("rep = pivot").select("pivot", F.col("component").alias("main"))
+    asking = split.join(main, "pivot").where("component != main")
+    asking = asking.select("pivot", "rep", "sign_a", "component", every, F.lit(True).alias("asks"))
+    rows = split.select("pivot", "rep", "sign_a", "component", "piece", F.lit(False).alias("asks")).union(asking)
+    rows = rows.join(texts, F.col("rep") == F.col("doc_id")).drop("doc_id")
+    return links.union(materialize(rows.groupBy("pivot", "piece").applyInArrow(search_across, "a long, b long")))
 
 
 def near_duplicate_groups(documents: DataFrame, piece_shingles: int = PIECE_SHINGLES) -> DataFrame:
@@ -237,17 +253,13 @@ def near_duplicate_groups(documents: DataFrame, piece_shingles: int = PIECE_SHIN
     shingles and is linked with nothing. Repeated rows each give a row. A row without doc_id takes no part in the
     search, but falls in its set's group. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = materialize(document_sets(texts))
     sign = ["sign_a", "sign_b", "n_shingles"]
-    classes = profiles.where("n_shingles > 0 and doc_id is not null").groupBy(*sign).agg(F.min("doc_id").alias("rep"), F.first("sketch").alias("sketch"))
-    classes = materialize(classes)
-    links = class_links(texts.dropDuplicates(["doc_id"]) if _repeats(texts) else texts, classes, piece_shingles)
-    groups = connected_components(links)
-    named = classes.join(groups, F.col("rep") == F.col("node"), "left").select(*sign, F.coalesce("component", "rep").alias("component"))
+    classes = profiles.where("n_shingles > 0 and doc_id is not null").groupBy(*sign)
+    classes = materialize(classes.agg(F.min("doc_id").alias("rep"), F.first("sketch").alias("sketch")))
+    groups = connected_components(class_links(texts, classes, piece_shingles))
+    named = classes.join(groups, F.col("rep") == F.col("node"), "left")
+    named = named.select(*sign, F.coalesce("component", "rep").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return profiles.join(named, sign, "left").select("doc_id", "n_shingles", own.alias("component_id"))
-
-
-def _repeats(texts: DataFrame) -> bool:
-    return not texts.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
