@@ -2,12 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from railreach.llm import language, quality, toxicity
 from railreach.llm.ngram_join import near_duplicate_groups
+from railreach.operators.common import materialize
 from railreach.tables import load
 
 
+def fold(folds: int) -> Column:
+    """A document's fold, the same in every run."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document, so that one of each group can be kept."""
     return near_duplicate_groups(load(spark, sf_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those that name theirs."""
+    documents = load(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit(documents.where(fold(4) != 2).select("text", "lang"))
+    named = language.predict(documents.select("doc_id", "text"), model)
+    return named.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def labelled_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The toxicity model of the labelled documents outside the held-out fold."""
+    rows = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    return toxicity.fit(rows.where(fold(4) != 2).select("text", "toxic"))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is toxic, and whether it should go."""
+    documents = load(spark, sf_dir, "documents")
+    scored = toxicity.score(documents.select("doc_id", "text"), labelled_toxicity(documents, load(spark, sf_dir, "labels")))
+    chosen = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score", chosen, F.size("passages").alias("n_passages"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it, with cutoffs set per language."""
+    counted = quality.with_counts(load(spark, sf_dir, "documents").select("doc_id", "lang", "text")).drop("text")
+    counted = materialize(counted)
+    labelled = counted.where(~quality.base_failed()).join(load(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id")
+    judged = quality.with_verdict(counted, "lang", quality.cutoffs(labelled, "lang"))
+    return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept")

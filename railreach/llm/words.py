@@ -21,13 +21,15 @@ BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 class Words(NamedTuple):
-    """``hashes``, ``starts`` and ``ends`` (byte positions in ``data``) per word; text i has words offsets[i]:offsets[i+1]."""
+    """``hashes``, ``starts`` and ``ends`` (positions in ``data``) per word. Text i has the words
+    offsets[i]:offsets[i+1] and the bytes bounds[i]:bounds[i+1]."""
 
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
     data: np.ndarray
+    bounds: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -72,6 +74,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A hash of the bytes of each span; equal bytes give equal hashes wherever they stand."""
+    n = len(data)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_byte_values(lower)[data] * powers(n), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(n + 1, -1)[starts])
+
+
 def split_words(column: pa.Array, lower: bool = True) -> Words:
     """Split and hash all words of a string column."""
     data, bounds = text_bytes(column)
@@ -84,10 +94,7 @@ def split_words(column: pa.Array, lower: bool = True) -> Words:
     before[1:] = inside[:-1]
     starts = np.flatnonzero(inside & (~before | cut))
     ends = np.flatnonzero(before & (~inside | cut))
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_byte_values(lower)[data] * powers(n), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * powers(n + 1, -1)[starts]) if n else np.zeros(0, np.uint64)
-    return Words(hashes, starts, ends, np.searchsorted(starts, bounds), data)
+    return Words(span_hashes(data, starts, ends, lower), starts, ends, np.searchsorted(starts, bounds), data, bounds)
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -101,6 +108,13 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BL
             at = to
 
 
+def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` within each pair of neighbouring bounds."""
+    sums = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(values, out=sums[1:])
+    return np.diff(sums[bounds])
+
+
 def sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """A hash of each run of ``n`` values in a row (as many as fit)."""
     count = max(0, len(hashes) - n + 1)
