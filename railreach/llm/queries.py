@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railreach.llm import language, quality, toxicity
+from railreach.llm import language, quality, token_files, toxicity
 from railreach.llm.ngram_join import near_duplicate_groups
 from railreach.operators.common import materialize
 from railreach.tables import load
@@ -50,3 +52,15 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     labelled = counted.where(~quality.base_failed()).join(load(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id")
     judged = quality.with_verdict(counted, "lang", quality.cutoffs(labelled, "lang"))
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept")
+
+
+def token_digests(spark: SparkSession, documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Write the documents' token ids to files, read every document back by its key, and give place and checksum."""
+    tokenizer = tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    index, shards, folder = token_files.store_ids(spark, documents, tokenizer)
+    return token_files.ids_crc32(token_files.read_ids(token_files.locate(documents, index), shards, folder))
+
+
+def token_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token ids of every document in binary files, and what keyed access to them gives back."""
+    return token_digests(spark, load(spark, sf_dir, "documents").select("doc_id", "text"))
