@@ -118,16 +118,19 @@ def with_copies(rows: DataFrame, plan: DataFrame, levels: list[str], seed: int =
     return placed.withColumn("copies", F.coalesce(copies, F.lit(0))).drop("_node", "_epochs", "_cutoff")
 
 
-def mix(documents: DataFrame, tokens: Column, levels: dict[str, Column], weights: dict[tuple, float], budget: float | None = None, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
+def mix(documents: DataFrame, tokens: Column, levels: dict[str, Column], weights: dict[tuple, float], budget: float | None = None, max_epochs: int = MAX_EPOCHS, seed: int = 0, counted: DataFrame | None = None) -> DataFrame:
     """``documents`` as often as the mixture takes each one, with their own columns.
 
-    ``levels`` gives the tree from the top: a name and an expression over ``documents`` for each level. Null values form a
+    ``tokens`` is a document's size, an expression over ``counted``, which is ``documents`` itself or the same rows with a
+    column more. ``levels`` gives the tree from the top: a name and an expression over ``documents`` for each level. Null values form a
     group of their own, empty texts cost nothing and go with their epoch, repeated rows stay together, and an empty table
     stays empty.
     """
     names = [f"_level{i}" for i in range(len(levels))]
-    placed = documents.withColumns(dict(zip(names, levels.values())))
-    plan = mixture_plan(materialize(sized_rows(placed, names, tokens)), names, weights, budget, max_epochs, seed)
+    own_levels = dict(zip(names, levels.values()))
+    placed = documents.withColumns(own_levels)
+    sized = sized_rows((documents if counted is None else counted).withColumns(own_levels), names, tokens)
+    plan = mixture_plan(materialize(sized), names, weights, budget, max_epochs, seed)
     marked = placed.withColumns({"_id": F.col("doc_id"), "_text": F.xxhash64("text")})
     own = reduce(lambda df, c: df.withColumnRenamed(c, f"_own_{c}"), [c for c in documents.columns if c == "copies"], marked)
     taken = with_copies(own, plan, names, seed).where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))

@@ -60,6 +60,7 @@ def document_sets(documents: DataFrame) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
+                    "text_hash": batch.column("text_hash"),
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "sign_a": pa.array(np.array([a for a, _ in sums], np.uint64).view(np.int64)),
                     "sign_b": pa.array(np.array([b for _, b in sums], np.uint64).view(np.int64)),
@@ -67,7 +68,8 @@ def document_sets(documents: DataFrame) -> DataFrame:
                 }
             )
 
-    return documents.mapInArrow(profile, "doc_id long, n_shingles long, sign_a long, sign_b long, sketch array<long>")
+    hashed = documents.withColumn("text_hash", F.xxhash64("text"))
+    return hashed.mapInArrow(profile, "doc_id long, text_hash long, n_shingles long, sign_a long, sign_b long, sketch array<long>")
 
 
 def candidate_links(classes: DataFrame) -> DataFrame:
@@ -247,7 +249,7 @@ def class_links(texts: DataFrame, classes: DataFrame, piece_shingles: int = PIEC
 
 
 def near_duplicate_groups(documents: DataFrame, piece_shingles: int = PIECE_SHINGLES) -> DataFrame:
-    """One row per row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id.
+    """One row per row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id, text_hash.
 
     ``component_id`` is the smallest doc_id reachable by links, itself included. A null or wordless text has no
     shingles and is linked with nothing. Repeated rows each give a row. A row without doc_id takes no part in the
@@ -262,4 +264,19 @@ def near_duplicate_groups(documents: DataFrame, piece_shingles: int = PIECE_SHIN
     named = classes.join(groups, F.col("rep") == F.col("node"), "left")
     named = named.select(*sign, F.coalesce("component", "rep").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
-    return profiles.join(named, sign, "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    return profiles.join(named, sign, "left").select("doc_id", "n_shingles", own.alias("component_id"), "text_hash")
+
+
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group, that with the smallest doc_id; texts without words all stay.
+
+    Rows without a doc_id are kept by their texts, as long as no row with one is in their group.
+    """
+    groups = near_duplicate_groups(documents)
+    alone = F.when(F.col("component_id").isNull() | (F.col("n_shingles") == 0), F.col("text_hash"))
+    first = groups.groupBy("component_id", alone).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("row"))
+    chosen = first.select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash")).distinct()
+    marked = documents.withColumns({"_own": F.xxhash64("text"), "_key": F.col("doc_id").cast("long")})
+    kept = marked.join(chosen, marked["_key"].eqNullSafe(chosen["_id"]) & (marked["_own"] == chosen["_hash"]), "left_semi")
+    times = F.row_number().over(W.partitionBy("_key", "_own").orderBy("_key"))
+    return kept.withColumn("_times", times).where("_times = 1").select(documents.columns)

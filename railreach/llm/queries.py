@@ -7,12 +7,36 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railreach.llm import language, quality, token_files, toxicity
+from railreach.llm import language, language_model, mixing, quality, token_files, toxicity
+from railreach.llm.decontamination import leaked_items
 from railreach.llm.ngram_join import near_duplicate_groups
+from railreach.llm.stored import store
+from railreach.llm.suffix_dedup import repeated_passages
+from railreach.llm.token_counts import with_token_counts
 from railreach.operators.common import materialize
 from railreach.tables import load
 
 
+#: Target shares: long texts before short ones, then languages; sources go by their damped size.
+MIXTURE = {
+    ("long",): 0.7, ("short",): 0.3,
+    ("long", "en"): 0.6, ("long", "de"): 0.15, ("long", "fr"): 0.15, ("long", "es"): 0.1,
+    ("short", "en"): 0.4, ("short", "de"): 0.2, ("short", "fr"): 0.2, ("short", "es"): 0.2,
+}
+LONG_TEXT = 2000
+
+
+def mixture_levels() -> dict[str, Column]:
+    """The tree that target shares are set for: kind of text, language, source."""
+    kind = F.when(F.length("text") >= LONG_TEXT, "long").otherwise("short")
+    return {"kind": kind, "lang": F.col("lang"), "source": F.col("source")}
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return f"{os.environ['TOKENIZER_DIR']}/{name}"
+
+
 def fold(folds: int) -> Column:
     """A document's fold, the same in every run."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
@@ -56,7 +80,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Write the documents' token ids to files, read every document back by its key, and give place and checksum."""
-    tokenizer = tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    tokenizer = tokenizer or tokenizer_file("byte_bpe_50k.json")
     index, shards, folder = token_files.store_ids(spark, documents, tokenizer)
     return token_files.ids_crc32(token_files.read_ids(token_files.locate(documents, index), shards, folder))
 
@@ -64,3 +88,34 @@ def token_digests(spark: SparkSession, documents: DataFrame, tokenizer: str | No
 def token_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of every document in binary files, and what keyed access to them gives back."""
     return token_digests(spark, load(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of tokens of every document, to plan training runs without tokenizing for good."""
+    documents = load(spark, sf_dir, "documents").select("doc_id", "text")
+    return with_token_counts(documents, tokenizer_file("piece_bpe_32k.model")).select("doc_id", "n_tokens")
+
+
+def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well a language model of nine tenths of the documents predicts each of them."""
+    documents = load(spark, sf_dir, "documents").select("doc_id", "text")
+    return language_model.scores(documents.withColumn("held_out", fold(10) == 0))
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often every document goes into a mixture of as many tokens as there are, with shares by ``MIXTURE``."""
+    levels = mixture_levels()
+    counted = with_token_counts(load(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source"), tokenizer_file("piece_bpe_32k.model"))
+    sized = store(mixing.sized_rows(counted.withColumns(levels), list(levels), F.col("n_tokens")), "sized-documents")
+    plan = mixing.mixture_plan(sized, list(levels), MIXTURE)
+    return mixing.with_copies(sized, plan, list(levels)).select(F.col("_id").alias("doc_id"), *levels, F.col("_tokens").alias("n_tokens"), "copies")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item."""
+    return leaked_items(load(spark, sf_dir, "documents"), load(spark, sf_dir, "benchmark")).drop("text_hash")
+
+
+def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that occurs more than once in the documents."""
+    return repeated_passages(load(spark, sf_dir, "documents"))
