@@ -32,7 +32,7 @@ from railreach.operators.common import materialize
 
 PASSAGE = 48
 RANK = 128
-COSINE = 0.3
+COSINE = 0.35
 OVERLAP = 0.8
 ANSWER = 5
 BLOCK = 1000
@@ -84,7 +84,8 @@ def _cell_of(at: np.ndarray, words: Words, first: np.ndarray) -> np.ndarray:
 
 
 def word_weights(documents: DataFrame, passages: Passages) -> np.ndarray:
-    """Inverse frequency of the passages' words over the cells of all documents."""
+    """Squared inverse frequency of the passages' words over the cells of all documents. Squared, as benchmark items are told
+    apart by their rare words, and a window has many common ones."""
     shared = documents.sparkSession.sparkContext.broadcast(passages.vocabulary)
     size = len(passages.vocabulary)
 
@@ -104,7 +105,7 @@ def word_weights(documents: DataFrame, passages: Passages) -> np.ndarray:
     rows = documents.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(size + 1)
     total[rows["place"].to_numpy()] = rows["n"].to_numpy()
-    return np.log((total[-1] + 2) / (total[:-1] + 1))
+    return np.log((total[-1] + 2) / (total[:-1] + 1)) ** 2
 
 
 def least_weight(passages: Passages, weights: np.ndarray) -> float:
@@ -118,7 +119,7 @@ def least_weight(passages: Passages, weights: np.ndarray) -> float:
 
 
 def hopeful_windows(documents: DataFrame, passages: Passages, weights: np.ndarray) -> DataFrame:
-    """doc_id, text_hash, first_word and the known words (4 bytes each) of every window that could hold a passage."""
+    """doc_id, text_hash, first_word and the known words (2 bytes each, as a block has fewer than 65,536) of every window that could hold a passage."""
     least = least_weight(passages, weights)
     shared = documents.sparkSession.sparkContext.broadcast((passages.vocabulary, weights**2))
 
@@ -137,7 +138,7 @@ def hopeful_windows(documents: DataFrame, passages: Passages, weights: np.ndarra
             # A text's last cell has a window of its own only if the text has no other.
             chosen = np.flatnonzero((mass[:-1] + np.where(inner, mass[1:], 0) >= least) & (inner | (cells[owner] == 1)))
             bounds = np.searchsorted(cell, np.column_stack([chosen, chosen + 1 + inner[chosen]]))
-            known = place.astype("<i4")
+            known = place.astype("<u2")
             ids = {c: batch.column(c).take(pa.array(owner[chosen])) for c in ("doc_id", "text_hash")}
             parts = pa.array([known[a:b].tobytes() for a, b in bounds], pa.binary())
             yield pa.record_batch(ids | {"first_word": (chosen - first[owner[chosen]]) * PASSAGE, "known": parts})
@@ -174,7 +175,8 @@ def _back_and_forth(rows: list[np.ndarray], weights: np.ndarray, basis: np.ndarr
 
 
 def latent_space(windows: DataFrame, passages: Passages, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """An orthonormal basis (words by rank) of the leading right singular vectors of windows and passages."""
+    """An orthonormal basis (words by rank) of the leading right singular vectors of windows and passages, where all
+    passages together weigh as much as all windows."""
     size = len(weights)
     width = min(rank + SPARE, size)
     start = np.random.default_rng(0).standard_normal((size, width), np.float32)
@@ -185,7 +187,7 @@ def latent_space(windows: DataFrame, passages: Passages, weights: np.ndarray, ra
         total = np.zeros(start.shape, np.float32)
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
-                rows = [np.frombuffer(x, "<i4") for x in batch.column("known").slice(at, 2000).to_pylist()]
+                rows = [np.frombuffer(x, "<u2") for x in batch.column("known").slice(at, 2000).to_pylist()]
                 total += _back_and_forth(rows, weights, start)
         found = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch({"place": found, "row": pa.array([total[i].tobytes() for i in found], pa.binary())})
@@ -199,7 +201,7 @@ def latent_space(windows: DataFrame, passages: Passages, weights: np.ndarray, ra
 
     partial = windows.select("known").mapInArrow(multiply, "place long, row binary")
     summed = partial.groupBy(F.pmod("place", F.lit(64))).applyInArrow(lambda table: add(table), "place long, row binary").toArrow()
-    product = _back_and_forth(passages.words, weights, start)
+    product = _back_and_forth(passages.words, weights, start) * max(1.0, windows.count() / len(passages.words))
     if summed.num_rows:
         product[summed["place"].to_numpy()] += np.frombuffer(b"".join(summed["row"].to_pylist()), np.float32).reshape(-1, width)
     left, _, _ = np.linalg.svd(product, full_matrices=False)
@@ -238,7 +240,7 @@ def matches(windows: DataFrame, passages: Passages, weights: np.ndarray, basis:
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
-                rows = [np.frombuffer(x, "<i4") for x in part.column("known").to_pylist()]
+                rows = [np.frombuffer(x, "<u2") for x in part.column("known").to_pylist()]
                 cosines = project(rows, weights, basis) @ wanted.T
                 found = []
                 for i, j in np.argwhere(cosines >= COSINE).tolist():
