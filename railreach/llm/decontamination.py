@@ -176,7 +176,7 @@ def _back_and_forth(rows: list[np.ndarray], weights: np.ndarray, basis: np.ndarr
 
 def latent_space(windows: DataFrame, passages: Passages, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
     """An orthonormal basis (words by rank) of the leading right singular vectors of windows and passages, where all
-    passages together weigh as much as all windows."""
+    passages together weigh as much as all windows. Every second window is enough, as those don't overlap."""
     size = len(weights)
     width = min(rank + SPARE, size)
     start = np.random.default_rng(0).standard_normal((size, width), np.float32)
@@ -199,9 +199,10 @@ def latent_space(windows: DataFrame, passages: Passages, weights: np.ndarray, ra
         sums = np.add.reduceat(rows[order], first, axis=0)
         return pa.table({"place": kept, "row": pa.array([x.tobytes() for x in sums], pa.binary())})
 
-    partial = windows.select("known").mapInArrow(multiply, "place long, row binary")
+    apart = windows.where(F.col("first_word") % (2 * PASSAGE) == 0)
+    partial = apart.select("known").mapInArrow(multiply, "place long, row binary")
     summed = partial.groupBy(F.pmod("place", F.lit(64))).applyInArrow(lambda table: add(table), "place long, row binary").toArrow()
-    product = _back_and_forth(passages.words, weights, start) * max(1.0, windows.count() / len(passages.words))
+    product = _back_and_forth(passages.words, weights, start) * max(1.0, apart.count() / len(passages.words))
     if summed.num_rows:
         product[summed["place"].to_numpy()] += np.frombuffer(b"".join(summed["row"].to_pylist()), np.float32).reshape(-1, width)
     left, _, _ = np.linalg.svd(product, full_matrices=False)
