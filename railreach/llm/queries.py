@@ -56,9 +56,15 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def labelled_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """The toxicity model of the labelled documents outside the held-out fold."""
-    rows = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return toxicity.fit(rows.where(fold(4) != 2).select("text", "toxic"))
+    """The toxicity model of the labelled documents outside the held-out fold.
+
+    The model learns from ``toxicity.FIT_ROWS`` texts at most. Their labels are chosen first: so few are sent to where the
+    texts are, and no text is moved.
+    """
+    known = labels.select("doc_id", "toxic").where((fold(4) != 2) & F.col("toxic").isin(0, 1)).distinct()
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) / (1 << 30)
+    chosen = known.where(chance * known.count() < toxicity.FIT_ROWS)
+    return toxicity.fit(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
