@@ -159,6 +159,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     texts = _with_text_hash(documents)
     found = store(anchor_table(texts), "anchors")
     twice = found.groupBy("stem").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")).where("n > 1")
+    # Stored, so that the join has shuffles of its own, whose large partitions Spark can split.
+    twice = store(twice, "repeated-stems")
     own = found.join(twice, "stem").groupBy("doc_id", "text_hash")
     own = own.agg(F.collect_set(F.struct("stem", "at", "first_doc")).alias("anchors"))
     same = texts["doc_id"].eqNullSafe(own["doc_id"]) & (texts["text_hash"] == own["text_hash"])
@@ -171,6 +173,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     copies = places.where("n > 1").select("place", F.expr("length(right) div 4").alias("right"), F.expr("length(left) div 4").alias("left"))
     reach = right.withColumn("left", F.lit(0)).union(left.select("place", F.lit(0), "left")).union(copies)
     reach = reach.groupBy("place").agg(F.max("right").alias("right"), F.max("left").alias("left")).where(f"left + right + {STEM} >= {LEAST}")
+    reach = store(reach, "reach")
     spans = suffixes.select("doc_id", "text_hash", "place", "at", "first_doc").join(reach, "place")
     spans = spans.select("doc_id", "text_hash", (F.col("at") - F.col("left")).alias("first_word"), (F.col("at") + STEM + F.col("right")).alias("end_word"), "first_doc")
 
