@@ -37,6 +37,11 @@ def clock_minutes(col: Column) -> Column:
     return F.when(ok, hours * 60.0 + minutes + seconds / 60.0)
 
 
+def wall_clock_label(col: Column) -> Column:
+    """'HH:MM' as a clock on the wall shows it: a train that left before midnight has a time of the evening before."""
+    return minutes_label(F.pmod(F.floor(col).cast("long"), F.lit(1440)))
+
+
 def minutes_label(col: Column) -> Column:
     """'HH:MM' of the whole minutes of a minutes-after-midnight value; hours past 23 are kept (25:10)."""
     whole = F.floor(col).cast("long")

@@ -39,12 +39,12 @@ def micro_degrees(col) -> F.Column:
 
 
 def request_origins(deadlines: DataFrame, gazetteer: DataFrame, require_valid_time: bool) -> DataFrame:
-    """(request_id, origin key) for requests whose address resolves; optionally only valid date and time."""
+    """Requests with their origin key, date and deadline, for requests whose address resolves; optionally only valid date and time."""
     req = deadlines.where(F.col("address_key").isNotNull())
     if require_valid_time:
         req = req.where(F.col("reason").isNull())
     geo = gazetteer.select("address_key", F.col("lat_e6").alias("origin_lat_e6"), F.col("lon_e6").alias("origin_lon_e6"))
-    return req.join(geo, "address_key").select("request_id", "address_key", *ORIGIN_KEYS)
+    return req.join(geo, "address_key").select("request_id", "address_key", "target_date", "deadline_min", *ORIGIN_KEYS)
 
 
 def _origin_legs(origins: DataFrame, legs: DataFrame) -> DataFrame:

@@ -28,20 +28,18 @@ def live_vs_scheduled_delay(rt_entities: DataFrame, stop_times: DataFrame, trips
     past 24:00 fall on the next calendar day and daylight-saving days come out right.
     """
     current = rt.latest_stop_predictions(rt.flatten_updates(rt_entities))
-    predicted = terminal_filter(current, "stop_id", terminal_ids).select(
-        "start_date", "trip_id", "stop_sequence",
-        F.coalesce("predicted_arrival", "predicted_departure").alias("predicted_epoch"))
-    calls = terminal_filter(timetable_calls_clean(stop_times, trips), "stop_id", terminal_ids).select(
-        "trip_id", "stop_sequence", "route_id", "arrival_min")
-    both = predicted.join(calls, ["trip_id", "stop_sequence"])
+    # The last terminal call of a trip on either side; feeds may number stops in a way of their own.
+    predicted = terminal_filter(current, "stop_id", terminal_ids).withColumn(
+        "predicted_epoch", F.coalesce("predicted_arrival", "predicted_departure")).where("predicted_epoch is not null").groupBy(
+        "start_date", "trip_id").agg(F.max_by("predicted_epoch", F.struct("stop_sequence", "predicted_epoch")).alias("predicted_epoch"))
+    calls = terminal_filter(timetable_calls_clean(stop_times, trips), "stop_id", terminal_ids).groupBy("trip_id").agg(
+        F.max_by(F.struct("route_id", "arrival_min"), F.struct("stop_sequence", "arrival_min")).alias("call"))
+    both = predicted.join(calls, "trip_id").select("start_date", "trip_id", "predicted_epoch", "call.*")
     base = local_noon_epoch(_service_date(F.col("start_date")), LOCAL_ZONE) - 12 * 3600
     scheduled = (base + F.round(F.col("arrival_min") * 60).cast("long")).cast("long")
-    rows = both.select("start_date", "trip_id", "stop_sequence", "route_id", scheduled.alias("scheduled_epoch"),
-                       "predicted_epoch")
-    one = rows.groupBy("start_date", "trip_id").agg(
-        F.max_by(F.struct("route_id", "scheduled_epoch", "predicted_epoch"), F.col("stop_sequence")).alias("r"))
-    return one.select("start_date", "trip_id", "r.route_id", "r.scheduled_epoch", "r.predicted_epoch",
-                      ((F.col("r.predicted_epoch") - F.col("r.scheduled_epoch")) / 60.0).alias("delay_min"))
+    rows = both.withColumn("scheduled_epoch", scheduled)
+    return rows.select("start_date", "trip_id", "route_id", "scheduled_epoch", "predicted_epoch",
+                       ((F.col("predicted_epoch") - F.col("scheduled_epoch")) / 60.0).alias("delay_min"))
 
 
 def line_delay_daily(delays: DataFrame, routes: DataFrame, on_time_min: float = 5.0) -> DataFrame:

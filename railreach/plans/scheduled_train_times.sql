@@ -49,10 +49,8 @@ picked AS (
 SELECT
     p.target_date, p.deadline_min, p.stop_id, s.stop_name, ro.route_long_name AS Line,
     p.dep AS Departure_Min, p.arr AS Arrival_Min, p.arr - p.dep AS Train_Travel_Min,
-    printf('%02d:%02d', CAST(floor(floor(p.dep) / 60) AS BIGINT), CAST(floor(p.dep) AS BIGINT) - 60 * CAST(floor(floor(p.dep) / 60) AS BIGINT))
-        AS Scheduled_Departure,
-    printf('%02d:%02d', CAST(floor(floor(p.arr) / 60) AS BIGINT), CAST(floor(p.arr) AS BIGINT) - 60 * CAST(floor(floor(p.arr) / 60) AS BIGINT))
-        AS Scheduled_Arrival
+    strftime(TIMESTAMP '2000-01-02' + to_minutes(CAST(floor(p.dep) AS BIGINT)), '%H:%M') AS Scheduled_Departure,
+    strftime(TIMESTAMP '2000-01-02' + to_minutes(CAST(floor(p.arr) AS BIGINT)), '%H:%M') AS Scheduled_Arrival
 FROM picked p
 LEFT JOIN stops s ON s.stop_id = p.stop_id
 LEFT JOIN routes ro ON ro.route_id = p.route_id

@@ -39,7 +39,7 @@ def parse_geocode_replies(responses: DataFrame) -> DataFrame:
         F.when(F.col("status") != 200, "http_error")
         .when(F.col("doc").isNull() | F.expr("is_variant_null(doc)"), "bad_json")
         .when(F.coalesce(F.size("candidates"), F.lit(0)) == 0, "no_result")
-        .when(F.col("lat").isNull() | F.col("lon").isNull() | F.isnan("lat") | F.isnan("lon"), "bad_value")
+        .when(F.col("lat").isNull() | F.col("lon").isNull() | F.col("lat_e6").isNull() | F.col("lon_e6").isNull(), "bad_value")
     )
     return parsed.withColumn("reason", reason).drop("doc", "candidates")
 
@@ -53,14 +53,18 @@ def parse_route_replies(responses: DataFrame) -> DataFrame:
         F.try_variant_get(doc, "$.routes", "array<variant>").alias("routes"),
         F.try_variant_get(doc, "$.routes[0].distance", "double").alias("distance_m"),
         F.try_variant_get(doc, "$.routes[0].duration", "double").alias("duration_s"),
+        F.schema_of_variant(F.try_variant_get(doc, "$.routes[0].distance", "variant")).alias("distance_kind"),
+        F.schema_of_variant(F.try_variant_get(doc, "$.routes[0].duration", "variant")).alias("duration_kind"),
     )
+    # A number in quotes is text, which routers send only in broken replies.
+    text = (F.col("distance_kind") == "STRING") | (F.col("duration_kind") == "STRING")
     reason = (
         F.when(F.col("status") >= 400, "http_error")
         .when(F.col("doc").isNull() | F.expr("is_variant_null(doc)"), "bad_json")
         .when(F.coalesce(F.size("routes"), F.lit(0)) == 0, "no_result")
-        .when(F.col("distance_m").isNull() | F.col("duration_s").isNull(), "bad_value")
+        .when(F.col("distance_m").isNull() | F.col("duration_s").isNull() | text, "bad_value")
     )
-    return parsed.withColumn("reason", reason).drop("doc", "routes")
+    return parsed.withColumn("reason", reason).drop("doc", "routes", "distance_kind", "duration_kind")
 
 
 def geocode_gazetteer(responses: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railreach.operators.realtime import PREDICTION_COLUMNS, newest_per_identity
@@ -75,27 +76,33 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def upsert_predictions(spark: SparkSession, table_path: str, rows: DataFrame) -> None:
     """Merge prediction rows into the stored current-predictions table: newest feed wins per identity.
 
-    The table is partitioned by start_date. Only the service dates present in ``rows`` are read, merged
+    The table is partitioned by service date, with one partition for all rows without one, so null and empty dates are
+    merged like any other and come back as they were. Only the service dates present in ``rows`` are read, merged
     and rewritten (dynamic partition overwrite), so each merge costs the touched dates, not the whole
     table. Older rows never replace newer ones, and merging the same rows again changes nothing. The merged
     rows are checkpointed to the shared checkpoint folder first, so the rewrite never reads the partitions it
     replaces.
     """
+    service_day = F.concat(F.lit("day-"), F.coalesce("start_date", F.lit("")))
     rows = newest_per_identity(rows.select(*PREDICTION_COLUMNS))
     if table_exists(spark, table_path):
-        dates = rows.select("start_date").distinct()
-        stored = read_predictions(spark, table_path).join(dates, "start_date", "left_semi")
-        rows = newest_per_identity(stored.unionByName(rows))
-    merged = rows.checkpoint(eager=True)
-    _dynamic_overwrite(merged, table_path, "start_date")
+        days = rows.select(service_day.alias("service_day")).distinct()
+        stored = _stored_predictions(spark, table_path).join(days, "service_day", "left_semi")
+        rows = newest_per_identity(stored.select(*PREDICTION_COLUMNS).unionByName(rows))
+    merged = rows.withColumn("service_day", service_day).checkpoint(eager=True)
+    _dynamic_overwrite(merged, table_path, "service_day")
 
 
 PREDICTION_SCHEMA = (
     "start_date string, trip_id string, stop_sequence int, stop_id string, route_id string, predicted_arrival bigint, "
-    "predicted_departure bigint, feed_timestamp bigint, snapshot_id string")
+    "predicted_departure bigint, feed_timestamp bigint, snapshot_id string, service_day string")
+
+
+def _stored_predictions(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(table_path)
 
 
 def read_predictions(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored current-predictions table (partition column typed by schema, never inferred)."""
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(table_path).select(*PREDICTION_COLUMNS)
+    return _stored_predictions(spark, table_path).select(*PREDICTION_COLUMNS)
 

@@ -22,11 +22,13 @@ def _scheduled_epoch(start_date: str, arrival_min: float) -> int:
 def test_delay_against_local_noon_rule(spark, data_root, folder):
     root = str(data_root / folder)
     current = jobs.latest_stop_predictions(spark, root).where("stop_id = '1'").collect()
-    calls = {(r["trip_id"], r["stop_sequence"]): r for r in
-             jobs.timetable_calls_clean(spark, root).where("stop_id = '1'").collect()}
+    calls = {}
+    for r in jobs.timetable_calls_clean(spark, root).where("stop_id = '1'").collect():
+        if r["trip_id"] not in calls or r["stop_sequence"] > calls[r["trip_id"]]["stop_sequence"]:
+            calls[r["trip_id"]] = r
     want = {}
     for p in current:
-        call = calls.get((p["trip_id"], p["stop_sequence"]))
+        call = calls.get(p["trip_id"])
         predicted = p["predicted_arrival"] if p["predicted_arrival"] is not None else p["predicted_departure"]
         if call is None or predicted is None or p["start_date"] is None:
             continue

@@ -59,16 +59,19 @@ def test_train_times_load_names_missing_columns_and_fills_optional(spark):
     assert got[0]["Departure_Min"] is None
 
 
-def test_scheduled_commute_never_arrives_after_the_deadline(spark, data_root):
-    root = str(data_root / "sf0.001")
-    ranking = jobs.best_commute_scheduled(spark, root)
-    deadlines = jobs.request_deadline(spark, root).select("request_id", "deadline_min")
-    rows = ranking.join(deadlines, "request_id").collect()
+def test_scheduled_trains_arrive_by_the_deadline_with_wall_clock_times(spark, data_root):
+    rows = jobs.scheduled_train_times(spark, str(data_root / "sf0.001")).collect()
     assert rows
     for r in rows:
-        hours, minutes = r["Scheduled_Arrival"].split(":")
-        assert int(hours) * 60 + int(minutes) <= r["deadline_min"]
+        assert r["Arrival_Min"] <= r["deadline_min"]
+        for label, minutes in ((r["Scheduled_Departure"], r["Departure_Min"]), (r["Scheduled_Arrival"], r["Arrival_Min"])):
+            assert label == "%02d:%02d" % divmod(int(minutes // 1) % 1440, 60)
+    assert any(r["Departure_Min"] < 0 for r in rows)
+
+
+def test_scheduled_commute_ranks_are_complete(spark, data_root):
+    rows = jobs.best_commute_scheduled(spark, str(data_root / "sf0.001")).collect()
     per_request = {}
     for r in rows:
         per_request.setdefault(r["request_id"], []).append(r["rank"])
-    assert all(sorted(v) == list(range(len(v))) for v in per_request.values())
+    assert rows and all(sorted(v) == list(range(len(v))) for v in per_request.values())

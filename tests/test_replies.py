@@ -66,3 +66,17 @@ def test_drive_legs_latest_usable_first_route(spark):
                                      "dest_lon_e6 bigint, requested_at timestamp, status int, body string")
     got = {(r[0], r[1], r[2], r[3]): (r["distance_m"], r["duration_s"]) for r in drive_legs_latest(df).collect()}
     assert got == {a: (1200.0, 70.0), b: (400.0, 35.0)}
+
+
+def test_values_that_only_look_like_numbers_are_rejected(spark):
+    # Made-up replies: a coordinate without a finite value, and figures sent as text.
+    geocode = spark.createDataFrame(
+        [("1 Elm Rd", _t(0), 200, '[{"lat": "40.1", "lon": "-73.2"}]'), ("1 Elm Rd", _t(5), 200, '[{"lat": "Infinity", "lon": "1"}]')],
+        "address string, requested_at timestamp, status int, body string")
+    assert [r["lat_e6"] for r in geocode_gazetteer(geocode).collect()] == [40100000]
+    body = '{"routes": [{"distance": %s, "duration": %s}]}'
+    legs = spark.createDataFrame(
+        [(1, 2, 3, 4, _t(0), 200, body % ("12.5", "60")), (1, 2, 3, 4, _t(5), 200, body % ('"9.5"', "50")), (5, 6, 7, 8, _t(0), 200, body % ("9", '"50"'))],
+        "origin_lat_e6 long, origin_lon_e6 long, dest_lat_e6 long, dest_lon_e6 long, requested_at timestamp, status int, body string")
+    assert [r["distance_m"] for r in drive_legs_latest(legs).collect()] == [12.5]
+    assert {r["reason"] for r in response_rejects(geocode, legs).collect()} == {"bad_value"}
