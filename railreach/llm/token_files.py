@@ -20,7 +20,6 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -33,8 +32,6 @@ SHARD_BYTES = 16_000_000  # of text
 PART_KEYS = 1_000_000
 MEMO = 1_000_000
 END = 2
-#: Where byte-level tokenizers cut a text before they merge bytes.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 class Encoder:
@@ -56,45 +53,59 @@ class Encoder:
             "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True,
         }
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.opens_word = np.array([(token or "").startswith("Ġ") for token in tokens])
+        self.words: dict[str, bytes | None] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text. Words are told apart by Arrow, so that Python sees each distinct one once a call."""
         if not self.by_word:
-            return self._whole(texts)
-        if len(self.words) > MEMO or len(self.pieces) > MEMO:
-            self.words, self.pieces = {}, {}
-        rows = [text.split(" ") for text in texts]
-        out: list[bytes | None] = []
-        missing: set[str] = set()
-        for text, row in zip(texts, rows):
-            missing.update(word for word in row[1:] if word not in self.words)
-        plain = {w for w in missing if w and not w[0].isspace() and not w[-1].isspace() and not self._has_special(w)}
-        odd = missing - plain
-        cut = {word: PIECES.findall(" " + word) for word in plain}
-        firsts = [PIECES.findall(row[0]) if self._sound(row, odd) else [] for row in rows]
-        self._learn({piece for pieces in cut.values() for piece in pieces} | {piece for pieces in firsts for piece in pieces})
-        for word, pieces in cut.items():
-            self.words[word] = b"".join([self.pieces[piece] for piece in pieces])
-        for row, first in zip(rows, firsts):
-            sound = bool(first) or self._sound(row, odd)
-            out.append(b"".join([*map(self.pieces.__getitem__, first), *map(self.words.__getitem__, row[1:])]) if sound else None)
-        rest = [i for i, ids in enumerate(out) if ids is None]
-        for i, ids in zip(rest, self._whole([texts[i] for i in rest])):
-            out[i] = ids
+            return self._whole(texts.to_pylist())
+        if len(self.words) > MEMO:
+            self.words = {}
+        rows = pa.compute.split_pattern(texts.cast(pa.large_string()), " ")
+        bounds = rows.offsets.to_numpy()
+        coded = rows.flatten().dictionary_encode()
+        words, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
+        self._learn([word for word in words if word not in self.words])
+        firsts = np.unique(codes[bounds[:-1]])
+        opening = [words[i] for i in firsts]
+        known = [self.words[word] for word in words]
+        known += [None if self._is_odd(word) and (word or len(words) > 1) else ids for word, ids in zip(opening, self._whole(opening))]
+        codes[bounds[:-1]] = len(words) + np.searchsorted(firsts, codes[bounds[:-1]])
+
+        odd = np.array([ids is None for ids in known])
+        table = np.frombuffer(b"".join([ids or b"" for ids in known]), self.kind)
+        sizes = np.array([len(ids or b"") for ids in known], np.int64) // self.kind.itemsize
+        places = (np.cumsum(sizes) - sizes)[codes]
+        ends = np.cumsum(sizes[codes])
+        ids = table[np.repeat(places - ends + sizes[codes], sizes[codes]) + np.arange(ends[-1] if len(ends) else 0)]
+        cuts = np.concatenate([[0], ends])[bounds]
+        out = [ids[start:end].tobytes() for start, end in zip(cuts[:-1], cuts[1:])]
+        rest = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(odd[codes])])[bounds]))
+        for i, whole in zip(rest, self._whole(texts.take(pa.array(rest)).to_pylist())):
+            out[i] = whole
         return out
 
     def _has_special(self, text: str) -> bool:
         return any(token in text or text == " " and " " in token for token in self.special)
 
-    def _sound(self, row: list[str], odd: set[str]) -> bool:
-        """Whether the text can be put together from words."""
-        whole = not odd or odd.isdisjoint(row[1:])
-        return whole and not row[0][-1:].isspace() and (bool(row[0]) or len(row) == 1) and not self._has_special(row[0])
-
-    def _learn(self, pieces: set[str]) -> None:
-        new = [piece for piece in pieces if piece not in self.pieces]
-        self.pieces.update(zip(new, self._whole(new)))
+    def _is_odd(self, word: str) -> bool:
+        """Whether a text with this word must be encoded whole."""
+        return not word or word.strip() != word or self._has_special(word)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of each word after a blank; None for odd ones. Several words are encoded as one text,
+        whose ids are parted before each token that starts with a blank."""
+        is_odd = self._is_odd if self._has_special("\n".join(words)) else lambda word: not word or word.strip() != word
+        plain = [word for word in words if not is_odd(word)]
+        if len(plain) < len(words):
+            self.words.update(dict.fromkeys(filter(is_odd, words)))
+        groups = [plain[at : at + 20] for at in range(0, len(plain), 20)]
+        found = self.tokenizer.encode_batch_fast([" " + " ".join(group) for group in groups], add_special_tokens=False)
+        ids = np.array([i for encoding in found for i in encoding.ids], self.kind)
+        starts = [*np.flatnonzero(self.opens_word[ids]).tolist(), len(ids)]
+        self.words.update(zip(plain, [ids[i:j].tobytes() for i, j in zip(starts, starts[1:])], strict=True))
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -129,7 +140,7 @@ def write_shards(documents: DataFrame, tokenizer: str, folder: str, shard_bytes:
             if out is None:
                 system.create_dir(root, recursive=True)
                 out = system.open_output_stream(path)
-            ids = encode.encode(batch.column("text").to_pylist())
+            ids = encode.encode(batch.column("text"))
             sizes = np.array([len(x) // encode.kind.itemsize + 1 for x in ids], np.int64)
             out.write(b"".join([part for x in ids for part in (x, end)]))
             places = offset + np.cumsum(sizes) - sizes
