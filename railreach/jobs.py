@@ -16,9 +16,11 @@ from railreach.operators import stations as st
 from railreach.operators import timetable as tt
 from railreach.operators.requests import request_deadline as _request_deadline
 from railreach.operators.requests import request_rejects as _request_rejects
-from railreach.plans import commute, delays, demand, exports, live, schedule
+from railreach.operators.common import materialize
+from railreach.plans import commute, delays, demand, exports, feeds, live, schedule
 from railreach.session import run_folder
 from railreach.sources import replies
+from railreach.sources.gtfs_zip import read_feeds
 from railreach.sources.sinks import stage_table
 from railreach.sources.train_times import train_times_load as _train_times_load
 from railreach.streaming import realtime as rs
@@ -381,3 +383,15 @@ def best_commute_stream(spark: SparkSession, root: str) -> DataFrame:
     answers, _ = rq.best_commute_stream(spark, root, t.train_times, t.stops, _gazetteer(t), _legs(t),
                                         f"{folder}/out", f"{folder}/checkpoint", glob="commute_requests.parquet")
     return answers
+
+
+# --- zipped feeds ---------------------------------------------------------------------------------------
+
+def gtfs_archive_load(spark: SparkSession, root: str) -> DataFrame:
+    """Typed stops, routes, trips and calls of every usable feed download, with feed id and file order."""
+    return read_feeds(Tables(spark, root).feed_archives).where("member <> 'feed'")
+
+
+def timetable_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Trips that a new download of a feed adds, removes or changes, to see what a new timetable alters."""
+    return feeds.timetable_changes(materialize(read_feeds(Tables(spark, root).feed_archives)))

@@ -1,21 +1,20 @@
-"""Zipped static feeds (one archive per feed) loaded into typed tables with feed ids and file order.
+"""Downloads of static feeds, each a ZIP in one binary column, read into typed rows with feed ids and file order.
 
-A ZIP cannot be split, so archives are decoded in parallel across files: ``binaryFile`` lists them and
-``mapInArrow`` opens each archive on an executor and streams the wanted member through the Arrow CSV
-reader in batches. Rows are numbered while decoding because file order matters (station matching takes
-the first stop in file order) and Spark keeps none. Columns are selected by header name. An unquoted empty field reads as null and a quoted one ("")
-as the empty string.
+A ZIP cannot be split, so downloads are decoded in parallel and each must fit in a task's memory. Rows are numbered while
+decoding because file order matters (station matching takes the first stop in file order) and Spark keeps none. An unquoted
+empty field reads as null and a quoted one ("") as the empty string.
 """
 
 from __future__ import annotations
 
 import io
-import os
 import zipfile
+import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.csv as pacsv
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Columns kept per feed member, with their Spark types (cast by name after decoding).
@@ -29,63 +28,55 @@ MEMBER_COLUMNS = {
     "stop_times": [("trip_id", "string"), ("arrival_time", "string"), ("departure_time", "string"),
                    ("stop_id", "string"), ("stop_sequence", "int"), ("pickup_type", "int"), ("drop_off_type", "int")],
 }
-POSITION = {"stops": "stop_pos"}
+COLUMN_TYPES = {name: kind for columns in MEMBER_COLUMNS.values() for name, kind in columns}
+KEYS = "archive_id bigint, feed_id string, fetched_at timestamp, member string, row_pos bigint"
 
 
-def _decoder(member: str, columns: list[str], block_bytes: int):
-    out_schema = pa.schema([("feed_id", pa.string()), ("row_pos", pa.int64())] + [(c, pa.string()) for c in columns])
+def _read_members(body: bytes | None) -> dict[str, pa.Table] | None:
+    """Every member as text columns, or None if the download is no whole feed."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(body or b"")) as archive:
+            return {member: _read_csv(archive.read(f"{member}.txt"), [c for c, _ in columns])
+                    for member, columns in MEMBER_COLUMNS.items()}
+    except (zipfile.BadZipFile, zlib.error, KeyError, EOFError, pa.ArrowInvalid):
+        return None
 
-    def decode(batches):
+
+def _read_csv(content: bytes, columns: list[str]) -> pa.Table:
+    return pacsv.read_csv(
+        pa.BufferReader(content.removeprefix(b"\xef\xbb\xbf")), parse_options=pacsv.ParseOptions(newlines_in_values=True),
+        convert_options=pacsv.ConvertOptions(
+            column_types={c: pa.string() for c in columns}, strings_can_be_null=True, quoted_strings_can_be_null=False,
+            include_columns=columns, include_missing_columns=True))
+
+
+def read_feeds(downloads: DataFrame) -> DataFrame:
+    """Typed rows of all members of the ``downloads`` (archive_id, feed_id, fetched_at, body) that are whole feeds.
+
+    ``member`` names the table that a row belongs to, ``row_pos`` is its place in the file, and columns of other tables are
+    null. Each accepted download also has one row with member ``feed``, so that a feed without trips is still known.
+    Downloads that are no ZIP, are cut off or lack one of the four tables give no rows.
+    """
+    names = list(COLUMN_TYPES)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for path, content in zip(paths, contents):
-                feed_id = os.path.splitext(os.path.basename(path))[0]
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    names = {os.path.basename(n): n for n in archive.namelist()}
-                    name = names.get(f"{member}.txt")
-                    if name is None:
-                        continue
-                    with archive.open(name) as fh:
-                        reader = pacsv.open_csv(
-                            fh, read_options=pacsv.ReadOptions(block_size=block_bytes, encoding="utf-8-sig"),
-                            convert_options=pacsv.ConvertOptions(
-                                column_types={c: pa.string() for c in columns}, strings_can_be_null=True,
-                                quoted_strings_can_be_null=False,
-                                include_columns=columns, include_missing_columns=True))
-                        pos = 0
-                        for rb in reader:
-                            n = rb.num_rows
-                            arrays = [pa.array([feed_id] * n, pa.string()), pa.array(range(pos, pos + n), pa.int64())]
-                            arrays += [rb.column(c).cast(pa.string()) for c in columns]
-                            pos += n
-                            yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
-    return decode, out_schema
-
-
-def read_feed_member(spark: SparkSession, archives: str, member: str, block_bytes: int = 4 << 20) -> DataFrame:
-    """One typed table (``stops``, ``routes``, ``trips`` or ``stop_times``) from every archive matching ``archives``."""
-    spec = MEMBER_COLUMNS[member]
-    columns = [c for c, _ in spec]
-    decode, schema = _decoder(member, columns, block_bytes)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(archives).select("path", "content")
-    ddl = ", ".join(f"`{f.name}` string" if f.name != "row_pos" else "`row_pos` bigint" for f in schema)
-    raw = files.mapInArrow(decode, ddl)
-    typed = [F.col(c).try_cast(t).alias(c) if t != "string" else F.col(c) for c, t in spec]
-    pos = F.col("row_pos").alias(POSITION.get(member, "row_pos"))
-    return raw.select("feed_id", pos, *typed)
-
-
-def read_feed_archives(spark: SparkSession, archives: str) -> dict[str, DataFrame]:
-    """All four members of every archive, keyed by member name."""
-    return {m: read_feed_member(spark, archives, m) for m in MEMBER_COLUMNS}
-
-
-def feed_member_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows per feed and member: a check that every archive was read whole."""
-    parts = [df.groupBy("feed_id").agg(F.count(F.lit(1)).alias("rows")).select("feed_id", F.lit(m).alias("member"), "rows")
-             for m, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                members = _read_members(row.column("body")[0].as_py())
+                if members is None:
+                    continue
+                for member, table in ({"feed": pa.table({"feed": [None]})} | members).items():
+                    n = table.num_rows
+                    keys = {c: pa.repeat(row.column(c)[0], n) for c in ("archive_id", "feed_id", "fetched_at")}
+                    texts = {c: table[c] if c in table.column_names else pa.nulls(n, pa.string()) for c in names}
+                    yield from pa.table(keys | {"member": pa.repeat(member, n), "row_pos": pa.array(range(n), pa.int64())} | texts).to_batches()
+
+    texts = ", ".join(f"{c} string" for c in names)
+    rows = downloads.select("archive_id", "feed_id", "fetched_at", "body").mapInArrow(decode, f"{KEYS}, {texts}")
+    return rows.withColumns({c: F.col(c).try_cast(kind) for c, kind in COLUMN_TYPES.items() if kind != "string"})
+
+
+def member_table(feeds: DataFrame, member: str) -> DataFrame:
+    """One of the tables in ``feeds``: ``stops``, ``routes``, ``trips`` or ``stop_times``."""
+    return feeds.where(F.col("member") == member).select("archive_id", "feed_id", "row_pos", *[c for c, _ in MEMBER_COLUMNS[member]])
