@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from railreach.operators.common import materialize
 
 MAX_EPOCHS = 4
-#: Children without a stated weight count by their tokens to this power: large ones are held back, small ones raised.
+#: Children without a stated weight share by their tokens to this power: large ones are held back, small ones raised. Beside
+#: siblings with stated weights they get together what their part of the tokens is, so that neither kind crowds out the other.
 TEMPERATURE = 0.7
 RANGE_ROWS = 50_000
 LOWEST = -(1 << 63)
@@ -53,6 +54,18 @@ def _shares(children: DataFrame) -> DataFrame:
     return placed.withColumn("budget", F.least(share, "capacity")).drop("level")
 
 
+def _damped() -> Column:
+    return F.pow("tokens", F.lit(TEMPERATURE))
+
+
+def _weight(stated: Column) -> Column:
+    """A node's stated weight, or else its damped tokens on the scale of its siblings' stated weights."""
+    total = lambda which, x: F.sum(F.when(which, x)).over(W.partitionBy("parent"))
+    per_token = F.try_divide(total(stated > 0, stated), total(stated > 0, F.col("tokens")))
+    scale = per_token * F.try_divide(total(stated.isNull(), F.col("tokens")), total(stated.isNull(), _damped()))
+    return F.coalesce(stated, _damped() * F.coalesce(scale, F.lit(1.0)))
+
+
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple, float], budget: float, max_epochs: int) -> DataFrame:
     """``leaves`` (the level columns, tokens) -> node, tokens, budget, where node names the leaf."""
     table = F.create_map(*[F.lit(x) for path, w in weights.items() for x in ("".join(f"\x1f{p}" for p in path), float(w))]) if weights else None
@@ -60,8 +73,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple, floa
     for depth in range(1, len(levels) + 1):
         nodes = leaves.select(_path(levels, depth).alias("node"), _path(levels, depth - 1).alias("parent"), "tokens")
         nodes = nodes.groupBy("node", "parent").agg(F.sum("tokens").cast("double").alias("tokens"))
-        default = F.pow("tokens", F.lit(TEMPERATURE))
-        weight = F.coalesce(table[F.col("node")], default) if table is not None else default
+        weight = _weight(table[F.col("node")]) if table is not None else _damped()
         # A weight of 0 leaves a node out.
         nodes = nodes.withColumn("capacity", F.when(weight > 0, F.col("tokens") * max_epochs).otherwise(0.0))
         nodes = nodes.withColumn("weight", F.greatest(weight, F.lit(1e-12)))

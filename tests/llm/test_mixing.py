@@ -46,6 +46,16 @@ def test_budgets_go_to_siblings_before_ancestors(spark):
         assert all(abs(got[k] - want[k]) < 1e-6 * (1 + want[k]) for k in want), (budget, got, want)
 
 
+def test_unstated_siblings_get_their_part_of_the_tokens(spark):
+    leaves = [("en", 200_000_000), ("de", 200_000_000), (None, 150_000_000), ("xx", 50_000_000), ("no", 10**6)]
+    table = spark.createDataFrame(leaves, "lang string, tokens long")
+    weights = {("en",): 0.75, ("de",): 0.25, ("no",): 0.0}
+    got = {r.node[1:]: r.budget / 6e8 for r in leaf_budgets(table, ["lang"], weights, 6e8, 4).collect()}
+    damped = 3**TEMPERATURE / (1 + 3**TEMPERATURE)
+    want = {"en": 0.5, "de": 0.5 / 3, "": damped / 3, "xx": (1 - damped) / 3, "no": 0}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 for k in want), got
+
+
 def documents(spark, n=400):
     rows = [(i, "w " * (1 + i % 7), "s0" if i % 3 else f"s{i % 5}", i) for i in range(n)]
     return spark.createDataFrame(rows, "doc_id long, text string, source string, copies long")
