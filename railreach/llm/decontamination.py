@@ -7,9 +7,10 @@ half over the next, so that a copied passage lies whole in a window.
 2. A window goes on if the squared weights of its words reach what any passage needs at least to match. This loses nothing.
 3. A randomised SVD of the TF-IDF matrix of these windows and the passages gives the latent space: the tasks multiply their
    rows with a random matrix and back, and only the product, words by ``RANK``, is gathered.
-4. Windows and passages with a cosine of at least ``COSINE`` there are candidates. A candidate is a leak if the longest
-   common subsequence covers ``OVERLAP`` of the passage, and more than half of its last ``ANSWER`` words, which hold the
-   answer, are in the window too.
+4. Windows and passages with a cosine of at least ``COSINE`` there are candidates. So are all that share enough of the
+   passage's rarest words: too few of them rule out a leak, so none is lost where other words fill the window.
+5. A candidate is a leak if the longest common subsequence covers ``OVERLAP`` of the passage, and more than half of its last
+   ``ANSWER`` words, which hold the answer, are in the window too.
 
 Passages are searched ``BLOCK`` at a time, which bounds all that is sent to the tasks whatever the benchmark's size.
 """
@@ -35,6 +36,7 @@ RANK = 128
 COSINE = 0.35
 OVERLAP = 0.8
 ANSWER = 5
+SHARED = 6  # of the rarest words; more make fewer false candidates, and longer lists to look through
 BLOCK = 1000
 SPARE = 8  # more random columns than RANK make the SVD's leading directions exact
 MATCHES = "doc_id long, text_hash long, item_id long, first_word long, cosine double, overlap double"
@@ -225,30 +227,61 @@ def _marks(part: np.ndarray) -> dict[int, int]:
     return marks
 
 
+class RareWords(NamedTuple):
+    """For each word the passages that have it among their rarest (``owners`` from ``starts``), and how many of these words
+    each passage shares at least with a window that holds it."""
+
+    starts: np.ndarray
+    owners: np.ndarray
+    needed: np.ndarray
+
+
+def rare_words(passages: Passages, weights: np.ndarray) -> RareWords:
+    """A leak may lack some words of its passage. Of that many and ``SHARED`` more, it has ``SHARED``, whichever they are."""
+    places, needed = [], []
+    for part in passages.words:
+        once = np.unique(part)
+        missing = len(part) - math.ceil(OVERLAP * len(part))
+        needed.append(max(1, min(SHARED, len(once) - missing)))
+        places.append(once[np.argsort(-weights[once], kind="stable")][: missing + needed[-1]])
+    owners, place = np.repeat(np.arange(len(places)), [len(x) for x in places]), np.concatenate(places)
+    starts = np.append(0, np.cumsum(np.bincount(place, minlength=len(weights))))
+    return RareWords(starts, owners[np.argsort(place, kind="stable")], np.array(needed))
+
+
+def share_enough(row: np.ndarray, place: np.ndarray, n: int, rare: RareWords) -> np.ndarray:
+    """Which of ``n`` windows, given by their distinct words, share enough rare words with which passages."""
+    times = rare.starts[place + 1] - rare.starts[place]
+    at = np.arange(times.sum()) + np.repeat(rare.starts[place] - (np.cumsum(times) - times), times)
+    pairs = np.repeat(row, times) * len(rare.needed) + rare.owners[at]
+    return np.bincount(pairs, minlength=n * len(rare.needed)).reshape(n, -1) >= rare.needed
+
+
 def matches(windows: DataFrame, passages: Passages, weights: np.ndarray, basis: np.ndarray) -> DataFrame:
-    """Candidates by cosine, then checked word by word."""
+    """Candidates by cosine or shared rare words, then checked word by word."""
 
-    def project(rows: list[np.ndarray], weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-        row, place, value = _weighted(rows, weights)
-        seen = _sums(basis[place] * value.astype(np.float32)[:, None], row, len(rows))
+    def project(row: np.ndarray, place: np.ndarray, value: np.ndarray, n: int, basis: np.ndarray) -> np.ndarray:
+        seen = _sums(basis[place] * value.astype(np.float32)[:, None], row, n)
         return seen / np.maximum(np.linalg.norm(seen, axis=1, keepdims=True), 1e-9)
 
-    shared = windows.sparkSession.sparkContext.broadcast((passages, weights, basis, project(passages.words, weights, basis)))
+    wanted = project(*_weighted(passages.words, weights), len(passages.words), basis)
+    shared = windows.sparkSession.sparkContext.broadcast((passages, weights, basis, wanted, rare_words(passages, weights)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages, weights, basis, wanted = shared.value
+        passages, weights, basis, wanted, rare = shared.value
         marks = [(_marks(part), len(part), _marks(part[-ANSWER:]), len(part[-ANSWER:])) for part in passages.words]
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
                 rows = [np.frombuffer(x, "<u2") for x in part.column("known").to_pylist()]
-                cosines = project(rows, weights, basis) @ wanted.T
+                row, place, value = _weighted(rows, weights)
+                cosines = project(row, place, value, len(rows), basis) @ wanted.T
                 found = []
-                for i, j in np.argwhere(cosines >= COSINE).tolist():
+                for i, j in np.argwhere((cosines >= COSINE) | share_enough(row, place, len(rows), rare)).tolist():
                     whole, length, answer, last = marks[j]
-                    row = rows[i].tolist()
-                    common = common_subsequence(whole, length, row)
-                    if common >= OVERLAP * length and 2 * common_subsequence(answer, last, row) > last:
+                    known = rows[i].tolist()
+                    common = common_subsequence(whole, length, known)
+                    if common >= OVERLAP * length and 2 * common_subsequence(answer, last, known) > last:
                         found.append((i, passages.items[j], float(cosines[i, j]), common / length))
                 ids = part.select(["doc_id", "text_hash", "first_word"]).take(pa.array([x[0] for x in found], pa.int64()))
                 items, cosine, overlap = ([x[k] for x in found] for k in (1, 2, 3))

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from railreach.llm.decontamination import _marks, common_subsequence, leaked_items
+from railreach.llm.decontamination import COSINE, _marks, common_subsequence, leaked_items
 
 
 def plain_subsequence(a, b):
@@ -47,6 +47,20 @@ def test_finds_planted_passages_only(spark):
     assert {(r.doc_id, r.item_id) for r in out} == planted
 
 
+def test_finds_plain_items_among_rare_words(spark):
+    rng = random.Random(4)
+    plain = [f"plain{i}" for i in range(60)]
+    items = [rng.sample(plain, 16), [f"rare{i}" for i in range(80)]]
+    page = items[1][:40] + items[0] + items[1][40:]
+    docs = [(i, " ".join(rng.choices(plain, k=200))) for i in range(100)] + [(100, " ".join(page))]
+    out = leaked_items(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in out} == {(100, 0), (100, 1)}
+    assert min(r.cosine for r in out) < COSINE
+
+
 def test_odd_rows(spark):
     text = " ".join(f"word{i}" for i in range(20))
     docs = spark.createDataFrame([(None, None), (1, ""), (2, text), (2, text), (None, text), (3, "word1")], "doc_id long, text string")
