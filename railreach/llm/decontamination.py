@@ -121,7 +121,8 @@ def least_weight(passages: Passages, weights: np.ndarray) -> float:
 
 
 def hopeful_windows(documents: DataFrame, passages: Passages, weights: np.ndarray) -> DataFrame:
-    """doc_id, text_hash, first_word and the known words (2 bytes each, as a block has fewer than 65,536) of every window that could hold a passage."""
+    """doc_id, text_hash, first_word and the known words (2 bytes each, as a block has fewer than 65,536) of every window that
+    could hold a passage, and ``before``, how many of these words the window before it has too."""
     least = least_weight(passages, weights)
     shared = documents.sparkSession.sparkContext.broadcast((passages.vocabulary, weights**2))
 
@@ -140,12 +141,14 @@ def hopeful_windows(documents: DataFrame, passages: Passages, weights: np.ndarra
             # A text's last cell has a window of its own only if the text has no other.
             chosen = np.flatnonzero((mass[:-1] + np.where(inner, mass[1:], 0) >= least) & (inner | (cells[owner] == 1)))
             bounds = np.searchsorted(cell, np.column_stack([chosen, chosen + 1 + inner[chosen]]))
+            follows = np.append(False, (np.diff(chosen) == 1) & inner[chosen[:-1]])[: len(chosen)]
+            before = np.where(follows, np.searchsorted(cell, chosen + 1) - bounds[:, 0], 0)
             known = place.astype("<u2")
             ids = {c: batch.column(c).take(pa.array(owner[chosen])) for c in ("doc_id", "text_hash")}
             parts = pa.array([known[a:b].tobytes() for a, b in bounds], pa.binary())
-            yield pa.record_batch(ids | {"first_word": (chosen - first[owner[chosen]]) * PASSAGE, "known": parts})
+            yield pa.record_batch(ids | {"first_word": (chosen - first[owner[chosen]]) * PASSAGE, "known": parts, "before": before})
 
-    return documents.mapInArrow(cut, "doc_id long, text_hash long, first_word long, known binary")
+    return documents.mapInArrow(cut, "doc_id long, text_hash long, first_word long, known binary, before long")
 
 
 def _weighted(rows: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,7 +181,8 @@ def _back_and_forth(rows: list[np.ndarray], weights: np.ndarray, basis: np.ndarr
 
 def latent_space(windows: DataFrame, passages: Passages, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
     """An orthonormal basis (words by rank) of the leading right singular vectors of windows and passages, where all
-    passages together weigh as much as all windows. Every second window is enough, as those don't overlap."""
+    passages together weigh as much as all windows. Each window gives the words that the one before it doesn't have, so that
+    every word is read once."""
     size = len(weights)
     width = min(rank + SPARE, size)
     start = np.random.default_rng(0).standard_normal((size, width), np.float32)
@@ -189,7 +193,8 @@ def latent_space(windows: DataFrame, passages: Passages, weights: np.ndarray, ra
         total = np.zeros(start.shape, np.float32)
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
-                rows = [np.frombuffer(x, "<u2") for x in batch.column("known").slice(at, 2000).to_pylist()]
+                part = batch.slice(at, 2000)
+                rows = [np.frombuffer(x, "<u2")[n:] for x, n in zip(part.column("known").to_pylist(), part.column("before").to_pylist())]
                 total += _back_and_forth(rows, weights, start)
         found = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch({"place": found, "row": pa.array([total[i].tobytes() for i in found], pa.binary())})
@@ -201,10 +206,10 @@ def latent_space(windows: DataFrame, passages: Passages, weights: np.ndarray, ra
         sums = np.add.reduceat(rows[order], first, axis=0)
         return pa.table({"place": kept, "row": pa.array([x.tobytes() for x in sums], pa.binary())})
 
-    apart = windows.where(F.col("first_word") % (2 * PASSAGE) == 0)
-    partial = apart.select("known").mapInArrow(multiply, "place long, row binary")
+    fresh = windows.where(F.length("known") > 2 * F.col("before"))
+    partial = fresh.select("known", "before").mapInArrow(multiply, "place long, row binary")
     summed = partial.groupBy(F.pmod("place", F.lit(64))).applyInArrow(lambda table: add(table), "place long, row binary").toArrow()
-    product = _back_and_forth(passages.words, weights, start) * max(1.0, apart.count() / len(passages.words))
+    product = _back_and_forth(passages.words, weights, start) * max(1.0, fresh.count() / len(passages.words))
     if summed.num_rows:
         product[summed["place"].to_numpy()] += np.frombuffer(b"".join(summed["row"].to_pylist()), np.float32).reshape(-1, width)
     left, _, _ = np.linalg.svd(product, full_matrices=False)

@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from railreach.llm.decontamination import COSINE, _marks, common_subsequence, leaked_items
+from railreach.llm.decontamination import COSINE, PASSAGE, _marks, common_subsequence, hopeful_windows, latent_space, leaked_items, read_passages
 
 
 def plain_subsequence(a, b):
@@ -61,6 +62,19 @@ def test_finds_plain_items_among_rare_words(spark):
     assert min(r.cosine for r in out) < COSINE
 
 
+def test_latent_space_knows_the_last_cell(spark):
+    words = [f"word{i}" for i in range(3 * PASSAGE)]
+    passages = read_passages(pa.table({"item_id": [1], "text": [" ".join(words)]}).to_batches())
+    docs = spark.createDataFrame([(1, 1, " ".join(words)), (2, 2, " ".join(words[:PASSAGE]))], "doc_id long, text_hash long, text string")
+    weights = np.ones(len(words))
+    windows = hopeful_windows(docs, passages, weights)
+    fresh = [(r.doc_id, x) for r in windows.collect() for x in np.frombuffer(r.known, "<u2")[r.before :].tolist()]
+    assert sorted(fresh) == sorted([(1, x) for part in passages.words for x in part.tolist()] + [(2, x) for x in passages.words[0].tolist()])
+    # Only the documents have the last cell's words here, so the space has a direction for them only if that cell was read.
+    basis = latent_space(windows, passages._replace(items=[1], words=passages.words[:1]), weights, 2)
+    assert np.linalg.norm(basis[passages.words[2]]) > 0.5
+
+
 def test_odd_rows(spark):
     text = " ".join(f"word{i}" for i in range(20))
     docs = spark.createDataFrame([(None, None), (1, ""), (2, text), (2, text), (None, text), (3, "word1")], "doc_id long, text string")
