@@ -1,8 +1,8 @@
 """Token ids of a corpus in raw binary files, with a minimal perfect hash index for access by document key.
 
 A shard file is nothing but the ids of its documents one after another, little-endian, 2 bytes each if the vocabulary
-fits and 4 if not; documents stand in ascending order of doc_id over all shards. The index is a table with one row for
-each part of the keys. A part maps each of its n keys to one of n slots without storing the keys: on each level a
+fits and 4 if not; documents stand in ascending order of doc_id over all shards. A document's key is its doc_id and ``nth``,
+the number of documents with the same id before it. The index is a table with one row for each part of the keys. A part maps each of its n keys to one of n slots without storing the keys: on each level a
 key's hash picks a bit, and keys alone on theirs settle there; the others go to the next level. A slot holds the shard,
 offset and length of its document and a fingerprint of its key, so that a lookup takes constant time and an unknown key is
 told apart (but for one in 4 billion).
@@ -118,9 +118,17 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _nth(ids: pa.Array, last: tuple, seen: int) -> np.ndarray:
+    """For each of the sorted ``ids`` the number of equal ones before it; ``seen`` rows with the id ``last`` came earlier."""
+    known, keys, at = ids.is_valid().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy(), np.arange(len(ids))
+    new = np.append(True, (keys[1:] != keys[:-1]) | (known[1:] != known[:-1]))[: len(ids)]
+    nth = at - np.maximum.accumulate(np.where(new, at, 0))
+    return nth + np.where(np.cumsum(new) == 1, seen, 0) if last == tuple(ids[:1].to_pylist()) else nth
+
+
 def write_shards(documents: DataFrame, tokenizer: str, folder: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write the ids of all texts (null: none), each document followed by ``END``, and return where each one lies:
-    doc_id, shard, path, offset (ids before it in the shard), n_tokens.
+    doc_id, nth, shard, path, offset (ids before it in the shard), n_tokens.
 
     Each attempt of a task writes a file of its own, and only those named in the result count, so lost executors and
     repeated tasks do no harm. Documents without an id come first and those with the same id in order of their texts.
@@ -135,7 +143,7 @@ def write_shards(documents: DataFrame, tokenizer: str, folder: str, shard_bytes:
         system, root = pa.fs.FileSystem.from_uri(folder)
         path = f"{root}/ids-{shard:06d}-{uuid.uuid4().hex}.bin"
         end = np.array([END], encode.kind).tobytes()
-        out = None
+        out, last, seen = None, (), 0
         for batch in blocks(batches):
             if out is None:
                 system.create_dir(root, recursive=True)
@@ -146,11 +154,14 @@ def write_shards(documents: DataFrame, tokenizer: str, folder: str, shard_bytes:
             places = offset + np.cumsum(sizes) - sizes
             offset += int(sizes.sum())
             n = len(ids)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "shard": np.full(n, shard), "path": [path] * n, "offset": places, "n_tokens": sizes, "width": np.full(n, encode.kind.itemsize)})
+            nth = _nth(batch.column("doc_id"), last, seen)
+            if n:
+                last, seen = tuple(batch.column("doc_id")[-1:].to_pylist()), int(nth[-1]) + 1
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "nth": nth, "shard": np.full(n, shard), "path": [path] * n, "offset": places, "n_tokens": sizes, "width": np.full(n, encode.kind.itemsize)})
         if out is not None:
             out.close()
 
-    places = placed.mapInArrow(write, "doc_id long, shard long, path string, offset long, n_tokens long, width long")
+    places = placed.mapInArrow(write, "doc_id long, nth long, shard long, path string, offset long, n_tokens long, width long")
     places.write.parquet(f"{folder}/places")
     return spark.read.parquet(f"{folder}/places")
 
@@ -179,54 +190,60 @@ def perfect_levels(hashes: np.ndarray) -> list[np.ndarray]:
     return levels
 
 
-def _key_hashes(keys: np.ndarray) -> np.ndarray:
-    return mix(keys.astype(np.int64).view(np.uint64) ^ np.uint64(0x5851F42D4C957F2D))
+def _key_hashes(keys: pa.Table) -> np.ndarray:
+    ids, nth = keys["doc_id"], keys["nth"].to_numpy().astype(np.uint64)
+    hashes = mix(ids.fill_null(0).to_numpy().astype(np.int64).view(np.uint64) ^ np.uint64(0x5851F42D4C957F2D))
+    hashes = np.where(ids.is_null().to_numpy(), np.uint64(0x2545F4914F6CDD1D), hashes)
+    return np.where(nth > 0, mix(hashes + nth * np.uint64(0x9E3779B97F4A7C15)), hashes)
 
 
 def _part(parts: int):
-    return F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part")
+    return F.pmod(F.xxhash64("doc_id", "nth"), F.lit(parts)).alias("part")
 
 
 INDEX = "part long, parts long, level_sizes array<long>, levels binary, fingerprints binary, shards binary, offsets binary, lengths binary"
 
 
 def build_index(places: DataFrame, part_keys: int = PART_KEYS) -> DataFrame:
-    """The index table of ``places`` (doc_id, shard, offset, n_tokens), about ``part_keys`` keys to a row. A key that
-    several documents have leads to the first of them; documents without a key are not in it."""
+    """The index table of ``places`` (doc_id, nth, shard, offset, n_tokens), about ``part_keys`` keys to a row. Documents without an
+    id are numbered like those that share one."""
     parts = 1 + places.count() // part_keys
 
     def build(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("shard", "ascending"), ("offset", "ascending")])
-        keys, first = np.unique(table["doc_id"].to_numpy(), return_index=True)
-        hashes = _key_hashes(keys)
+        hashes = _key_hashes(table)
         levels = perfect_levels(hashes)
-        order = first[np.argsort(_slots(hashes, levels))]
-        prints = (_key_hashes(table["doc_id"].to_numpy()[order]) >> np.uint64(32)).astype("<u4")
+        order = np.argsort(_slots(hashes, levels))
+        prints = (hashes[order] >> np.uint64(32)).astype("<u4")
         columns = {"fingerprints": prints, "shards": table["shard"].to_numpy()[order], "offsets": table["offset"].to_numpy()[order], "lengths": table["n_tokens"].to_numpy()[order]}
         head = {"part": table["part"][:1], "parts": [parts], "level_sizes": [[len(bits) for bits in levels]]}
         return pa.table(head | {"levels": [np.packbits(np.concatenate(levels)).tobytes()]} | {k: [v.tobytes()] for k, v in columns.items()})
 
-    keyed = places.where("doc_id is not null").select(_part(parts), "doc_id", "shard", "offset", "n_tokens")
+    keyed = places.select(_part(parts), "doc_id", "nth", "shard", "offset", "n_tokens")
     return keyed.groupBy("part").applyInArrow(build, INDEX)
 
 
 def locate(keys: DataFrame, index: DataFrame) -> DataFrame:
-    """Look up each ``doc_id`` of ``keys``: doc_id, shard, offset, n_tokens; keys that the index lacks give no row."""
+    """Look up each ``doc_id`` of ``keys``: doc_id, shard, offset, n_tokens; keys that the index lacks give no row. An id that
+    ``keys`` has several times, or null, leads to as many of its documents."""
     parts = (index.select("parts").first() or [1])[0]
 
     def find(wanted: pa.Table, part: pa.Table) -> pa.Table:
         row = part.to_pylist()[0] if part.num_rows else None
-        ids = wanted["doc_id"].to_numpy()
-        if row is None or not len(ids):
+        if row is None or not wanted.num_rows:
             return pa.table({k: pa.array([], pa.int64()) for k in ("doc_id", "shard", "offset", "n_tokens")})
         bits = np.unpackbits(np.frombuffer(row["levels"], np.uint8), count=sum(row["level_sizes"])).astype(bool)
-        slots = _slots(_key_hashes(ids), np.split(bits, np.cumsum(row["level_sizes"])[:-1]))
+        hashes = _key_hashes(wanted)
+        slots = _slots(hashes, np.split(bits, np.cumsum(row["level_sizes"])[:-1]))
         prints = np.frombuffer(row["fingerprints"], "<u4")
-        known = (slots >= 0) & (prints[slots] == (_key_hashes(ids) >> np.uint64(32)).astype("<u4"))
+        known = (slots >= 0) & (prints[slots] == (hashes >> np.uint64(32)).astype("<u4"))
         found = {k: np.frombuffer(row[v], np.int64)[slots[known]] for k, v in (("shard", "shards"), ("offset", "offsets"), ("n_tokens", "lengths"))}
-        return pa.table({"doc_id": ids[known]} | found)
+        return pa.table({"doc_id": wanted["doc_id"].filter(pa.array(known))} | found)
 
-    wanted = keys.where("doc_id is not null").select(_part(parts), F.col("doc_id").cast("long").alias("doc_id"))
+    # Numbered in runs of 10,000, as an id may have more documents than fit in one array.
+    times = keys.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.count("*").alias("n"))
+    runs = times.select("doc_id", "n", F.explode(F.expr("sequence(0L, n - 1, 10000L)")).alias("first"))
+    numbered = runs.select("doc_id", F.explode(F.expr("sequence(first, least(first + 10000, n) - 1)")).alias("nth"))
+    wanted = numbered.select(_part(parts), "doc_id", "nth")
     return wanted.groupBy("part").cogroup(index.groupBy("part")).applyInArrow(find, "doc_id long, shard long, offset long, n_tokens long")
 
 

@@ -38,3 +38,14 @@ def test_token_files_round_trip(spark):
         assert (got[doc].start, got[doc].n_tokens, got[doc].ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes())), text
         start += len(ids)
     assert token_digests(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_every_document_is_read_back(spark):
+    rows = [(None, "no id"), (None, "no id either"), (0, "zero"), (4, "a copy"), (4, "a copy"), (4, "another text with this id"), (5, None)]
+    exact, start, want = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), 0, []
+    for doc, text in rows:
+        ids = np.array([*exact.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        want.append((start, doc, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    got = token_digests(spark, spark.createDataFrame(rows[::-1], "doc_id long, text string")).collect()
+    assert sorted((r.start, r.doc_id, r.n_tokens, r.ids_crc32) for r in got) == want
