@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railreach.llm import language, language_model, mixing, quality, token_files, toxicity
+from railreach.llm import language, language_model, lexical_search, manifest, mixing, quality, simhash, token_files, toxicity
 from railreach.llm.decontamination import leaked_items
 from railreach.llm.ngram_join import near_duplicate_groups
 from railreach.llm.stored import store
@@ -125,3 +125,28 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every passage of 50 words or more that occurs more than once in the documents."""
     return repeated_passages(load(spark, sf_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The SimHash of every document and its group of near duplicates by that."""
+    groups = simhash.near_duplicate_groups(load(spark, sf_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see what a model could have learned it from."""
+    return lexical_search.search(load(spark, sf_dir, "documents"), load(spark, sf_dir, "benchmark"))
+
+
+def manifest_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The manifest of the documents, held against a copy in which a seventh of them have a wrong length.
+
+    The wrong copy shows that every changed row is found: ``verified`` is false for it, and true for all others.
+    """
+    documents = load(spark, sf_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    wrong = [F.expr("try_add(n_chars, 1L)") if i == 3 else field for i, field in enumerate(fields)]
+    leaf = manifest.digest(*fields)
+    current = F.when((fold(7) == 0) & F.col("n_chars").isNotNull(), manifest.digest(*wrong)).otherwise(F.col("leaf"))
+    proofs = manifest.proofs(documents.withColumn("leaf", leaf).withColumn("current", current))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))

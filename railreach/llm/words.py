@@ -82,12 +82,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     return mix((sums[ends] - sums[starts]) * powers(n + 1, -1)[starts])
 
 
-def split_words(column: pa.Array, lower: bool = True) -> Words:
-    """Split and hash all words of a string column."""
+def split_words(column: pa.Array, lower: bool = True, letters: np.ndarray = ~SPACE) -> Words:
+    """Split and hash all words of a string column; ``letters`` says of each byte whether it can stand in a word."""
     data, bounds = text_bytes(column)
     n = len(data)
     inside = np.zeros(n + 1, bool)
-    np.logical_not(SPACE[data], out=inside[:n])
+    inside[:n] = letters[data]
     cut = np.zeros(n + 1, bool)
     cut[bounds] = True
     before = np.zeros(n + 1, bool)
