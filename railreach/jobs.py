@@ -17,13 +17,14 @@ from railreach.operators import timetable as tt
 from railreach.operators.requests import request_deadline as _request_deadline
 from railreach.operators.requests import request_rejects as _request_rejects
 from railreach.operators.common import materialize
-from railreach.plans import commute, delays, demand, exports, feeds, live, schedule
+from railreach.plans import commute, delays, demand, exports, feeds, live, live_commute, schedule, updates
 from railreach.session import run_folder
 from railreach.sources import replies
 from railreach.sources.gtfs_zip import read_feeds
 from railreach.sources.sinks import stage_table
 from railreach.sources.train_times import train_times_load as _train_times_load
 from railreach.streaming import realtime as rs
+from railreach.streaming import replies as cache
 from railreach.streaming import requests as rq
 from railreach.tables import Tables
 
@@ -69,6 +70,11 @@ def request_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _request_rejects(_request_deadline(t.commute_requests), _gazetteer(t))
 
 
+def request_rejects_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected requests per day and reason, and their share of the day's requests."""
+    return demand.request_rejects_daily(request_rejects(spark, root), Tables(spark, root).commute_requests)
+
+
 def train_times_load(spark: SparkSession, root: str) -> DataFrame:
     """The uploaded train-times table, checked for its required columns and typed."""
     return _train_times_load(Tables(spark, root).train_times)
@@ -176,8 +182,8 @@ def stop_updates_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 def destination_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Each trip's predicted terminal times per snapshot."""
-    updates = rt.stop_updates_flatten(Tables(spark, root).rt_entities)
-    return rt.destination_arrivals(updates, DEFAULT_TERMINAL_IDS)
+    flat = rt.stop_updates_flatten(Tables(spark, root).rt_entities)
+    return rt.destination_arrivals(flat, DEFAULT_TERMINAL_IDS)
 
 
 def live_travel_times(spark: SparkSession, root: str) -> DataFrame:
@@ -200,6 +206,27 @@ def live_travel_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return live.live_travel_quantiles(live_travel_times(spark, root))
 
 
+def live_travel_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Live minutes per stop and line by hour of the day in New York."""
+    return live.live_travel_by_hour(live_travel_times(spark, root))
+
+
+def best_commute_live(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid request, stations ranked by drive minutes plus the live ride at the time of the request."""
+    t = Tables(spark, root)
+    return live_commute.best_commute_live(t.commute_requests, t.rt_entities, t.stops, _gazetteer(t), _legs(t))
+
+
+def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far arrival predictions miss, per line and by how early they are made."""
+    return updates.prediction_accuracy(Tables(spark, root).rt_updates)
+
+
+def stop_dwell_live(spark: SparkSession, root: str) -> DataFrame:
+    """How long trains stand at each stop, per line."""
+    return updates.stop_dwell_live(Tables(spark, root).rt_updates)
+
+
 def feed_counts(spark: SparkSession, root: str) -> DataFrame:
     """Run checks per snapshot: entities, stop updates, timed updates and terminal arrivals."""
     return live.feed_counts(Tables(spark, root).rt_entities)
@@ -234,10 +261,11 @@ def latest_stop_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 # --- timetable ------------------------------------------------------------------------------------------
 
-def active_services(spark: SparkSession, root: str) -> DataFrame:
-    """Which service patterns run on each date of the calendar's span."""
+def active_services(spark: SparkSession, root: str, start: dt.date = dt.date(2026, 3, 1),
+                    end: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Which service patterns run on each date from ``start`` to ``end``."""
     t = Tables(spark, root)
-    return cal.active_services(spark, t.service_calendar, t.calendar_dates)
+    return cal.active_services(spark, t.service_calendar, t.calendar_dates, start, end)
 
 
 def timetable_calls_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -273,10 +301,25 @@ def best_commute_scheduled(spark: SparkSession, root: str) -> DataFrame:
                                            t.service_calendar, t.calendar_dates, _gazetteer(t), _legs(t))
 
 
-def service_day_trip_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Scheduled trips per date, line and direction."""
+def leave_home_latest(spark: SparkSession, root: str, buffer_min: float = 5.0) -> DataFrame:
+    """The latest time each commuter can leave home and reach the terminal in time, with station and train."""
     t = Tables(spark, root)
-    return schedule.service_day_trip_counts(spark, t.trips, t.service_calendar, t.calendar_dates, t.routes)
+    return schedule.leave_home_latest(t.commute_requests, t.stops, t.routes, t.trips, t.stop_times, t.service_calendar,
+                                      t.calendar_dates, _gazetteer(t), _legs(t), buffer_min)
+
+
+def next_train_option(spark: SparkSession, root: str) -> DataFrame:
+    """The train after the recommended one, in case a commuter misses it."""
+    t = Tables(spark, root)
+    return schedule.next_train_option(t.commute_requests, t.stops, t.routes, t.trips, t.stop_times, t.service_calendar,
+                                      t.calendar_dates, _gazetteer(t), _legs(t))
+
+
+def service_day_trip_counts(spark: SparkSession, root: str, start: dt.date = dt.date(2026, 3, 1),
+                            end: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Scheduled trips per date, line and direction from ``start`` to ``end``."""
+    t = Tables(spark, root)
+    return schedule.service_day_trip_counts(spark, t.trips, t.service_calendar, t.calendar_dates, t.routes, start, end)
 
 
 def station_headways(spark: SparkSession, root: str, date: dt.date = dt.date(2026, 3, 4)) -> DataFrame:
@@ -334,13 +377,14 @@ def geocode_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- files and streams ----------------------------------------------------------------------------------
-# These jobs write under the cluster's shared checkpoint folder (``spark.checkpoint.dir``), one fresh
-# folder per run, and return what they wrote, read back.
+# ``out`` is the folder that a job keeps its files in. Called again with the same one, exports replace their earlier files and
+# streams go on where they stopped. Without it, a run gets a fresh folder under the session's ``spark.checkpoint.dir``. All
+# return what they wrote, read back.
 
-def commute_ranking_export(spark: SparkSession, root: str) -> DataFrame:
+def commute_ranking_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write both rankings as CSV files and return them as read back."""
     t = Tables(spark, root)
-    folder = run_folder(spark, "commute_ranking_export")
+    folder = out or run_folder(spark, "commute_ranking_export")
     # Both rankings read the parsed replies; parse the stored JSON once.
     gazetteer = stage_table(_gazetteer(t), f"{folder}/staging/gazetteer")
     legs = stage_table(_legs(t), f"{folder}/staging/drive_legs")
@@ -349,37 +393,51 @@ def commute_ranking_export(spark: SparkSession, root: str) -> DataFrame:
     return exports.commute_ranking_export(spark, nearest, ranking, folder)
 
 
-def live_travel_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
+def live_travel_snapshot_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write one CSV folder per snapshot with New York local times and return it as read back."""
     t = Tables(spark, root)
     rows = exports.live_snapshot_rows(live.live_travel_times(t.rt_entities), t.rt_entities)
-    return exports.live_travel_snapshot_export(spark, rows, run_folder(spark, "live_travel_snapshot_export"))
+    return exports.live_travel_snapshot_export(spark, rows, out or run_folder(spark, "live_travel_snapshot_export"))
+
+
+def train_times_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the timetable's trains for each request date and deadline as CSV uploads, and load these."""
+    t = Tables(spark, root)
+    pairs = schedule.request_deadline_pairs(t.commute_requests)
+    trains = schedule.scheduled_train_times(t.stops, t.routes, t.trips, t.stop_times, t.service_calendar, t.calendar_dates, pairs)
+    return exports.train_times_export(spark, trains, out or run_folder(spark, "train_times_export"))
+
+
+def route_cache_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge new router and geocoder replies into the stored drive legs and addresses; returns both, stacked."""
+    folder = out or run_folder(spark, "route_cache_stream")
+    return cache.stacked(*cache.route_cache_stream(spark, root, folder, "route_responses.parquet", "geocode_responses.parquet"))
 
 
-def stop_updates_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stop_updates_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flatten snapshot files into the stored stop-updates table as they land; returns the table."""
-    folder = run_folder(spark, "stop_updates_stream_ingest")
+    folder = out or run_folder(spark, "stop_updates_stream_ingest")
     return rs.stop_updates_stream_ingest(spark, root, f"{folder}/stop_updates", f"{folder}/checkpoint",
                                          glob="rt_entities.parquet")
 
 
-def live_travel_stream(spark: SparkSession, root: str) -> DataFrame:
+def live_travel_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Live travel times per snapshot as its files land; returns the stored results."""
-    folder = run_folder(spark, "live_travel_stream")
+    folder = out or run_folder(spark, "live_travel_stream")
     return rs.live_travel_stream(spark, root, f"{folder}/out", f"{folder}/checkpoint", glob="rt_entities.parquet")
 
 
-def latest_predictions_stream(spark: SparkSession, root: str) -> DataFrame:
+def latest_predictions_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keep the current-predictions table up to date as snapshot files land; returns it."""
-    folder = run_folder(spark, "latest_predictions_stream")
+    folder = out or run_folder(spark, "latest_predictions_stream")
     return rs.latest_predictions_stream(spark, root, f"{folder}/current_predictions", f"{folder}/checkpoint",
                                         glob="rt_entities.parquet")
 
 
-def best_commute_stream(spark: SparkSession, root: str) -> DataFrame:
+def best_commute_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Answer requests once each as their files land; returns the answers."""
     t = Tables(spark, root)
-    folder = run_folder(spark, "best_commute_stream")
+    folder = out or run_folder(spark, "best_commute_stream")
     answers, _ = rq.best_commute_stream(spark, root, t.train_times, t.stops, _gazetteer(t), _legs(t),
                                         f"{folder}/out", f"{folder}/checkpoint", glob="commute_requests.parquet")
     return answers

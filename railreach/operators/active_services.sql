@@ -1,11 +1,9 @@
--- Services running on each date of the calendar's span (earliest start_date to latest end_date): the
+-- Services running on each date from 2026-03-01 to 2026-06-30: the
 -- weekday flag within the pattern's dates, or an adding exception; a removing exception wins either way.
 -- added is true when only an exception makes the service run.
 WITH span AS (
     SELECT CAST(d AS DATE) AS service_date
-    FROM (SELECT min(strptime(start_date, '%Y%m%d')) AS lo, max(strptime(end_date, '%Y%m%d')) AS hi
-          FROM service_calendar) b,
-         generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d)
+    FROM generate_series(TIMESTAMP '2026-03-01', TIMESTAMP '2026-06-30', INTERVAL 1 DAY) AS g(d)
 ),
 weekly AS (
     SELECT d.service_date, c.service_id

@@ -11,7 +11,7 @@ from railreach.operators import realtime as rt
 from railreach.operators.calendar import services_running
 from railreach.operators.common import broadcast_within, terminal_filter
 from railreach.operators.timetable import scheduled_legs, timetable_calls_clean
-from railreach.plans.live import live_travel_times
+from railreach.plans.live import live_travel_times, snapshot_feed_times
 
 MAX_BROADCAST_SERVICE_DAYS = 2_000_000
 
@@ -25,7 +25,8 @@ def live_vs_scheduled_delay(rt_entities: DataFrame, stop_times: DataFrame, trips
     """Each trip's current predicted terminal time against its timetable time on that service date.
 
     The scheduled instant is local noon of the service date minus 12 hours plus the clock, so clocks
-    past 24:00 fall on the next calendar day and daylight-saving days come out right.
+    past 24:00 fall on the next calendar day and daylight-saving days come out right. Predictions without a service date have
+    no timetable time and are left out.
     """
     current = rt.latest_stop_predictions(rt.flatten_updates(rt_entities))
     # The last terminal call of a trip on either side; feeds may number stops in a way of their own.
@@ -37,7 +38,7 @@ def live_vs_scheduled_delay(rt_entities: DataFrame, stop_times: DataFrame, trips
     both = predicted.join(calls, "trip_id").select("start_date", "trip_id", "predicted_epoch", "call.*")
     base = local_noon_epoch(_service_date(F.col("start_date")), LOCAL_ZONE) - 12 * 3600
     scheduled = (base + F.round(F.col("arrival_min") * 60).cast("long")).cast("long")
-    rows = both.withColumn("scheduled_epoch", scheduled)
+    rows = both.withColumn("scheduled_epoch", scheduled).where("scheduled_epoch IS NOT NULL")
     return rows.select("start_date", "trip_id", "route_id", "scheduled_epoch", "predicted_epoch",
                        ((F.col("predicted_epoch") - F.col("scheduled_epoch")) / 60.0).alias("delay_min"))
 
@@ -57,7 +58,7 @@ def live_vs_scheduled_travel(rt_entities: DataFrame, stop_times: DataFrame, trip
                              calendar_dates: DataFrame, terminal_ids=DEFAULT_TERMINAL_IDS) -> DataFrame:
     """Live minutes to the terminal against the fastest timetable ride from the same stop and line that day."""
     live = live_travel_times(rt_entities, terminal_ids)
-    feed_day = rt_entities.groupBy("snapshot_id").agg(F.max("feed_timestamp").alias("feed_timestamp")).select(
+    feed_day = snapshot_feed_times(rt_entities).select(
         "snapshot_id", local_date(F.col("feed_timestamp"), LOCAL_ZONE).alias("service_date"))
     live = live.join(feed_day, "snapshot_id")
     # Days come from the snapshots' feed times (cheap), not from the live rows, so the size check of the

@@ -48,6 +48,16 @@ def approx_distinct_addresses_daily(requests: DataFrame, rsd: float = 0.01) -> D
         F.approx_count_distinct("address_key", rsd).alias("distinct_addresses"))
 
 
+def request_rejects_daily(rejects: DataFrame, requests: DataFrame) -> DataFrame:
+    """Rejected requests per New York submission day and reason, with their share of all requests of that day."""
+    days = requests.select("request_id", local_date(F.unix_seconds("submitted_at"), LOCAL_ZONE).alias("submit_date")).distinct()
+    marked = days.join(rejects, "request_id", "left").groupBy("submit_date", "reason").agg(F.count(F.lit(1)).alias("rejects"))
+    # One row for each day and reason is left, and one for the requests without a reason.
+    total = F.sum("rejects").over(Window.partitionBy("submit_date"))
+    return marked.withColumn("requests", total).where("reason IS NOT NULL").select(
+        "submit_date", "reason", "rejects", "requests", (F.col("rejects") / F.col("requests")).alias("share"))
+
+
 def geocode_coverage(requests: DataFrame, geocode_responses: DataFrame) -> DataFrame:
     """Per address key: requests, whether it is geocoded, reply attempts and the latest reply's status."""
     demand = _requests_with_key(requests).groupBy("address_key").agg(F.count(F.lit(1)).alias("requests"))

@@ -3,7 +3,7 @@
 WITH snap AS (
     SELECT
         snapshot_id,
-        max(feed_timestamp) AS feed_timestamp,
+        min(feed_timestamp) AS feed_timestamp,
         count(DISTINCT entity_id) AS entities,
         count(DISTINCT CASE WHEN trip_update IS NOT NULL THEN entity_id END) AS trip_updates,
         min(received_at) AS first_received

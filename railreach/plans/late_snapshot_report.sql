@@ -7,7 +7,7 @@ deliveries AS (
     SELECT snapshot_id, max(n) AS deliveries FROM per_entity GROUP BY snapshot_id
 ),
 times AS (
-    SELECT snapshot_id, max(feed_timestamp) AS feed_timestamp, min(received_at) AS first_received,
+    SELECT snapshot_id, min(feed_timestamp) AS feed_timestamp, min(received_at) AS first_received,
            max(received_at) AS last_received
     FROM rt_entities
     GROUP BY snapshot_id

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railreach import DEFAULT_TERMINAL_IDS
+from railreach import DEFAULT_TERMINAL_IDS, LOCAL_ZONE
+from railreach.functions import local_wall
 from railreach.operators import realtime as rt
 from railreach.operators.common import terminal_filter
 from railreach.operators.ranking import rank_within
+from railreach.plans.updates import lower_median
 
 LIVE_COLUMNS = ["snapshot_id", "rank", "Origin_Stop_ID", "Line", "Departure_Time", "Arrival_GCT", "Live_Travel_Min"]
 
@@ -45,6 +47,23 @@ def live_travel_rejects(rt_entities: DataFrame, terminal_ids=DEFAULT_TERMINAL_ID
     return checked.select("snapshot_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def snapshot_feed_times(rt_entities: DataFrame) -> DataFrame:
+    """Each snapshot's feed time. Where its rows disagree, the least counts: later ones come from copies sent again."""
+    return rt_entities.groupBy("snapshot_id").agg(F.min("feed_timestamp").alias("feed_timestamp"))
+
+
+def live_travel_by_hour(live: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Live minutes per origin stop, line and local clock hour of the departure: least, median, mean and greatest.
+
+    When clocks go back, the repeated hour is one group, as a clock on the wall shows it.
+    """
+    hour = F.hour(local_wall(F.unix_seconds("Departure_Time"), zone)).alias("hour")
+    return live.groupBy("Origin_Stop_ID", "Line", hour).agg(
+        F.count(F.lit(1)).alias("snapshots"), F.min("Live_Travel_Min").alias("min_min"),
+        lower_median("Live_Travel_Min").alias("median_min"), F.avg("Live_Travel_Min").alias("mean_min"),
+        F.max("Live_Travel_Min").alias("max_min"))
+
+
 def live_travel_quantiles(live: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per origin stop and line over all snapshots: row count, exact minimum, approximate median and p90."""
     q = F.percentile_approx("Live_Travel_Min", [0.5, 0.9], accuracy)
@@ -61,7 +80,7 @@ def _lag_seconds(first_received, feed_timestamp):
 def feed_counts(rt_entities: DataFrame, terminal_ids=DEFAULT_TERMINAL_IDS) -> DataFrame:
     """Run checks per snapshot: entities, trip updates, stop updates, timed updates, terminal arrivals, lag."""
     per_snapshot = rt_entities.groupBy("snapshot_id").agg(
-        F.max("feed_timestamp").alias("feed_timestamp"),
+        F.min("feed_timestamp").alias("feed_timestamp"),
         F.countDistinct("entity_id").alias("entities"),
         F.countDistinct(F.when(F.col("trip_update").isNotNull(), F.col("entity_id"))).alias("trip_updates"),
         F.min("received_at").alias("_first"),
@@ -90,7 +109,7 @@ def late_snapshot_report(rt_entities: DataFrame, allowed_lag_s: int = 3600) -> D
     per_entity = rt_entities.groupBy("snapshot_id", "entity_id").agg(F.count(F.lit(1)).alias("n"))
     deliveries = per_entity.groupBy("snapshot_id").agg(F.max("n").alias("deliveries"))
     times = rt_entities.groupBy("snapshot_id").agg(
-        F.max("feed_timestamp").alias("feed_timestamp"),
+        F.min("feed_timestamp").alias("feed_timestamp"),
         F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
     out = times.join(deliveries, "snapshot_id")
     late = F.unix_micros("first_received") - F.col("feed_timestamp") * 1_000_000 > allowed_lag_s * 1_000_000

@@ -1,7 +1,7 @@
 -- Live rows as written per snapshot: New York local times with the offset in force, and the snapshot's
 -- feed time in local time to the minute as its label.
 WITH feed AS (
-    SELECT snapshot_id, max(feed_timestamp) AS feed_timestamp FROM rt_entities GROUP BY snapshot_id
+    SELECT snapshot_id, min(feed_timestamp) AS feed_timestamp FROM rt_entities GROUP BY snapshot_id
 ),
 rows AS (
     SELECT

@@ -24,3 +24,4 @@ paired AS (
 SELECT start_date, trip_id, route_id, scheduled_epoch, predicted_epoch,
        (predicted_epoch - scheduled_epoch) / 60.0 AS delay_min
 FROM paired
+WHERE scheduled_epoch IS NOT NULL

@@ -1,7 +1,7 @@
 -- Live minutes to the terminal against the fastest timetable ride from the same stop on the same route
 -- that runs on the snapshot's New York service date.
 WITH feed_day AS (
-    SELECT snapshot_id, CAST(timezone('America/New_York', to_timestamp(max(feed_timestamp))) AS DATE) AS service_date
+    SELECT snapshot_id, CAST(timezone('America/New_York', to_timestamp(min(feed_timestamp))) AS DATE) AS service_date
     FROM rt_entities
     GROUP BY snapshot_id
 ),

@@ -16,6 +16,8 @@ usable AS (
       AND doc IS NOT NULL
       AND json_type(doc, '$.routes') = 'ARRAY'
       AND json_array_length(doc, '$.routes') > 0
+      AND json_type(doc, '$.routes[0].distance') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+      AND json_type(doc, '$.routes[0].duration') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
 ),
 ranked AS (
     SELECT

@@ -45,7 +45,8 @@ def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet", options=None) -> None:
+def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet", options=None) -> None:
+    """Write ``df`` in folders by ``partition_col``, replacing those it has rows for and no others."""
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
               .options(**(options or {})))
     writer.format(fmt).save(path)
@@ -60,14 +61,29 @@ def write_by_snapshot(df: DataFrame, path: str, fmt: str = "parquet", order_with
     """
     if order_within:
         df = df.repartition("snapshot_id").sortWithinPartitions("snapshot_id", *order_within)
-    _dynamic_overwrite(df, path, "snapshot_id", fmt, options)
+    write_partitions(df, path, "snapshot_id", fmt, options)
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def has_file(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path``, in whatever store it names."""
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file at ``path``."""
+    fs, hadoop_path = _file_system(spark, path)
+    fs.create(hadoop_path).close()
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable table (a folder with data files or partitions)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     if not fs.exists(hadoop_path):
         return False
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hadoop_path))
@@ -90,7 +106,7 @@ def upsert_predictions(spark: SparkSession, table_path: str, rows: DataFrame) ->
         stored = _stored_predictions(spark, table_path).join(days, "service_day", "left_semi")
         rows = newest_per_identity(stored.select(*PREDICTION_COLUMNS).unionByName(rows))
     merged = rows.withColumn("service_day", service_day).checkpoint(eager=True)
-    _dynamic_overwrite(merged, table_path, "service_day")
+    write_partitions(merged, table_path, "service_day")
 
 
 PREDICTION_SCHEMA = (

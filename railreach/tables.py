@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "routes", "stops", "service_calendar", "calendar_dates", "train_times", "trips", "stop_times",
     "rt_entities", "commute_requests", "geocode_responses", "route_responses",
-    "feed_archives",
+    "feed_archives", "rt_updates",
 )
 
 
