@@ -195,18 +195,17 @@ def _e6_text(col) -> F.Column:
 def route_request_worklist(requests: DataFrame, gazetteer: DataFrame, legs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Origin and station pairs that requests need but that have no usable drive leg yet.
 
-    Every geocoded origin needs every searchable station, so the result is, by definition, the product of
-    distinct origins with the station list less the legs already stored: each output row is one router call
-    to make. The station side is a size-checked broadcast (at most ``MAX_BROADCAST_STATIONS`` rows), so each
-    origin fans out to a bounded number of rows in its own task, and requests are first reduced to one row
-    per origin with its request count, so a hot address adds nothing to the fan-out.
+    Every geocoded origin needs every searchable station. Each origin's stored destinations are taken off the list of all
+    stations (some thousands, held once per task), so only pairs that are missing become rows.
     """
     origins = request_origins(request_deadline(requests), gazetteer, require_valid_time=False)
     per_origin = origins.groupBy(*ORIGIN_KEYS).agg(F.countDistinct("request_id").alias("request_count"))
-    stations = broadcast_within(materialize(searchable_stations(catalog).select(*DEST_KEYS).distinct()),
-                                MAX_BROADCAST_STATIONS)
-    needed = per_origin.crossJoin(stations)
-    missing = needed.join(legs.select(*LEG_KEYS), LEG_KEYS, "left_anti")
+    place = F.concat_ws(",", *DEST_KEYS)
+    every = searchable_stations(catalog).select(F.array_sort(F.collect_set(place))).scalar()
+    known = legs.groupBy(*ORIGIN_KEYS).agg(F.collect_set(place).alias("known"))
+    missing = F.array_except(every, F.coalesce("known", F.array().cast("array<string>")))
+    rows = per_origin.join(known, ORIGIN_KEYS, "left").select(*ORIGIN_KEYS, "request_count", F.explode(missing).alias("place"))
+    rows = rows.withColumns({key: F.split("place", ",")[i].cast("long") for i, key in enumerate(DEST_KEYS)})
     path = F.concat_ws(";", F.concat_ws(",", _e6_text(F.col("origin_lon_e6")), _e6_text(F.col("origin_lat_e6"))),
                        F.concat_ws(",", _e6_text(F.col("dest_lon_e6")), _e6_text(F.col("dest_lat_e6"))))
-    return missing.select(*LEG_KEYS, path.alias("path"), "request_count")
+    return rows.select(*LEG_KEYS, path.alias("path"), "request_count")
