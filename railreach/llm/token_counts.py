@@ -24,7 +24,7 @@ from railreach.llm.words import blocks
 
 BLANK = "▁"
 UNKNOWN_PENALTY = 10.0
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 150_000
 MEMO_LENGTH = 64
 
 

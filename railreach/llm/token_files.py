@@ -30,7 +30,7 @@ from railreach.session import run_folder
 
 SHARD_BYTES = 16_000_000  # of text
 PART_KEYS = 1_000_000
-MEMO = 1_000_000
+MEMO = 150_000  # words, about 300 bytes each
 END = 2
 
 
@@ -61,12 +61,12 @@ class Encoder:
         """The ids of each text. Words are told apart by Arrow, so that Python sees each distinct one once a call."""
         if not self.by_word:
             return self._whole(texts.to_pylist())
-        if len(self.words) > MEMO:
-            self.words = {}
         rows = pa.compute.split_pattern(texts.cast(pa.large_string()), " ")
         bounds = rows.offsets.to_numpy()
         coded = rows.flatten().dictionary_encode()
         words, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
+        if len(self.words) > MEMO:  # most words are rare; those of this call hold the common ones
+            self.words = {word: self.words[word] for word in words if word in self.words}
         self._learn([word for word in words if word not in self.words])
         firsts = np.unique(codes[bounds[:-1]])
         opening = [words[i] for i in firsts]
