@@ -14,7 +14,6 @@ only the range that it falls in is sorted, so that a leaf of any size is spread
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -140,10 +139,10 @@ def mix(documents: DataFrame, tokens: Column, levels: dict[str, Column], weights
     """
     names = [f"_level{i}" for i in range(len(levels))]
     own_levels = dict(zip(names, levels.values()))
-    placed = documents.withColumns(own_levels)
+    # The rows' own columns are packed up, so that their names can't clash with those used here.
+    placed = documents.select(
+        F.struct("*").alias("row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"), *[level.alias(name) for name, level in own_levels.items()])
     sized = sized_rows((documents if counted is None else counted).withColumns(own_levels), names, tokens)
     plan = mixture_plan(materialize(sized), names, weights, budget, max_epochs, seed)
-    marked = placed.withColumns({"_id": F.col("doc_id"), "_text": F.xxhash64("text")})
-    own = reduce(lambda df, c: df.withColumnRenamed(c, f"_own_{c}"), [c for c in documents.columns if c == "copies"], marked)
-    taken = with_copies(own, plan, names, seed).where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return taken.select(*[F.col(f"_own_{c}").alias(c) if c == "copies" else F.col(c) for c in documents.columns])
+    taken = with_copies(placed, plan, names, seed).where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return taken.select("row.*")

@@ -276,7 +276,7 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     alone = F.when(F.col("component_id").isNull() | (F.col("n_shingles") == 0), F.col("text_hash"))
     first = groups.groupBy("component_id", alone).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("row"))
     chosen = first.select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash")).distinct()
-    marked = documents.withColumns({"_own": F.xxhash64("text"), "_key": F.col("doc_id").cast("long")})
+    marked = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("_own"), F.col("doc_id").cast("long").alias("_key"))
     kept = marked.join(chosen, marked["_key"].eqNullSafe(chosen["_id"]) & (marked["_own"] == chosen["_hash"]), "left_semi")
     times = F.row_number().over(W.partitionBy("_key", "_own").orderBy("_key"))
-    return kept.withColumn("_times", times).where("_times = 1").select(documents.columns)
+    return kept.withColumn("_times", times).where("_times = 1").select("row.*")

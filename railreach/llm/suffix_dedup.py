@@ -7,7 +7,9 @@
    compared with its neighbours, as the longest common prefix is always with one of them. That extends matches to the
    right; sorting by the words before the anchor extends them to the left. Extension stops after ``WINDOW - 1`` words,
    since a longer match holds the next anchor too.
-3. Matches of at least ``LEAST`` words are joined into spans.
+3. A stem's best matches to the left and to the right can be in different places. Where a stem has three or more surroundings,
+   the windows of ``LEAST`` words around it are counted, and only those found twice stay.
+4. Matches of at least ``LEAST`` words are joined into spans. ``without_repeats`` removes them but for their first occurrence.
 
 Equal suffixes are sorted once, not once for each copy, so a passage in a third of all documents stays one row of the sort.
 """
@@ -23,7 +25,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from railreach.llm.stored import store
-from railreach.llm.words import blocks, mix, powers, split_words
+from railreach.llm.words import Words, blocks, mix, powers, split_words
 from railreach.operators.common import materialize
 
 STEM = 26
@@ -147,15 +149,35 @@ def _match_rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch({name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), columns)})
 
 
-def repeated_passages(documents: DataFrame) -> DataFrame:
-    """Spans of ``documents`` (doc_id, text) that occur elsewhere too: doc_id, first_word, end_word, n_words, first_doc.
+def _windows(places: DataFrame) -> DataFrame:
+    """place, n, k and key of every window of ``LEAST`` words within reach: ``k`` words before the stem, ``SIDE - k`` after it.
 
-    Words are counted from 0, and end_word is the one after the last. Case of A-Z is ignored. Every passage of at least
-    ``LEAST`` words with a second occurrence, in the same text or another, is covered; spans that touch are joined, and the
-    left and right part of a span may have their other occurrences in different places. ``first_doc`` is the smallest doc_id
-    with a part of the span, so a pass that keeps first occurrences removes spans where it is below doc_id. Null and short
-    texts have no spans. Repeated rows are copies of each other and give their spans once. Other columns are ignored.
+    ``places``: place, n, stem, the words ``left`` and ``right`` of it, and how far matches reach there (``to_left``, ``to_right``).
     """
+    k = F.explode(F.sequence(F.greatest(F.lit(0), SIDE - F.col("to_right")), F.least(F.lit(SIDE), "to_left"))).alias("k")
+    rows = places.select("place", "n", "stem", "left", "right", k)
+    return rows.select("place", "n", "k", F.expr(f"xxhash64(stem, substring(left, 1, 4 * k), substring(right, 1, 4 * ({SIDE} - k)))").alias("key"))
+
+
+def _reaching(places: DataFrame, reach: DataFrame) -> DataFrame:
+    return places.join(reach.select("place", F.col("left").alias("to_left"), F.col("right").alias("to_right")), "place")
+
+
+def true_reach(places: DataFrame, reach: DataFrame) -> DataFrame:
+    """``reach`` (place, right, left) cut to windows that occur twice or more, and without places that have none.
+
+    With one other place of the same stem, or copies of the place itself, both sides match in the same text anyway.
+    """
+    crowded = places.groupBy("stem").agg(F.count("*").alias("places"), F.min("n").alias("least")).where("places > 2 and least = 1")
+    unsure = materialize(_reaching(places.join(crowded, "stem", "left_semi"), reach))
+    windows = _windows(unsure)
+    twice = windows.groupBy("key").agg(F.sum("n").alias("times")).where("times > 1")
+    found = windows.join(twice, "key").groupBy("place").agg((SIDE - F.min("k")).alias("right"), F.max("k").alias("left"))
+    return reach.join(unsure.select("place"), "place", "left_anti").select("place", "right", "left").union(found)
+
+
+def _repeats(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All suffixes with a repeated stem, their distinct surroundings, and how far true repeats reach around each of these."""
     texts = _with_text_hash(documents)
     found = store(anchor_table(texts), "anchors")
     twice = found.groupBy("stem").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")).where("n > 1")
@@ -174,6 +196,19 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     reach = right.withColumn("left", F.lit(0)).union(left.select("place", F.lit(0), "left")).union(copies)
     reach = reach.groupBy("place").agg(F.max("right").alias("right"), F.max("left").alias("left")).where(f"left + right + {STEM} >= {LEAST}")
     reach = store(reach, "reach")
+    return suffixes, places, store(true_reach(places, reach), "true-reach")
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Spans of ``documents`` (doc_id, text) that occur elsewhere too: doc_id, first_word, end_word, n_words, first_doc.
+
+    Words are counted from 0, and end_word is the one after the last. Case of A-Z is ignored. Every passage of at least
+    ``LEAST`` words with a second occurrence, in the same text or another, is covered; spans that touch are joined, and the
+    left and right part of a span may have their other occurrences in different places. ``first_doc`` is the smallest doc_id
+    with a part of the span; to remove repeats use ``without_repeats``, which knows the first occurrence of each part. Null and short
+    texts have no spans. Repeated rows are copies of each other and give their spans once. Other columns are ignored.
+    """
+    suffixes, _, reach = _repeats(documents)
     spans = suffixes.select("doc_id", "text_hash", "place", "at", "first_doc").join(reach, "place")
     spans = spans.select("doc_id", "text_hash", (F.col("at") - F.col("left")).alias("first_word"), (F.col("at") + STEM + F.col("right")).alias("end_word"), "first_doc")
 
@@ -183,3 +218,51 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     joined = marked.withColumn("span", F.sum("new").over(order.rowsBetween(W.unboundedPreceding, 0)))
     merged = joined.groupBy("doc_id", "text_hash", "span").agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"), F.min("first_doc").alias("first_doc"))
     return merged.select("doc_id", "first_word", "end_word", (F.col("end_word") - F.col("first_word")).alias("n_words"), "first_doc")
+
+
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """``documents`` with every repeated passage left only where it occurs first, by doc_id and place in the text.
+
+    Words go that lie in a later occurrence of a window of ``LEAST`` words and in no first one. So each passage survives once,
+    whole, also where two of them touch or overlap. What else stands in a text stays as it is. Rows with the same doc_id and
+    text are one text to this, and all keep the same words. A text that loses all its words becomes what lay between them.
+    """
+    suffixes, places, reach = _repeats(documents)
+    spot = F.struct("doc_id", "text_hash", "at")
+    first = suffixes.groupBy("place").agg(F.min(spot).alias("first"))
+    windows = materialize(_windows(_reaching(places, reach)).join(first, "place").select("place", "k", "key", "first"))
+    earliest = windows.groupBy("key").agg(F.min("first").alias("earliest"))
+    own = windows.join(earliest, "key").where("first <=> earliest")
+    own = own.groupBy("place").agg(F.first("first").alias("first"), F.max("k").alias("keep_left"), (SIDE - F.min("k")).alias("keep_right"))
+    rows = suffixes.join(reach.select("place", F.col("left").alias("to_left"), F.col("right").alias("to_right")), "place").join(own, "place", "left")
+    stays = F.coalesce(F.col("first").eqNullSafe(spot), F.lit(False))
+    cuts = rows.groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.struct((F.col("at") - F.col("to_left")).alias("a"), (F.col("at") + STEM + F.col("to_right")).alias("b"))).alias("_repeated"),
+        F.collect_set(F.when(stays, F.struct((F.col("at") - F.col("keep_left")).alias("a"), (F.col("at") + STEM + F.col("keep_right")).alias("b")))).alias("_kept"))
+    cuts = cuts.withColumnsRenamed({"doc_id": "_cut_id", "text_hash": "_cut_hash"})
+    same = documents["doc_id"].cast("long").eqNullSafe(cuts["_cut_id"]) & (F.xxhash64(documents["text"]) == cuts["_cut_hash"])
+    marked, names = documents.join(cuts, same, "left").select(documents["*"], cuts["_repeated"], cuts["_kept"]), documents.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            words = split_words(batch.column("text"))
+            texts = batch.column("text").to_pylist()
+            lists = zip(*(batch.column(len(names) + side).to_pylist() for side in (0, 1)))
+            for i, (repeated, kept) in enumerate(lists):
+                if repeated:
+                    texts[i] = _without(words, i, repeated, kept)
+            columns = {c: batch.column(i) for i, c in enumerate(names)}
+            yield pa.record_batch(columns | {"text": pa.array(texts, pa.string())})
+
+    return marked.mapInArrow(cut, documents.schema)
+
+
+def _without(words: Words, i: int, repeated: list[dict], kept: list[dict]) -> str:
+    """Text ``i`` without the words that are repeated and not kept, each with what separates it from the next."""
+    starts = np.append(words.starts[words.offsets[i] : words.offsets[i + 1]], words.bounds[i + 1])
+    gone = np.zeros(len(starts) - 1, bool)
+    for spans, value in ((repeated, True), (kept, False)):
+        for span in spans:
+            gone[span["a"] : span["b"]] = value
+    stays = np.repeat(np.append(True, ~gone), np.diff(np.append(words.bounds[i], starts)))
+    return words.data[words.bounds[i] : words.bounds[i + 1]][stays].tobytes().decode()

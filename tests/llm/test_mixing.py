@@ -81,3 +81,10 @@ def test_odd_rows(spark):
     whole = mix(docs, F.length("text"), {"source": F.col("source")}, {})
     assert sorted(map(str, whole.collect())) == sorted(map(str, docs.collect()))
     assert mix(docs.limit(0), F.length("text"), {"source": F.col("source")}, {}).count() == 0
+
+
+def test_other_columns_are_kept_whatever_their_names(spark):
+    rows = [(i, "text", f"id{i}", None, i, 7, "a") for i in range(5)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _id string, _node string, copies long, _copy int, row string")
+    got = mix(documents, F.lit(10), {"source": F.col("row")}, {})
+    assert got.columns == documents.columns and sorted(map(tuple, got.collect())) == rows

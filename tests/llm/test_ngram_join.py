@@ -49,3 +49,9 @@ def test_odd_rows(spark):
     kept = one_of_each_group(documents).collect()
     assert sorted(map(str, kept)) == sorted(map(str, [r for r in documents.distinct().collect() if r.text != "A  b" and (r.doc_id or r.text != "a b")]))
     assert near_duplicate_groups(documents.limit(0)).count() == one_of_each_group(documents.limit(0)).count() == 0
+
+
+def test_other_columns_are_kept_whatever_their_names(spark):
+    rows = [(i, "one two three four five six", f"id{i}", i + 10, None, i) for i in range(3)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _id string, _key long, _own string, _times long")
+    assert [tuple(r) for r in one_of_each_group(documents).collect()] == rows[:1]
