@@ -1,6 +1,7 @@
 """Each job as a function of (spark, folder): load the input tables from ``folder`` and run the plan.
 
-These are the entry points a scheduler or notebook calls; the plan functions they wrap take DataFrames.
+These are the entry points a scheduler or notebook calls; the plan functions they wrap take DataFrames. Jobs with an ``out``
+argument write their result there, with the rejected rows and reasons beside it.
 """
 
 from __future__ import annotations
@@ -37,6 +38,18 @@ def _legs(t: Tables) -> DataFrame:
     return replies.drive_legs_latest(t.route_responses)
 
 
+def _kept(result: DataFrame, out: str | None, rejects: DataFrame | None = None) -> DataFrame:
+    """``result`` as it is, or written to ``out``/result and read back, with what was left out in ``out``/rejects.
+
+    Tables that an earlier run left there are replaced.
+    """
+    if not out:
+        return result
+    if rejects is not None:
+        stage_table(rejects, f"{out}/rejects")
+    return stage_table(result, f"{out}/result")
+
+
 def _catalog(t: Tables) -> DataFrame:
     return st.station_catalog(t.stops, st.station_main_line(t.stop_times, t.trips, t.routes))
 
@@ -53,10 +66,11 @@ def drive_legs_latest(spark: SparkSession, root: str) -> DataFrame:
     return _legs(Tables(spark, root))
 
 
-def response_rejects(spark: SparkSession, root: str) -> DataFrame:
+def response_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Geocoder and router replies that cannot be used, each with the first reason it fails."""
     t = Tables(spark, root)
-    return replies.response_rejects(t.geocode_responses, t.route_responses)
+    result = replies.response_rejects(t.geocode_responses, t.route_responses)
+    return _kept(result, out)
 
 
 def request_deadline(spark: SparkSession, root: str) -> DataFrame:
@@ -64,10 +78,11 @@ def request_deadline(spark: SparkSession, root: str) -> DataFrame:
     return _request_deadline(Tables(spark, root).commute_requests)
 
 
-def request_rejects(spark: SparkSession, root: str) -> DataFrame:
+def request_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Requests that cannot be answered, with one reason each, instead of stopping the run."""
     t = Tables(spark, root)
-    return _request_rejects(_request_deadline(t.commute_requests), _gazetteer(t))
+    result = _request_rejects(_request_deadline(t.commute_requests), _gazetteer(t))
+    return _kept(result, out)
 
 
 def request_rejects_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -113,10 +128,11 @@ def station_name_ambiguity(spark: SparkSession, root: str) -> DataFrame:
 
 # --- commute rankings -----------------------------------------------------------------------------------
 
-def nearest_stations(spark: SparkSession, root: str) -> DataFrame:
+def nearest_stations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per request, every searchable station ranked by driving distance from home."""
     t = Tables(spark, root)
-    return commute.nearest_stations(t.commute_requests, _gazetteer(t), _legs(t), _catalog(t))
+    result = commute.nearest_stations(t.commute_requests, _gazetteer(t), _legs(t), _catalog(t))
+    return _kept(result, out, request_rejects(spark, root))
 
 
 def nearest_stations_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -131,10 +147,11 @@ def nearest_station_by_line(spark: SparkSession, root: str) -> DataFrame:
     return commute.nearest_station_by_line(t.commute_requests, _gazetteer(t), _legs(t), _catalog(t))
 
 
-def best_commute(spark: SparkSession, root: str) -> DataFrame:
+def best_commute(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per valid request, uploaded train rows ranked by drive minutes plus train minutes."""
     t = Tables(spark, root)
-    return commute.best_commute(t.commute_requests, t.train_times, t.stops, _gazetteer(t), _legs(t))
+    result = commute.best_commute(t.commute_requests, t.train_times, t.stops, _gazetteer(t), _legs(t))
+    return _kept(result, out, request_rejects(spark, root))
 
 
 def best_commute_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -211,10 +228,11 @@ def live_travel_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return live.live_travel_by_hour(live_travel_times(spark, root))
 
 
-def best_commute_live(spark: SparkSession, root: str) -> DataFrame:
+def best_commute_live(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per valid request, stations ranked by drive minutes plus the live ride at the time of the request."""
     t = Tables(spark, root)
-    return live_commute.best_commute_live(t.commute_requests, t.rt_entities, t.stops, _gazetteer(t), _legs(t))
+    result = live_commute.best_commute_live(t.commute_requests, t.rt_entities, t.stops, _gazetteer(t), _legs(t))
+    return _kept(result, out, request_rejects(spark, root))
 
 
 def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -268,10 +286,11 @@ def active_services(spark: SparkSession, root: str, start: dt.date = dt.date(202
     return cal.active_services(spark, t.service_calendar, t.calendar_dates, start, end)
 
 
-def timetable_calls_clean(spark: SparkSession, root: str) -> DataFrame:
+def timetable_calls_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Distinct timed calls of known trips, with clock texts turned into minutes."""
     t = Tables(spark, root)
-    return tt.timetable_calls_clean(t.stop_times, t.trips)
+    result = tt.timetable_calls_clean(t.stop_times, t.trips)
+    return _kept(result, out, timetable_call_quarantine(spark, root))
 
 
 def timetable_call_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -294,11 +313,12 @@ def scheduled_train_times(spark: SparkSession, root: str) -> DataFrame:
                                           t.calendar_dates, pairs)
 
 
-def best_commute_scheduled(spark: SparkSession, root: str) -> DataFrame:
+def best_commute_scheduled(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The best-commute ranking with trains from the timetable for each request's own date and deadline."""
     t = Tables(spark, root)
-    return schedule.best_commute_scheduled(t.commute_requests, t.stops, t.routes, t.trips, t.stop_times,
-                                           t.service_calendar, t.calendar_dates, _gazetteer(t), _legs(t))
+    result = schedule.best_commute_scheduled(t.commute_requests, t.stops, t.routes, t.trips, t.stop_times,
+                                             t.service_calendar, t.calendar_dates, _gazetteer(t), _legs(t))
+    return _kept(result, out, request_rejects(spark, root))
 
 
 def leave_home_latest(spark: SparkSession, root: str, buffer_min: float = 5.0) -> DataFrame:
@@ -308,6 +328,13 @@ def leave_home_latest(spark: SparkSession, root: str, buffer_min: float = 5.0) -
                                       t.calendar_dates, _gazetteer(t), _legs(t), buffer_min)
 
 
+def station_closure_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What the closing of each station would cost the commuters it serves best."""
+    t = Tables(spark, root)
+    return schedule.station_closure_impact(t.commute_requests, t.stops, t.routes, t.trips, t.stop_times, t.service_calendar,
+                                           t.calendar_dates, _gazetteer(t), _legs(t))
+
+
 def next_train_option(spark: SparkSession, root: str) -> DataFrame:
     """The train after the recommended one, in case a commuter misses it."""
     t = Tables(spark, root)
@@ -328,11 +355,12 @@ def station_headways(spark: SparkSession, root: str, date: dt.date = dt.date(202
     return schedule.station_headways(spark, t.stop_times, t.trips, t.service_calendar, t.calendar_dates, date)
 
 
-def feed_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+def feed_integrity_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Counts of the timetable's referential and value faults, to accept or refuse a feed."""
     t = Tables(spark, root)
-    return schedule.feed_integrity_report(t.stops, t.routes, t.trips, t.stop_times, t.service_calendar,
-                                          t.calendar_dates)
+    result = schedule.feed_integrity_report(t.stops, t.routes, t.trips, t.stop_times, t.service_calendar,
+                                            t.calendar_dates)
+    return _kept(result, out)
 
 
 def live_vs_scheduled_delay(spark: SparkSession, root: str) -> DataFrame:
@@ -341,6 +369,12 @@ def live_vs_scheduled_delay(spark: SparkSession, root: str) -> DataFrame:
     return delays.live_vs_scheduled_delay(t.rt_entities, t.stop_times, t.trips)
 
 
+def segment_delay_gain(spark: SparkSession, root: str) -> DataFrame:
+    """Where along each line trains lose time."""
+    t = Tables(spark, root)
+    return delays.segment_delay_gain(t.rt_updates, t.stop_times, t.trips, t.routes)
+
+
 def line_delay_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily terminal punctuality per line."""
     t = Tables(spark, root)

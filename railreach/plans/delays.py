@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railreach import DEFAULT_TERMINAL_IDS, LOCAL_ZONE
@@ -12,6 +12,7 @@ from railreach.operators.calendar import services_running
 from railreach.operators.common import broadcast_within, terminal_filter
 from railreach.operators.timetable import scheduled_legs, timetable_calls_clean
 from railreach.plans.live import live_travel_times, snapshot_feed_times
+from railreach.plans.updates import distinct_updates, lower_median, newest_per_call
 
 MAX_BROADCAST_SERVICE_DAYS = 2_000_000
 
@@ -36,13 +37,42 @@ def live_vs_scheduled_delay(rt_entities: DataFrame, stop_times: DataFrame, trips
     calls = terminal_filter(timetable_calls_clean(stop_times, trips), "stop_id", terminal_ids).groupBy("trip_id").agg(
         F.max_by(F.struct("route_id", "arrival_min"), F.struct("stop_sequence", "arrival_min")).alias("call"))
     both = predicted.join(calls, "trip_id").select("start_date", "trip_id", "predicted_epoch", "call.*")
-    base = local_noon_epoch(_service_date(F.col("start_date")), LOCAL_ZONE) - 12 * 3600
-    scheduled = (base + F.round(F.col("arrival_min") * 60).cast("long")).cast("long")
-    rows = both.withColumn("scheduled_epoch", scheduled).where("scheduled_epoch IS NOT NULL")
+    rows = both.withColumn("scheduled_epoch", scheduled_epoch(F.col("start_date"), F.col("arrival_min"))).where("scheduled_epoch IS NOT NULL")
     return rows.select("start_date", "trip_id", "route_id", "scheduled_epoch", "predicted_epoch",
                        ((F.col("predicted_epoch") - F.col("scheduled_epoch")) / 60.0).alias("delay_min"))
 
 
+def scheduled_epoch(start_date, minutes):
+    """The instant of a timetable clock, in minutes after service-day midnight: local noon minus 12 hours plus the clock."""
+    return local_noon_epoch(_service_date(start_date), LOCAL_ZONE) - 12 * 3600 + F.round(minutes * 60).cast("long")
+
+
+def segment_delay_gain(rt_updates: DataFrame, stop_times: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """The delay that trains gain between one timetable call and the next, per route and pair of stops.
+
+    A call's actual time is that of its newest update, if this was made after the train came: the arrival, or the departure
+    where there is none. A run counts if both ends of the segment have one on the same service date.
+    """
+    calls = timetable_calls_clean(stop_times, trips).select("trip_id", "route_id", "stop_sequence", "stop_id", "arrival_min", "departure_min")
+    timed = distinct_updates(rt_updates).withColumn("time", F.coalesce("arrival_time", "departure_time")).where("time IS NOT NULL")
+    seen = newest_per_call(timed, "feed_timestamp", "time", F.col("arrival_time").isNotNull().alias("arrived")).where("feed_timestamp >= time")
+    planned = F.when(F.col("arrived"), F.col("arrival_min")).otherwise(F.col("departure_min"))
+    # All calls of a trip, with its dates side by side: the next call of a date's run must be the next one of the timetable.
+    after = Window.partitionBy("trip_id").orderBy("stop_sequence")
+    segments = calls.select("*", F.lead("stop_sequence").over(after).alias("next_sequence"), F.lead("stop_id").over(after).alias("to_stop_id"))
+    delays = seen.join(segments, ["trip_id", "stop_sequence"]).withColumn("delay", F.col("time") - scheduled_epoch(F.col("start_date"), planned))
+    delays = delays.where("delay IS NOT NULL")
+    run = Window.partitionBy("start_date", "trip_id").orderBy("stop_sequence")
+    gains = delays.select(
+        "route_id", F.col("stop_id").alias("from_stop_id"), "to_stop_id", "next_sequence",
+        F.lead("stop_sequence").over(run).alias("seen_sequence"), (F.lead("delay").over(run) - F.col("delay")).alias("gain"))
+    lines = routes.select("route_id", F.col("route_long_name").alias("Line"))
+    return gains.where("seen_sequence = next_sequence").groupBy("route_id", "from_stop_id", "to_stop_id").agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("gain").alias("mean_gain_s"), lower_median("gain").alias("median_gain_s"),
+        F.max("gain").alias("max_gain_s")).join(lines, "route_id", "left").select(
+        "route_id", "from_stop_id", "to_stop_id", "Line", "runs", "mean_gain_s", "median_gain_s", "max_gain_s")
+
+
 def line_delay_daily(delays: DataFrame, routes: DataFrame, on_time_min: float = 5.0) -> DataFrame:
     """Terminal punctuality per service date and line: trips, on-time count, mean and worst delay."""
     daily = delays.groupBy("start_date", "route_id").agg(

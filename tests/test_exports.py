@@ -75,3 +75,12 @@ def test_scheduled_commute_ranks_are_complete(spark, data_root):
     for r in rows:
         per_request.setdefault(r["request_id"], []).append(r["rank"])
     assert rows and all(sorted(v) == list(range(len(v))) for v in per_request.values())
+
+
+def test_a_job_writes_its_result_and_its_rejects(spark, data_root, tmp_path):
+    root, out = str(data_root / "sf0.001"), str(tmp_path / "calls")
+    for _ in range(2):  # the second run replaces the first
+        back = jobs.timetable_calls_clean(spark, root, out)
+    assert _rows(back, back.columns) == _rows(jobs.timetable_calls_clean(spark, root), back.columns)
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert _rows(rejects, rejects.columns) == _rows(jobs.timetable_call_quarantine(spark, root), rejects.columns)
