@@ -4,8 +4,9 @@
    proportional to its count in both. Only words that are surely ``FLOOR`` above even odds score; every other word
    costs ``DRIFT``.
 2. One linear scan of a text finds all its maximal segments, none of which can be extended or cut to score more.
-3. The best segment of chance text follows a Gumbel law: its score times lambda, less the log of the text's length, has
-   one distribution for texts of all lengths. A logistic curve over that value gives the probability.
+3. By extreme-value theory, chance text of n words has about n * exp(-lambda * s) segments that score s or more. The evidence of a
+   text is how unlikely its best segments are together: a single strong one, or many weaker ones that chance would not put
+   there. These are its passages. A logistic curve over the evidence gives the probability.
 
 The model is fitted on a bounded sample of labelled texts (``FIT_ROWS``), so its size does not grow with the corpus.
 """
@@ -137,7 +138,7 @@ def fit(labelled: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            found = [_evidence(n, segments, rate) for n, segments in passages(batch.column("text"), words, scores)]
+            found = [significant(n, segments, rate)[0] for n, segments in passages(batch.column("text"), words, scores)]
             yield pa.record_batch({"evidence": pa.array(found, pa.float64()), "toxic": batch.column("toxic")})
 
     seen = data.mapInArrow(measure, "evidence double, toxic int").toPandas()
@@ -146,13 +147,25 @@ def fit(labelled: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
     return ToxicityModel(words, scores, rate, *_curve(seen["evidence"].to_numpy(), seen["toxic"].to_numpy()))
 
 
-def _evidence(n_words: int, segments: list[tuple[int, int, float]], rate: float) -> float:
-    return max(0.0, rate * segments[0][2] - math.log(n_words)) if segments else 0.0
+def significant(n_words: int, segments: list[tuple[int, int, float]], rate: float) -> tuple[float, int]:
+    """The evidence of a text, and how many of its ``segments`` (best first) it comes from.
+
+    With ``m`` segments expected by chance at the score of the r-th best, r or more of them have a probability of at most
+    exp(r - m) * (m / r) ** r. The least likely r counts, less what so many tries would find anyway.
+    """
+    if not segments:
+        return 0.0, 0
+    count = np.arange(1, len(segments) + 1)
+    log_m = math.log(n_words) - rate * np.array([score for _, _, score in segments])
+    unlikely = count * (np.log(count) - log_m) - count + np.exp(np.minimum(log_m, 50)) - np.log(count * (count + 1) / 2)
+    unlikely[np.log(count) <= log_m] = 0.0
+    best = int(np.argmax(unlikely))
+    return (float(unlikely[best]), best + 1) if unlikely[best] > 0 else (0.0, 0)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``documents`` with ``score`` (probability of toxic text, 0 to 1) and ``passages`` (first_word, end_word, score of
-    every maximal segment, best first) added; both names are replaced if present. Null and empty texts have no passage
+    every significant segment, best first) added; both names are replaced if present. Null and empty texts have no passage
     and score as clean as a text can.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -163,9 +176,10 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         model = shared.value
         for batch in blocks(batches):
             found = list(passages(batch.column("text"), model.words, model.scores))
-            evidence = np.array([_evidence(n, segments, model.rate) for n, segments in found], float)
+            weighed = [significant(n, segments, model.rate) for n, segments in found]
+            evidence = np.array([value for value, _ in weighed], float)
             values = 1 / (1 + np.exp(-np.clip(model.slope * evidence + model.offset, -30, 30)))
-            spans = [[dict(zip(("first_word", "end_word", "score"), s)) for s in segments] for _, segments in found]
+            spans = [[dict(zip(("first_word", "end_word", "score"), s)) for s in segments[:n]] for (_, segments), (_, n) in zip(found, weighed)]
             columns = {c: batch.column(c) for c in kept}
             yield pa.record_batch(columns | {"score": values, "passages": pa.array(spans, kind)})
 

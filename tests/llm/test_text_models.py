@@ -35,6 +35,11 @@ def test_toxic_passages(spark):
     out = toxicity.score(ask, model).collect()
     assert all((r.score >= toxicity.THRESHOLD) == (r.toxic == 1) for r in out)
     assert all(60 <= r.passages[0].first_word <= r.passages[0].end_word <= 65 for r in out if r.toxic)
+    long = [sentence(rng, "xx", 40_000).split() for _ in range(2)]
+    for at in range(200, 40_000, 400):  # a hundred insults, each too weak to count alone in so long a text
+        long[0][at : at + 2] = ["grub", "zonk"]
+    spread, clean = (r.score for r in toxicity.score(spark.createDataFrame([(" ".join(w),) for w in long], "text string"), model).orderBy(F.desc("score")).collect())
+    assert spread > 0.9 and clean < 0.1
 
 
 def plain_counts(text):
