@@ -99,7 +99,7 @@ def token_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of tokens of every document, to plan training runs without tokenizing for good."""
     documents = load(spark, sf_dir, "documents").select("doc_id", "text")
-    return with_token_counts(documents, tokenizer_file("piece_bpe_32k.model")).select("doc_id", "n_tokens")
+    return with_token_counts(documents, tokenizer_file("piece_bpe_32k.model"), merges=True).select("doc_id", "n_tokens")
 
 
 def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often every document goes into a mixture of as many tokens as there are, with shares by ``MIXTURE``."""
     levels = mixture_levels()
-    counted = with_token_counts(load(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source"), tokenizer_file("piece_bpe_32k.model"))
+    counted = with_token_counts(load(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source"), tokenizer_file("piece_bpe_32k.model"), merges=True)
     sized = store(mixing.sized_rows(counted.withColumns(levels), list(levels), F.col("n_tokens")), "sized-documents")
     plan = mixing.mixture_plan(sized, list(levels), MIXTURE)
     return mixing.with_copies(sized, plan, list(levels)).select(F.col("_id").alias("doc_id"), *levels, F.col("_tokens").alias("n_tokens"), "copies")

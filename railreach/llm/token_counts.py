@@ -1,13 +1,16 @@
-"""Token counts by a unigram tokenizer, without producing the tokens.
+"""Token counts by a SentencePiece tokenizer, without producing the tokens.
 
 The vocabulary and its scores come from a SentencePiece model file. Texts are read as that library reads them: a blank in
-front, and blanks written as ``▁``. Of all ways to cut a text into pieces the best-scoring one counts. An Aho-Corasick
-automaton finds all pieces that end at each character, and dynamic programming carries the best score and its number of
-pieces forward; the path itself isn't kept.
+front, and blanks written as ``▁``. An Aho-Corasick automaton finds all pieces that end at each character, and dynamic
+programming carries the best cut's number of pieces forward; the path itself isn't kept. What is best depends on the model:
 
-Ties are settled as unigram tokenizers do: of equal scores for the same end the earliest start, that is the longest last
-piece, wins. A character that no single piece covers scores ``UNKNOWN_PENALTY`` below the worst piece and counts as its
-UTF-8 bytes. No piece has a blank after another character, so words are counted one by one, each distinct word once.
+- Unigram models (``WordCounts``) take the cut with the highest sum of scores.
+- Merge models (BPE, ``MergeCounts``) join neighbours in order of their scores. Their cut is the only one in which merging any two
+  neighbouring pieces from their characters gives these two again, so the pieces before an end decide which piece ends there.
+
+Ties are settled as these tokenizers do. In unigram models, of equal scores for the same end the earliest start, that is the longest last
+piece, wins; in merge models the leftmost of equal merges goes first. A character that no single piece covers counts as its UTF-8
+bytes, and scores ``UNKNOWN_PENALTY`` below the worst piece. No piece has a blank after another character, so words are counted one by one, each distinct word once.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ BLANK = "▁"
 UNKNOWN_PENALTY = 10.0
 MEMO_WORDS = 1_000_000
 MEMO_LENGTH = 64
+MEMO_SEAMS = 2_000_000
 
 
 def vocabulary(path: str) -> list[tuple[str, float]]:
@@ -100,19 +104,84 @@ class WordCounts(dict):
         return total + (self.count(run + BLANK + words[-1]) if run or not words[-1] else self[words[-1]])
 
 
+class MergeCounts(WordCounts):
+    """The same for a merge model. ``pieces`` are those that merging can give, so no bytes and no control symbols."""
+
+    def __init__(self, pieces: list[tuple[str, float]]):
+        super().__init__(pieces)
+        self.scores = dict(pieces)
+        self.pieces = ["", *self.scores]
+        for i, piece in enumerate(self.pieces[1:], 1):
+            self.automaton.add_word(piece, (len(piece), i))
+        self.automaton.make_automaton()
+        self.seams: dict[int, bool] = {}
+
+    def merged(self, text: str) -> list[str]:
+        """The pieces of a short text, by merging its characters."""
+        parts = list(text)
+        while len(parts) > 1:
+            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+            best = max(scores)
+            if best == -np.inf:
+                break
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def _fits(self, seam: int) -> bool:
+        """Whether two pieces can be neighbours; piece 0 stands for a text's start or an unknown character."""
+        if len(self.seams) >= MEMO_SEAMS:
+            self.seams.clear()
+        pair = [self.pieces[i] for i in divmod(seam, len(self.pieces)) if i]
+        fits = self.seams[seam] = self.merged("".join(pair)) == pair
+        return fits
+
+    def count(self, text: str) -> int:
+        """Pieces of ``text``, with blanks already written as ``▁``."""
+        known, size = self.seams.get, len(self.pieces)
+        last, counts = [0] * (len(text) + 1), [0] * (len(text) + 1)
+        at = 1  # ends before this one are settled
+        for end, (length, piece) in self.automaton.iter(text):
+            end += 1
+            while at < end:
+                counts[at] = counts[at] or self._bytes(text, at, counts)
+                at += 1
+            if not counts[end]:
+                seam = last[end - length] * size + piece
+                fits = known(seam)
+                if fits or fits is None and self._fits(seam):
+                    counts[end], last[end] = counts[end - length] + 1, piece
+        while at <= len(text):
+            counts[at] = counts[at] or self._bytes(text, at, counts)
+            at += 1
+        return counts[-1]
+
+    def _bytes(self, text: str, end: int, counts: list[int]) -> int:
+        return counts[end - 1] + len(text[end - 1].encode("utf-8", "surrogatepass"))
+
+
+def merge_pieces(path: str) -> list[tuple[str, float]]:
+    """Pieces and scores that a SentencePiece merge model can give by merging."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    other = lambda i: model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+    return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size()) if not other(i)]
+
+
 @lru_cache(maxsize=1)
-def word_counts(path: str) -> WordCounts:
+def word_counts(path: str, merges: bool = False) -> WordCounts:
     """One table for each worker process, which serves many tasks."""
-    return WordCounts(vocabulary(path))
+    return MergeCounts(merge_pieces(path)) if merges else WordCounts(vocabulary(path))
 
 
-def with_token_counts(documents: DataFrame, model: str) -> DataFrame:
+def with_token_counts(documents: DataFrame, model: str, merges: bool = False) -> DataFrame:
     """``documents`` with ``n_tokens`` (long) added, replacing a column of that name. ``model``: a SentencePiece file that
-    every executor can open. A null or empty text has 0 tokens."""
+    every executor can open, ``merges``: whether it is a merge (BPE) model. A null or empty text has 0 tokens."""
     kept = [c for c in documents.columns if c != "n_tokens"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_counts(model)
+        table = word_counts(model, merges)
         for batch in blocks(batches):
             if len(table) > MEMO_WORDS:
                 table.clear()

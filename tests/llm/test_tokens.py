@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, normalizers
 
 from railreach.llm.queries import token_digests, tokenizer_file
@@ -29,6 +30,16 @@ def test_counts_equal_a_unigram_tokenizer(spark):
         assert r.n_tokens == len(exact.encode(r.text or "", add_special_tokens=False).ids), r.text
 
 
+def test_counts_equal_a_merge_tokenizer(spark):
+    model = tokenizer_file("piece_bpe_32k.model")
+    exact, rng = SentencePieceProcessor(model_file=model), random.Random(8)
+    pieces = [exact.id_to_piece(rng.randrange(259, 32000)).replace("▁", " ") for _ in range(3000)]
+    odd = ["".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(3000)] + ["".join(rng.choices("aeinst ", k=30)) for _ in range(2000)]
+    rows = spark.createDataFrame([(t,) for t in texts(800) + odd], "text string")
+    for r in with_token_counts(rows, model, merges=True).collect():
+        assert r.n_tokens == len(exact.encode(r.text or "")), r.text
+
+
 def test_token_files_round_trip(spark):
     rows = [(i * 7 % 811, t) for i, t in enumerate(texts(800))]
     exact, start = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), 0
