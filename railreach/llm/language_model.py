@@ -1,16 +1,20 @@
 """Language-model scores of whole texts by a hierarchical Pitman-Yor model of words.
 
-Restaurants form a tree: one for each of ``CONTEXTS`` endings of the word before (up to four letters, so a short word is its
-own ending), above them one for each of their ``CLASSES`` shorter endings, and one for all words. A dish is a word, and each
-table of a restaurant is a customer of its parent. A word's probability discounts the counts of its restaurant and leaves
-the rest to the parent's probability. Rare and unseen words thus lean on longer, then shorter endings, then the whole corpus.
+Restaurants form a tree. Each different word that comes before others has its own, so their number grows with the corpus. Above
+them is one for each of ``CONTEXTS`` endings of that word, then one for each of ``CLASSES`` shorter endings, and one for all words.
+A dish is a word. Its probability discounts its count in a restaurant and leaves the rest to the parent's probability. Pairs of
+words that were never seen thus lean on longer, then shorter endings, then the whole corpus.
 
-Seating is sampled by Gibbs sweeps: all customers of a dish leave and are seated again, given all else. All restaurants'
-customers for one word lie in one task, so only the number of tables of each restaurant is exchanged between rounds, and that
-has a fixed size. Probabilities are averaged over ``SAMPLES`` seatings.
+Seating is sampled by Gibbs sweeps: all customers of a dish leave and are seated again, given all else. Probabilities are
+averaged over ``SAMPLES`` seatings. Two kinds of tasks share the work:
 
-Texts are encoded once. A unit of texts sends each task the counts of the task's words and gets their probabilities back in the
-same order, so traffic follows the distinct words of a unit and not its length.
+- ``Part`` has all customers of some words in the restaurants of endings, where each table is a customer of the parent. Only the
+  number of tables of each restaurant is exchanged between rounds, and that has a fixed size.
+- ``Followers`` has whole restaurants of single words. Frequent words are split by the words that follow (``frequent_words``), and
+  their totals are shared. The endings' restaurants seat every token, not just these restaurants' tables, so both kinds work at once.
+
+Texts are encoded once. A unit of texts sends each task the counts of the task's words or pairs and gets their probabilities back
+in the same order. A word or pair is sent once for each unit, however often it occurs there.
 """
 
 from __future__ import annotations
@@ -26,8 +30,9 @@ from pyspark.sql import functions as F
 
 from railreach.llm.stored import store
 from railreach.llm.words import blocks, mix, split_words
+from railreach.operators.common import materialize
 
-CLASS_BITS, CONTEXT_BITS = 9, 13
+CLASS_BITS, CONTEXT_BITS = 6, 10
 CLASSES, CONTEXTS = 1 << CLASS_BITS, 1 << CONTEXT_BITS
 SUB_BITS = CONTEXT_BITS - CLASS_BITS
 ROUNDS = 2
@@ -35,8 +40,29 @@ SAMPLES = 4
 STRENGTH = 1.0
 UNIT_BYTES = 24_000_000
 PART_BYTES = 16_000_000
+SAMPLE_BYTES = 50_000_000  # of text, to find the words that need splitting
 END = np.uint64(0x5BD1E9955BD1E995)
-ENCODED = "unit long, part int, words binary, sizes binary, contexts binary, counts binary, doc_id long, held_out boolean, tokens binary"
+ENCODED = (
+    "unit long, part int, before int, words binary, sizes binary, contexts binary, counts binary, "
+    "doc_id long, held_out boolean, tokens binary, parents binary"
+)
+
+
+class Frequent(NamedTuple):
+    """Words (ascending hashes) whose restaurants are split, each into how many slices, and later their customers and dishes."""
+
+    words: np.ndarray
+    slices: np.ndarray
+    customers: np.ndarray | None = None
+    dishes: np.ndarray | None = None
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``words`` of those that are split, and their places here."""
+        if not len(self.words):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        at = np.flatnonzero(self.words[place] == words)
+        return at, place[at]
 
 
 class Tables(NamedTuple):
@@ -70,8 +96,51 @@ def tokens_and_contexts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nd
     return hashes, contexts.astype(np.int64), words.offsets + np.arange(len(words.offsets))
 
 
-def encode(documents: DataFrame, parts: int) -> DataFrame:
-    """Units of texts as one row per part of the words (counts outside the held-out texts) and one per text."""
+def frequent_words(documents: DataFrame, size: int, parts: int) -> Frequent:
+    """Words with more than one part's share of all tokens. They come from a sample of about ``SAMPLE_BYTES``, as they only decide
+    how work is split; a word with less than a 100,000th of the tokens stays whole."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            words, n = np.unique(tokens_and_contexts(batch.column("text"))[0], return_counts=True)
+            yield pa.record_batch({"word": words.view(np.int64), "n": n})
+
+    some = documents.select("text").sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=0)
+    counted = materialize(some.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    found = counted.where(F.col("n") > total * max(1 / parts, 1e-5)).toArrow()
+    words, n = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(words)
+    return Frequent(words[order], np.ceil(n[order] / max(total, 1) * parts).astype(np.uint64))
+
+
+def encode(documents: DataFrame, parts: int, frequent: Frequent) -> DataFrame:
+    """Units of texts as rows: one per part of the words and one per part of the words before them (with counts outside the
+    held-out texts), one per text with its pairs of words, and one that gives each pair's place among words and endings."""
+
+    def pair_rows(unit: int, words: np.ndarray, place: np.ndarray, parents: np.ndarray, train: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+        # A text's first word follows an end, like that of the text before.
+        before = np.append(np.searchsorted(words, END), place[:-1])
+        pairs, first, tokens = np.unique(before * len(words) + place, return_index=True, return_inverse=True)
+        left, right = words[pairs // len(words)], words[pairs % len(words)] & np.uint64(0xFFFFFFFF)
+        slice_ = np.zeros(len(pairs), np.uint64)
+        at, split = frequent.find(left)
+        slice_[at] = right[at] * frequent.slices[split] >> np.uint64(32)
+        part = ((mix(left + slice_) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        counts = np.bincount(tokens[train], minlength=len(pairs))[order].astype("<u4")
+        part, left, right = part[order], left[order], right[order].astype("<u4")
+        new = np.flatnonzero(np.append(True, (left[1:] != left[:-1]) | (part[1:] != part[:-1])))
+        own, start = np.unique(part, return_index=True)
+        bounds, groups = np.append(start, len(part)), np.append(np.searchsorted(new, start), len(new))
+        sizes = np.diff(np.append(new, len(part))).astype("<u4")
+        wanted = {"unit": np.full(len(own) + 1, unit), "before": pa.array([*own.tolist(), None], pa.int32())}
+        cuts = {"words": (left[new], groups), "sizes": (sizes, groups), "contexts": (right, bounds), "counts": (counts, bounds)}
+        wanted |= {c: pa.array([*(x[a:b].tobytes() for a, b in zip(at, at[1:])), None], pa.binary()) for c, (x, at) in cuts.items()}
+        wanted["parents"] = pa.array([None] * len(own) + [parents[first[order]].astype("<u4").tobytes()], pa.binary())
+        return _row_batch(wanted, len(own) + 1), rank[tokens].astype("<u4")
 
     def unit_rows(unit: int, held: list[tuple]) -> Iterator[pa.RecordBatch]:
         ids, out = pa.concat_arrays([x[0] for x in held]), pa.concat_arrays([x[1] for x in held])
@@ -89,8 +158,9 @@ def encode(documents: DataFrame, parts: int) -> DataFrame:
         wanted = {"unit": np.full(len(own), unit), "part": own.astype(np.int32), "words": cut(words, bounds), "sizes": cut(sizes.astype("<u2"), bounds)}
         wanted |= {"contexts": cut((pairs & CONTEXTS - 1).astype("<u2"), at[bounds]), "counts": cut(counts, at[bounds])}
         yield _row_batch(wanted, len(own))
+        rows, tokens = pair_rows(unit, words, place, tokens, train)
+        yield rows
         ends = np.append(0, np.cumsum(length))
-        tokens = tokens.astype("<u4")
         for at in range(0, len(length), 1000):
             some = ends[at : at + 1001]
             yield _row_batch({"unit": np.full(len(some) - 1, unit), "doc_id": ids[at : at + 1000], "held_out": out[at : at + 1000], "tokens": cut(tokens, some)}, len(some) - 1)
@@ -109,7 +179,7 @@ def encode(documents: DataFrame, parts: int) -> DataFrame:
     return documents.mapInArrow(run, ENCODED)
 
 
-_KINDS = {"unit": pa.int64(), "part": pa.int32(), "doc_id": pa.int64(), "held_out": pa.bool_()}
+_KINDS = {"unit": pa.int64(), "part": pa.int32(), "before": pa.int32(), "doc_id": pa.int64(), "held_out": pa.bool_()}
 
 
 def _row_batch(columns: dict, n: int) -> pa.RecordBatch:
@@ -189,6 +259,78 @@ class Part:
         return np.concatenate([*sums, few, [self.frequency.sum(), (self.frequency > 0).sum()]])
 
 
+class Followers:
+    """Restaurants of single words: a row for each pair of words. ``frequent`` tells of those that other parts have slices of."""
+
+    def __init__(self, messages: list[dict]):
+        self.messages = messages
+        read = lambda name, kind: np.concatenate([np.frombuffer(m[name], kind) for m in messages])
+        self.words, room = np.unique(read("words", "<u8"), return_inverse=True)
+        keys = np.repeat(room, read("sizes", "<u4")) << 32 | read("contexts", "<u4").astype(np.int64)
+        keys, self.asked = np.unique(keys, return_inverse=True)
+        self.customers = np.bincount(self.asked, read("counts", "<u4"), minlength=len(keys)).astype(np.int64)
+        self.tables = np.minimum(self.customers, 1)
+        self.room = keys >> 32
+        self.dish = np.unique(keys & 0xFFFFFFFF, return_inverse=True)[1]
+        ones, twos = (self.customers == 1).sum(), (self.customers == 2).sum()
+        self.discount = min(0.95, max(0.05, (ones + 0.5) / (ones + 2 * twos + 1)))
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """Customers and tables of each word's restaurant, as far as they are here."""
+        return tuple(np.bincount(self.room, x, minlength=len(self.words)) for x in (self.customers, self.tables))
+
+    def probabilities(self, frequent: Frequent, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair's own part of the probability, and the weight left to the parent, averaged over seatings."""
+        customers, dishes = self.totals()
+        whole, scale = customers.copy(), np.ones(len(self.words))
+        at, place = frequent.find(self.words)
+        if len(at):
+            whole[at], scale[at] = frequent.customers[place], frequent.dishes[place] / np.maximum(dishes[at], 1)
+        own = rest = 0.0
+        for sweep in range(SAMPLES + 1):
+            # The words before are dealt to parts at random, so a dish's tables here tell how common it is everywhere.
+            shares = np.bincount(self.dish, self.tables) / max(1, self.tables.sum())
+            fresh = (STRENGTH + self.discount * (self.totals()[1] * scale)[self.room]) * shares[self.dish]
+            self.tables = seat(self.customers, fresh, self.discount, rng)
+            if sweep:
+                own = own + ((self.customers - self.discount * self.tables) / (STRENGTH + whole)[self.room]) / SAMPLES
+                rest = rest + (STRENGTH + self.discount * self.totals()[1] * scale) / (STRENGTH + whole) / SAMPLES
+        return own, rest[self.room]
+
+
+def with_totals(followers: DataFrame, frequent: Frequent) -> Frequent:
+    """``frequent`` with the customers and dishes of all slices together."""
+    if not len(frequent.words):
+        return frequent
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part in _parts(batches, Followers):
+            at, place = frequent.find(part.words)
+            customers, dishes = part.totals()
+            yield pa.record_batch({"place": place, "customers": customers[at].astype(float), "dishes": dishes[at].astype(float)})
+
+    summed = followers.mapInArrow(run, "place long, customers double, dishes double").groupBy("place").agg(F.sum("customers"), F.sum("dishes")).toArrow()
+    totals = np.zeros((2, len(frequent.words)))
+    totals[:, summed[0].to_numpy()] = summed[1].to_numpy(), summed[2].to_numpy()
+    return frequent._replace(customers=totals[0], dishes=totals[1])
+
+
+def follower_answers(followers: DataFrame, frequent: Frequent) -> DataFrame:
+    """For every unit and part: each pair's own probability and the weight of its parent's."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part in _parts(batches, Followers):
+            own, rest = (x.astype("<f4")[part.asked] for x in part.probabilities(frequent, np.random.default_rng([ROUNDS + 1, number])))
+            at = 0
+            for message in part.messages:
+                n = len(message["contexts"]) // 4
+                row = {"unit": message["unit"], "before": number, "chances": own[at : at + n].tobytes(), "rest": rest[at : at + n].tobytes()}
+                yield pa.RecordBatch.from_pylist([row], _ANSWER)
+                at += n
+
+    return followers.mapInArrow(run, ANSWER)
+
+
 def _as_tables(totals: np.ndarray) -> Tables:
     cuts = np.cumsum([CONTEXTS, CONTEXTS, CLASSES, CLASSES, 1, 1])
     *sums, rest = np.split(totals, cuts)
@@ -196,10 +338,10 @@ def _as_tables(totals: np.ndarray) -> Tables:
     return Tables(sums[1::2], sums[::2], discounts, int(rest[6]), int(rest[7]))
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Part]]:
+def _parts(batches: Iterator[pa.RecordBatch], kind: type = Part) -> Iterator[tuple[int, Part | Followers]]:
     for batch in batches:
         for i in range(batch.num_rows):
-            yield batch.column("part")[i].as_py(), Part(batch.column("messages")[i].as_py())
+            yield batch.column("part")[i].as_py(), kind(batch.column("messages")[i].as_py())
 
 
 def sample(parts: DataFrame, known: Tables | None, round_: int) -> Tables:
@@ -242,10 +384,11 @@ def answers(parts: DataFrame, known: Tables) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([row | {"sizes": message["sizes"], "chances": asked[at : at + n].tobytes()}], _ANSWER)
                 at += n
 
-    return parts.mapInArrow(run, "unit long, part int, counts binary, sizes binary, chances binary")
+    return parts.mapInArrow(run, ANSWER)
 
 
-_ANSWER = pa.schema([("unit", pa.int64()), ("part", pa.int32()), ("counts", pa.binary()), ("sizes", pa.binary()), ("chances", pa.binary())])
+ANSWER = "unit long, part int, before int, counts binary, sizes binary, chances binary, rest binary"
+_ANSWER = pa.schema([(x.split()[0], _KINDS.get(x.split()[0], pa.binary())) for x in ANSWER.split(", ")])
 
 
 def scores(documents: DataFrame) -> DataFrame:
@@ -259,19 +402,28 @@ def scores(documents: DataFrame) -> DataFrame:
     columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
     texts = documents.select(*columns, F.coalesce(F.col("held_out"), F.lit(True)).alias("held_out"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    encoded = store(encode(texts, 1 + size // PART_BYTES), "encoded-texts")
-    message = F.struct("unit", "words", "sizes", "contexts", "counts")
-    parts = store(encoded.where("part is not null").groupBy("part").agg(F.collect_list(message).alias("messages")), "word-parts")
+    n_parts = 1 + size // PART_BYTES
+    frequent = frequent_words(texts, size, n_parts)
+    encoded = store(encode(texts, n_parts, frequent), "encoded-texts")
+    messages = F.collect_list(F.struct("unit", "words", "sizes", "contexts", "counts")).alias("messages")
+    parts = store(encoded.where("part is not null").groupBy("part").agg(messages), "word-parts")
+    followers = store(encoded.where("before is not null").groupBy(F.col("before").alias("part")).agg(messages), "follower-parts")
     known = sample(parts, None, 0)
     for round_ in range(1, ROUNDS + 1):
         known = sample(parts, known, round_)
     n, v = known.tokens, known.words
 
     def add(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        replies = replies.sort_by("part")
-        read = lambda name, kind: np.frombuffer(b"".join(replies[name].to_pylist()), kind)
-        counts = np.repeat(read("counts", "<u8"), read("sizes", "<u2")).astype(float)
-        chances = np.log10(read("chances", "<f4").astype(float))
+        def read(kind: str, name: str, type_: str) -> np.ndarray:
+            own = replies.filter(replies[kind].is_valid()).sort_by(kind)
+            return np.frombuffer(b"".join(own[name].to_pylist()), type_)
+
+        is_text = texts["parents"].is_null()
+        parents = np.frombuffer(texts.filter(texts["parents"].is_valid())["parents"][0].as_py(), "<u4")
+        texts = texts.filter(is_text)
+        counts = np.repeat(read("part", "counts", "<u8"), read("part", "sizes", "<u2")).astype(float)[parents]
+        above = read("part", "chances", "<f4").astype(float)[parents]
+        chances = np.log10(read("before", "chances", "<f4") + read("before", "rest", "<f4") * above)
         base, rows = np.log10((counts + 0.1) / (n + 0.1 * (v + 1))), []
         for tokens in texts["tokens"].to_pylist():
             at = np.frombuffer(tokens, "<u4")
@@ -279,6 +431,7 @@ def scores(documents: DataFrame) -> DataFrame:
         added = dict(zip(("n_tokens", "n_known", "train_tokens", "base_score", "score"), zip(*rows)))
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"]} | {k: pa.array(x) for k, x in added.items()})
 
-    own = encoded.where("part is null").select("unit", "doc_id", "held_out", "tokens").groupBy("unit")
+    replies = answers(parts, known).union(follower_answers(followers, with_totals(followers, frequent)))
+    own = encoded.where("part is null and before is null").select("unit", "doc_id", "held_out", "tokens", "parents").groupBy("unit")
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return own.cogroup(answers(parts, known).groupBy("unit")).applyInArrow(add, kinds)
+    return own.cogroup(replies.groupBy("unit")).applyInArrow(add, kinds)

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from railreach.llm import language_model
 from railreach.llm.language_model import scores, seat
 
 
@@ -55,6 +56,27 @@ def test_probabilities_sum_to_one(spark):
     assert 0.8 < total < 1.2
 
 
+def test_whole_words_are_contexts_however_the_work_is_split(spark, monkeypatch):
+    # Made-up words with one ending: only the whole word before tells what follows.
+    rng = random.Random(3)
+    follows = {f"{a}{b}ation": f"{b}{a}ward" for a in "bcdfghjklm" for b in "aeiou"}
+    text = lambda: " ".join(f"the {w} {follows[w]}" for w in rng.choices(sorted(follows), k=30))
+    rows = spark.createDataFrame([(i, text(), i % 10 == 0) for i in range(400)], "doc_id long, text string, held_out boolean").cache()
+
+    def per_token():
+        out = scores(rows).where("held_out").agg(F.sum("score") / F.sum("n_tokens"), F.sum("n_known")).first()
+        return out[0], out[1]
+
+    whole = per_token()
+    # One of 50 words after each "the", then nothing left to guess.
+    assert -0.75 < whole[0] < -math.log10(50) / 3 + 0.05
+    monkeypatch.setattr(language_model, "PART_BYTES", 10_000)
+    frequent = language_model.frequent_words(rows, 1, 30)
+    assert frequent.slices.max() >= 9
+    split = per_token()
+    assert split[1] == whole[1] and abs(split[0] - whole[0]) < 0.03
+
+
 def test_empty(spark):
     none = spark.createDataFrame([], "doc_id long, text string, held_out boolean")
     assert scores(none).count() == 0
