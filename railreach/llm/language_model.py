@@ -38,7 +38,7 @@ SUB_BITS = CONTEXT_BITS - CLASS_BITS
 ROUNDS = 2
 SAMPLES = 4
 STRENGTH = 1.0
-UNIT_BYTES = 24_000_000
+UNIT_BYTES = 20_000_000
 PART_BYTES = 16_000_000
 SAMPLE_BYTES = 50_000_000  # of text, to find the words that need splitting
 END = np.uint64(0x5BD1E9955BD1E995)
@@ -48,13 +48,22 @@ ENCODED = (
 )
 
 
+def packed(chances: np.ndarray) -> np.ndarray:
+    """Probabilities in 2 bytes each: 3000 steps for each power of ten, and the last value for none."""
+    with np.errstate(divide="ignore"):
+        return np.where(chances > 0, np.clip(np.rint(-3000 * np.log10(chances)), 0, 65534), 65535).astype("<u2")
+
+
+def unpacked(steps: np.ndarray) -> np.ndarray:
+    return np.append(10 ** (np.arange(65535) / -3000), 0.0)[steps]
+
+
 class Frequent(NamedTuple):
-    """Words (ascending hashes) whose restaurants are split, each into how many slices, and later their customers and dishes."""
+    """Words (ascending hashes) whose restaurants are split, each into how many slices, and later their customers."""
 
     words: np.ndarray
     slices: np.ndarray
     customers: np.ndarray | None = None
-    dishes: np.ndarray | None = None
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``words`` of those that are split, and their places here."""
@@ -120,15 +129,18 @@ def encode(documents: DataFrame, parts: int, frequent: Frequent) -> DataFrame:
 
     def pair_rows(unit: int, words: np.ndarray, place: np.ndarray, parents: np.ndarray, train: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
         # A text's first word follows an end, like that of the text before.
-        before = np.append(np.searchsorted(words, END), place[:-1])
-        pairs, first, tokens = np.unique(before * len(words) + place, return_index=True, return_inverse=True)
+        keys = np.append(np.searchsorted(words, END), place[:-1]) * len(words) + place
+        pairs, tokens = np.unique(keys, return_inverse=True)
+        del keys
+        tokens, above = tokens.astype(np.int32), np.empty(len(pairs), "<u4")
+        above[tokens] = parents
         left, right = words[pairs // len(words)], words[pairs % len(words)] & np.uint64(0xFFFFFFFF)
         slice_ = np.zeros(len(pairs), np.uint64)
         at, split = frequent.find(left)
         slice_[at] = right[at] * frequent.slices[split] >> np.uint64(32)
         part = ((mix(left + slice_) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         order = np.argsort(part, kind="stable")
-        rank = np.empty(len(order), np.int64)
+        rank = np.empty(len(order), "<u4")
         rank[order] = np.arange(len(order))
         counts = np.bincount(tokens[train], minlength=len(pairs))[order].astype("<u4")
         part, left, right = part[order], left[order], right[order].astype("<u4")
@@ -139,15 +151,18 @@ def encode(documents: DataFrame, parts: int, frequent: Frequent) -> DataFrame:
         wanted = {"unit": np.full(len(own) + 1, unit), "before": pa.array([*own.tolist(), None], pa.int32())}
         cuts = {"words": (left[new], groups), "sizes": (sizes, groups), "contexts": (right, bounds), "counts": (counts, bounds)}
         wanted |= {c: pa.array([*(x[a:b].tobytes() for a, b in zip(at, at[1:])), None], pa.binary()) for c, (x, at) in cuts.items()}
-        wanted["parents"] = pa.array([None] * len(own) + [parents[first[order]].astype("<u4").tobytes()], pa.binary())
-        return _row_batch(wanted, len(own) + 1), rank[tokens].astype("<u4")
+        wanted["parents"] = pa.array([None] * len(own) + [above[order].tobytes()], pa.binary())
+        return _row_batch(wanted, len(own) + 1), rank[tokens]
 
     def unit_rows(unit: int, held: list[tuple]) -> Iterator[pa.RecordBatch]:
         ids, out = pa.concat_arrays([x[0] for x in held]), pa.concat_arrays([x[1] for x in held])
         hashes, contexts = np.concatenate([x[2] for x in held]), np.concatenate([x[3] for x in held])
         length = np.concatenate([np.diff(x[4]) for x in held])
+        held.clear()
         words, place = np.unique(hashes, return_inverse=True)
         pairs, tokens = np.unique(place << CONTEXT_BITS | contexts, return_inverse=True)
+        del hashes, contexts
+        place, tokens = place.astype(np.int32), tokens.astype(np.int32)
         train = np.repeat(~out.to_numpy(zero_copy_only=False), length)
         counts = np.bincount(tokens[train], minlength=len(pairs)).astype("<u4")
         sizes = np.bincount(pairs >> CONTEXT_BITS, minlength=len(words))
@@ -275,57 +290,61 @@ class Followers:
         ones, twos = (self.customers == 1).sum(), (self.customers == 2).sum()
         self.discount = min(0.95, max(0.05, (ones + 0.5) / (ones + 2 * twos + 1)))
 
-    def totals(self) -> tuple[np.ndarray, np.ndarray]:
-        """Customers and tables of each word's restaurant, as far as they are here."""
-        return tuple(np.bincount(self.room, x, minlength=len(self.words)) for x in (self.customers, self.tables))
+    def totals(self, rows: np.ndarray) -> np.ndarray:
+        """Sums over each word's restaurant, as far as it is here."""
+        return np.bincount(self.room, rows, minlength=len(self.words))
 
     def probabilities(self, frequent: Frequent, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair's own part of the probability, and the weight left to the parent, averaged over seatings."""
-        customers, dishes = self.totals()
-        whole, scale = customers.copy(), np.ones(len(self.words))
+        """Each pair's own part of the probability, and what each word leaves to the parent, averaged over seatings."""
+        whole, scale = self.totals(self.customers), np.ones(len(self.words))
+        # Dishes are dealt to slices at random, so all slices together have about as many times the tables.
         at, place = frequent.find(self.words)
         if len(at):
-            whole[at], scale[at] = frequent.customers[place], frequent.dishes[place] / np.maximum(dishes[at], 1)
+            whole[at], scale[at] = frequent.customers[place], frequent.slices[place]
         own = rest = 0.0
         for sweep in range(SAMPLES + 1):
             # The words before are dealt to parts at random, so a dish's tables here tell how common it is everywhere.
             shares = np.bincount(self.dish, self.tables) / max(1, self.tables.sum())
-            fresh = (STRENGTH + self.discount * (self.totals()[1] * scale)[self.room]) * shares[self.dish]
+            fresh = (STRENGTH + self.discount * (self.totals(self.tables) * scale)[self.room]) * shares[self.dish]
             self.tables = seat(self.customers, fresh, self.discount, rng)
             if sweep:
-                own = own + ((self.customers - self.discount * self.tables) / (STRENGTH + whole)[self.room]) / SAMPLES
-                rest = rest + (STRENGTH + self.discount * self.totals()[1] * scale) / (STRENGTH + whole) / SAMPLES
-        return own, rest[self.room]
+                own = own + (self.customers - self.discount * self.tables) / (STRENGTH + whole)[self.room] / SAMPLES
+                rest = rest + (STRENGTH + self.discount * self.totals(self.tables) * scale) / (STRENGTH + whole) / SAMPLES
+        return own, np.minimum(rest, 1)
 
 
-def with_totals(followers: DataFrame, frequent: Frequent) -> Frequent:
-    """``frequent`` with the customers and dishes of all slices together."""
+def with_customers(encoded: DataFrame, frequent: Frequent) -> Frequent:
+    """``frequent`` with the customers of all slices together."""
     if not len(frequent.words):
         return frequent
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in _parts(batches, Followers):
-            at, place = frequent.find(part.words)
-            customers, dishes = part.totals()
-            yield pa.record_batch({"place": place, "customers": customers[at].astype(float), "dishes": dishes[at].astype(float)})
+        total = np.zeros(len(frequent.words))
+        for batch in batches:
+            for row in batch.to_pylist():
+                at, place = frequent.find(np.frombuffer(row["words"], "<u8"))
+                starts = np.cumsum(np.append(0, np.frombuffer(row["sizes"], "<u4")))[:-1]
+                np.add.at(total, place, np.add.reduceat(np.frombuffer(row["counts"], "<u4").astype(float), starts)[at])
+        yield pa.record_batch({"place": np.arange(len(total)), "n": total})
 
-    summed = followers.mapInArrow(run, "place long, customers double, dishes double").groupBy("place").agg(F.sum("customers"), F.sum("dishes")).toArrow()
-    totals = np.zeros((2, len(frequent.words)))
-    totals[:, summed[0].to_numpy()] = summed[1].to_numpy(), summed[2].to_numpy()
-    return frequent._replace(customers=totals[0], dishes=totals[1])
+    rows = encoded.where("before is not null").select("words", "sizes", "counts")
+    summed = rows.mapInArrow(run, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(len(frequent.words))
+    total[summed["place"].to_numpy()] = summed["n"].to_numpy()
+    return frequent._replace(customers=total)
 
 
 def follower_answers(followers: DataFrame, frequent: Frequent) -> DataFrame:
-    """For every unit and part: each pair's own probability and the weight of its parent's."""
+    """For every unit and part: each pair's own probability, and the weight of the parent's for each word before."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part in _parts(batches, Followers):
-            own, rest = (x.astype("<f4")[part.asked] for x in part.probabilities(frequent, np.random.default_rng([ROUNDS + 1, number])))
+            own, rest = map(packed, part.probabilities(frequent, np.random.default_rng([ROUNDS + 1, number])))
             at = 0
             for message in part.messages:
-                n = len(message["contexts"]) // 4
-                row = {"unit": message["unit"], "before": number, "chances": own[at : at + n].tobytes(), "rest": rest[at : at + n].tobytes()}
-                yield pa.RecordBatch.from_pylist([row], _ANSWER)
+                n, words = len(message["contexts"]) // 4, np.searchsorted(part.words, np.frombuffer(message["words"], "<u8"))
+                row = {"unit": message["unit"], "before": number, "sizes": message["sizes"], "chances": own[part.asked[at : at + n]].tobytes()}
+                yield pa.RecordBatch.from_pylist([row | {"rest": rest[words].tobytes()}], _ANSWER)
                 at += n
 
     return followers.mapInArrow(run, ANSWER)
@@ -376,7 +395,7 @@ def answers(parts: DataFrame, known: Tables) -> DataFrame:
             for _ in range(SAMPLES):
                 part.sweep(shared.value, rng)
                 mean = mean + part.probabilities(shared.value)[0] / SAMPLES
-            asked, at = mean[part.asked].astype("<f4"), 0
+            asked, at = packed(mean)[part.asked], 0
             for message in part.messages:
                 n = len(message["contexts"]) // 2
                 words = np.searchsorted(part.vocabulary, np.frombuffer(message["words"], "<u8"))
@@ -407,7 +426,7 @@ def scores(documents: DataFrame) -> DataFrame:
     encoded = store(encode(texts, n_parts, frequent), "encoded-texts")
     messages = F.collect_list(F.struct("unit", "words", "sizes", "contexts", "counts")).alias("messages")
     parts = store(encoded.where("part is not null").groupBy("part").agg(messages), "word-parts")
-    followers = store(encoded.where("before is not null").groupBy(F.col("before").alias("part")).agg(messages), "follower-parts")
+    followers = encoded.where("before is not null").groupBy(F.col("before").alias("part")).agg(messages)
     known = sample(parts, None, 0)
     for round_ in range(1, ROUNDS + 1):
         known = sample(parts, known, round_)
@@ -422,8 +441,9 @@ def scores(documents: DataFrame) -> DataFrame:
         parents = np.frombuffer(texts.filter(texts["parents"].is_valid())["parents"][0].as_py(), "<u4")
         texts = texts.filter(is_text)
         counts = np.repeat(read("part", "counts", "<u8"), read("part", "sizes", "<u2")).astype(float)[parents]
-        above = read("part", "chances", "<f4").astype(float)[parents]
-        chances = np.log10(read("before", "chances", "<f4") + read("before", "rest", "<f4") * above)
+        above = unpacked(read("part", "chances", "<u2"))[parents]
+        rest = np.repeat(unpacked(read("before", "rest", "<u2")), read("before", "sizes", "<u4"))
+        chances = np.log10(unpacked(read("before", "chances", "<u2")) + rest * above)
         base, rows = np.log10((counts + 0.1) / (n + 0.1 * (v + 1))), []
         for tokens in texts["tokens"].to_pylist():
             at = np.frombuffer(tokens, "<u4")
@@ -431,7 +451,7 @@ def scores(documents: DataFrame) -> DataFrame:
         added = dict(zip(("n_tokens", "n_known", "train_tokens", "base_score", "score"), zip(*rows)))
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"]} | {k: pa.array(x) for k, x in added.items()})
 
-    replies = answers(parts, known).union(follower_answers(followers, with_totals(followers, frequent)))
+    replies = answers(parts, known).union(follower_answers(followers, with_customers(encoded, frequent)))
     own = encoded.where("part is null and before is null").select("unit", "doc_id", "held_out", "tokens", "parents").groupBy("unit")
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return own.cogroup(replies.groupBy("unit")).applyInArrow(add, kinds)
