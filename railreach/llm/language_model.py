@@ -58,6 +58,27 @@ def unpacked(steps: np.ndarray) -> np.ndarray:
     return np.append(10 ** (np.arange(65535) / -3000), 0.0)[steps]
 
 
+def as_gaps(places: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each text (``ends`` bound the texts) in ascending order, as 2-byte gaps, and the texts' new bounds.
+
+    65535 adds as much to the gap that follows it.
+    """
+    size = int(places.max(initial=0)) + 1
+    gaps = np.sort(np.repeat(np.arange(len(ends) - 1), np.diff(ends)) * size + places) % size
+    starts = ends[:-1][np.diff(ends) > 0]
+    first = gaps[starts]
+    gaps[1:] -= gaps[:-1].copy()
+    gaps[starts] = first
+    more = np.append(0, np.cumsum(gaps // 65535))
+    out = np.full(len(gaps) + more[-1], 65535, "<u2")
+    out[np.arange(len(gaps)) + more[1:]] = gaps % 65535
+    return out, ends + more[ends]
+
+
+def from_gaps(gaps: np.ndarray) -> np.ndarray:
+    return np.cumsum(gaps, dtype=np.int64)[gaps < 65535]
+
+
 class Frequent(NamedTuple):
     """Words (ascending hashes) whose restaurants are split, each into how many slices, and later their customers."""
 
@@ -175,7 +196,7 @@ def encode(documents: DataFrame, parts: int, frequent: Frequent) -> DataFrame:
         yield _row_batch(wanted, len(own))
         rows, tokens = pair_rows(unit, words, place, tokens, train)
         yield rows
-        ends = np.append(0, np.cumsum(length))
+        tokens, ends = as_gaps(tokens, np.append(0, np.cumsum(length)))
         for at in range(0, len(length), 1000):
             some = ends[at : at + 1001]
             yield _row_batch({"unit": np.full(len(some) - 1, unit), "doc_id": ids[at : at + 1000], "held_out": out[at : at + 1000], "tokens": cut(tokens, some)}, len(some) - 1)
@@ -446,7 +467,7 @@ def scores(documents: DataFrame) -> DataFrame:
         chances = np.log10(unpacked(read("before", "chances", "<u2")) + rest * above)
         base, rows = np.log10((counts + 0.1) / (n + 0.1 * (v + 1))), []
         for tokens in texts["tokens"].to_pylist():
-            at = np.frombuffer(tokens, "<u4")
+            at = from_gaps(np.frombuffer(tokens, "<u2"))
             rows.append((len(at), int((counts[at] > 0).sum()), n, float(base[at].sum()), float(chances[at].sum())))
         added = dict(zip(("n_tokens", "n_known", "train_tokens", "base_score", "score"), zip(*rows)))
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"]} | {k: pa.array(x) for k, x in added.items()})

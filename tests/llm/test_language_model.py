@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from railreach.llm import language_model
-from railreach.llm.language_model import scores, seat
+from railreach.llm.language_model import as_gaps, from_gaps, scores, seat
 
 
 def test_seating_follows_the_restaurant_process():
@@ -77,6 +77,12 @@ def test_whole_words_are_contexts_however_the_work_is_split(spark, monkeypatch):
     assert split[1] == whole[1] and abs(split[0] - whole[0]) < 0.03
 
 
+def test_places_as_gaps():
+    texts = [[5, 5, 0], [], [65535], [65534, 65536, 400_000], [131070, 0]]
+    gaps, ends = as_gaps(np.array(sum(texts, [])), np.append(0, np.cumsum([len(x) for x in texts])))
+    assert [from_gaps(gaps[a:b]).tolist() for a, b in zip(ends, ends[1:])] == [sorted(x) for x in texts]
+
+
 def test_empty(spark):
     none = spark.createDataFrame([], "doc_id long, text string, held_out boolean")
     assert scores(none).count() == 0
