@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from railreach.sources.sinks import is_folder
+
 # Files per micro-batch: bounds each batch (and what it writes) when a large backlog is waiting.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
@@ -20,6 +22,15 @@ def file_stream(spark: SparkSession, source_dir: str, schema: StructType, glob:
     return reader.parquet(source_dir)
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Where a stream finds the files of the table ``{root}/{name}.parquet``: their folder, and a pattern for their names.
+
+    A table is one file, or a folder that part files land in.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    return (path, "*") if is_folder(spark, path) else (root, f"{name}.parquet")
+
+
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                   name: str | None = None) -> None:
     """Process everything available now in micro-batches, then stop; progress is kept in ``checkpoint``.
