@@ -10,6 +10,7 @@ from railreach.tables import TABLES
 
 STREAMS = [
     "best_commute_stream",
+    "latest_predictions_stream",
 ]
 
 
