@@ -11,6 +11,7 @@ from railreach.tables import TABLES
 STREAMS = [
     "best_commute_stream",
     "latest_predictions_stream",
+    "live_travel_stream",
 ]
 
 
