@@ -21,15 +21,19 @@ def stored_gazetteer(spark: SparkSession, out_dir: str) -> MergedTable:
 
 
 def route_cache_stream(spark: SparkSession, source_dir: str, out_dir: str, route_glob: str = "*.parquet",
-                       geocode_glob: str = "*.parquet", max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> tuple[DataFrame, DataFrame]:
+                       geocode_glob: str = "*.parquet", max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+                       geocode_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge new replies of ``source_dir`` into the stored tables under ``out_dir``; returns (drive legs, gazetteer).
 
+    Geocoder replies are read from ``geocode_dir`` if they land in a folder of their own.
     Called again with the same ``out_dir``, it reads only files that came since. The jobs that rank stations take the two
     tables in place of the replies, so these are parsed once.
     """
     legs, places = stored_legs(spark, out_dir), stored_gazetteer(spark, out_dir)
-    for name, glob, table, usable in (("route", route_glob, legs, replies.usable_legs), ("geocode", geocode_glob, places, replies.usable_places)):
-        schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
+    for name, folder, glob, table, usable in (
+            ("route", source_dir, route_glob, legs, replies.usable_legs),
+            ("geocode", geocode_dir or source_dir, geocode_glob, places, replies.usable_places)):
+        schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
         table.settle()
 
         def handle(batch: DataFrame, epoch: int, table=table, usable=usable) -> None:
@@ -37,7 +41,7 @@ def route_cache_stream(spark: SparkSession, source_dir: str, out_dir: str, route
             if not rows.isEmpty():
                 table.merge(rows)
 
-        run_available(file_stream(spark, source_dir, schema, glob, max_files_per_trigger), handle, f"{out_dir}/checkpoint/{name}")
+        run_available(file_stream(spark, folder, schema, glob, max_files_per_trigger), handle, f"{out_dir}/checkpoint/{name}")
     return legs.read(), places.read()
 
 

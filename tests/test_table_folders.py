@@ -12,6 +12,7 @@ STREAMS = [
     "best_commute_stream",
     "latest_predictions_stream",
     "live_travel_stream",
+    "route_cache_stream",
 ]
 
 
