@@ -33,7 +33,8 @@ def append_new_updates(spark: SparkSession, entities: DataFrame, updates_path: s
         stored = spark.read.schema(STORED_UPDATE_SCHEMA).parquet(updates_path).join(
             snapshots, "snapshot_id", "left_semi").select(*UPDATE_KEY)
         new = new.join(stored, UPDATE_KEY, "left_anti")
-    new.write.mode("append").partitionBy("snapshot_id").parquet(updates_path)
+    # One file per snapshot, not one from every task.
+    new.repartition("snapshot_id").write.mode("append").partitionBy("snapshot_id").parquet(updates_path)
     return snapshots
 
 

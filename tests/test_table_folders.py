@@ -13,6 +13,7 @@ STREAMS = [
     "latest_predictions_stream",
     "live_travel_stream",
     "route_cache_stream",
+    "stop_updates_stream_ingest",
 ]
 
 
