@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railreach import DEFAULT_TERMINAL_IDS
 from railreach.functions import round_like_python
 from railreach.operators.common import materialize
-from railreach.operators.ranking import rank_within
 from railreach.operators.requests import request_deadline
-from railreach.plans.commute import ORIGIN_KEYS, request_origins
+from railreach.plans.commute import DEST_KEYS, ORIGIN_KEYS, request_origins
 from railreach.plans.live import live_travel_times, snapshot_feed_times
-from railreach.plans.schedule import located_stops
-from railreach.sources.replies import LEG_KEYS
+from railreach.plans.schedule import ROWS_PER_SHARE, drives_by_place, located_stops
 
 LIVE_COMMUTE_COLUMNS = [
     "request_id", "rank", "snapshot_id", "Origin_Stop_ID", "Station", "Line", "Drive_Min", "Drive_Km", "Live_Travel_Min",
     "Total_Travel_Min",
 ]
-LIVE_COMMUTE_ORDER = ("Total_Travel_Min", "Station", "Origin_Stop_ID", "Line")
 
 
 def half_seconds(instant) -> F.Column:
@@ -59,7 +58,8 @@ def best_commute_live(requests: DataFrame, rt_entities: DataFrame, stops: DataFr
                       terminal_ids=DEFAULT_TERMINAL_IDS) -> DataFrame:
     """Stations ranked by drive plus live ride for each valid request, from the snapshot nearest to its submission.
 
-    Only snapshots with live travel times count. Requests with one origin and snapshot share one ranking.
+    Only snapshots with live travel times count. Requests with one origin and snapshot are ranked within one row,
+    which becomes one row per request and station only at the end.
     """
     live = materialize(live_travel_times(rt_entities, terminal_ids))
     usable = snapshot_feed_times(rt_entities).join(live.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
@@ -69,14 +69,33 @@ def best_commute_live(requests: DataFrame, rt_entities: DataFrame, stops: DataFr
     nearest = nearest_snapshots(asked, usable.withColumnRenamed("feed_timestamp", "feed_time"))
     asked = materialize(asked.join(nearest, "at").drop("at"))
 
-    groups = asked.select(*ORIGIN_KEYS, "snapshot_id").distinct().join(legs.select(*LEG_KEYS, "distance_m", "duration_s"), ORIGIN_KEYS)
-    places = located_stops(stops).join(stops.select("stop_id", F.col("stop_name").alias("Station")), "stop_id")
-    rides = live.join(places, F.col("Origin_Stop_ID") == F.col("stop_id"))
-    drive_min = F.col("duration_s") / 60.0
-    rows = groups.join(rides, ["snapshot_id", "dest_lat_e6", "dest_lon_e6"]).select(
-        *ORIGIN_KEYS, "snapshot_id", "Origin_Stop_ID", "Station", "Line", round_like_python(drive_min, 1).alias("Drive_Min"),
-        round_like_python(F.col("distance_m") / 1000.0, 1).alias("Drive_Km"), "Live_Travel_Min",
-        round_like_python(drive_min + F.col("Live_Travel_Min"), 1).alias("Total_Travel_Min"))
-    keys = [*ORIGIN_KEYS, "snapshot_id"]
-    ranked = rank_within(rows, keys, [F.col(c).asc_nulls_last() for c in LIVE_COMMUTE_ORDER])
-    return asked.join(ranked, keys).select(*LIVE_COMMUTE_COLUMNS)
+    places = located_stops(stops).withColumn("place", F.dense_rank().over(Window.orderBy(*DEST_KEYS)))
+    named = places.join(stops.select("stop_id", F.col("stop_name").alias("Station")), "stop_id")
+    rides = live.join(F.broadcast(named), F.col("Origin_Stop_ID") == F.col("stop_id"))
+    ride = F.struct("place", "Origin_Stop_ID", "Station", "Line", "Live_Travel_Min")
+    # A snapshot that many requests use is dealt to several tasks, each with a copy of its rides.
+    shares = asked.groupBy("snapshot_id").agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_SHARE).cast("int").alias("shares"))
+    tasks, keys = max(1, math.ceil(asked.count() / ROWS_PER_SHARE)), ["snapshot_id", "share"]
+    lists = rides.groupBy("snapshot_id").agg(F.collect_list(ride).alias("rides")).join(shares, "snapshot_id").select(
+        "snapshot_id", "rides", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    drives = drives_by_place(asked, legs, places).select(
+        *ORIGIN_KEYS, F.transform("drives", lambda d: F.when(
+            d.isNotNull(), F.struct(d["duration_s"], d["Drive_Min"], d["Drive_Km"]))).alias("drives"))
+    groups = asked.groupBy(*ORIGIN_KEYS, "snapshot_id").agg(F.collect_list("request_id").alias("requests"))
+    dealt = groups.join(shares, "snapshot_id").withColumn("share", F.pmod(F.xxhash64(*ORIGIN_KEYS), "shares").cast("int"))
+    rows = dealt.drop("shares").join(drives, ORIGIN_KEYS).repartition(tasks, *keys).hint("merge").join(
+        lists.repartition(tasks, *keys), keys)
+
+    def option(r: Column) -> Column:
+        drive = F.get("drives", r["place"] - 1)
+        return F.when(drive.isNotNull(), F.struct(
+            round_like_python(drive["duration_s"] / 60.0 + r["Live_Travel_Min"], 1).alias("Total_Travel_Min"),
+            r["Station"].isNull().alias("no_Station"), r["Station"].alias("Station"), r["Origin_Stop_ID"].alias("Origin_Stop_ID"),
+            r["Line"].isNull().alias("no_Line"), r["Line"].alias("Line"), drive["Drive_Min"].alias("Drive_Min"),
+            drive["Drive_Km"].alias("Drive_Km"), r["Live_Travel_Min"].alias("Live_Travel_Min")))
+
+    ranked = F.sort_array(F.array_compact(F.transform("rides", option)))
+    return rows.select("requests", "snapshot_id", ranked.alias("ranked")).select(
+        F.explode("requests").alias("request_id"), "snapshot_id", "ranked").select(
+        "request_id", "snapshot_id", F.posexplode("ranked").alias("rank", "option")).select(
+        *(c if c in ("request_id", "rank", "snapshot_id") else f"option.{c}" for c in LIVE_COMMUTE_COLUMNS))

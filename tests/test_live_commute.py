@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from railreach import jobs
 from railreach.plans.delays import live_vs_scheduled_delay
 from railreach.plans.live import feed_counts
 from railreach.plans.live_commute import half_seconds, nearest_snapshots
@@ -53,3 +54,9 @@ def test_router_replies_need_numbers(spark):
     replies = spark.createDataFrame(rows, "origin_lat_e6 long, origin_lon_e6 long, dest_lat_e6 long, dest_lon_e6 long, requested_at timestamp, status int, body string")
     assert sorted(map(str, (r.distance_m if r.reason is None else r.reason for r in parse_route_replies(replies).collect()))) == sorted(
         ["bad_value", "bad_value", "bad_value", "12.0", "12.5", "1000.0"])
+
+
+def test_live_rows_per_station_are_made_last(spark, data_root, capsys):
+    jobs.best_commute_live(spark, str(data_root / "sf0.001")).explain()
+    after, found, _ = capsys.readouterr().out.partition("Generate posexplode")
+    assert found and "Exchange" not in after and "Window" not in after
