@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from railreach import jobs
 from railreach.functions import round_like_python
+from railreach.plans import schedule
 
 
 def test_rows_per_station_are_made_last(spark, data_root, capsys):
@@ -19,3 +20,10 @@ def test_rounding_is_that_of_python_at_and_near_the_middle(spark):
     rows = spark.createDataFrame([(v,) for v in values], "v double")
     got = rows.select("v", round_like_python(F.col("v"), 1).alias("one"), round_like_python(F.col("v"), 2).alias("two")).collect()
     assert all((r.one, r.two) == (round(r.v, 1), round(r.v, 2)) for r in got)
+
+
+def test_requests_are_ranked_in_tasks_of_bounded_number(spark, data_root, monkeypatch):
+    monkeypatch.setattr(schedule, "ROWS_PER_SHARE", 20)
+    root = str(data_root / "sf0.001")
+    tasks = jobs.best_commute_scheduled(spark, root).select("request_id").rdd.glom().map(lambda rows: len(set(rows))).collect()
+    assert len(tasks) >= sum(tasks) / 20 > 5
