@@ -38,6 +38,7 @@ OVERLAP = 0.8
 ANSWER = 5
 SHARED = 6  # of the rarest words; more make fewer false candidates, and longer lists to look through
 BLOCK = 1000
+CACHED = 256  # words whose rows of the latent space are summed at once
 SPARE = 8  # more random columns than RANK make the SVD's leading directions exact
 MATCHES = "doc_id long, text_hash long, item_id long, first_word long, cosine double, overlap double"
 
@@ -161,22 +162,28 @@ def _weighted(rows: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray,
     return row, place, value / np.maximum(length[row], 1e-12)
 
 
-def _sums(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
-    """Sums of the rows of ``values`` by ascending group number."""
-    out = np.zeros((n, values.shape[1]), np.float32)
-    if len(groups):
-        starts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
-        out[groups[starts]] = np.add.reduceat(values, starts, axis=0)
+def _products(groups: np.ndarray, n: int, value: np.ndarray, place: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """A sparse matrix of ``n`` rows, given by ascending row numbers, values and places, times ``matrix``. Some rows at a time,
+    so that what is summed fits the processor's cache."""
+    out = np.zeros((n, matrix.shape[1]), np.float32)
+    value = value.astype(np.float32)[:, None]
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    bounds = np.append(starts, len(groups))
+    at = 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + CACHED, side="right")) - 1)
+        a, b = bounds[at], bounds[to]
+        out[groups[starts[at:to]]] = np.add.reduceat(matrix.take(place[a:b], axis=0) * value[a:b], starts[at:to] - a, axis=0)
+        at = to
     return out
 
 
 def _back_and_forth(rows: list[np.ndarray], weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """The rows' TF-IDF matrix A applied as A^T A to ``basis``."""
     row, place, value = _weighted(rows, weights)
-    value = value.astype(np.float32)[:, None]
-    seen = _sums(basis[place] * value, row, len(rows))
+    seen = _products(row, len(rows), value, place, basis)
     order = np.argsort(place, kind="stable")
-    return _sums(seen[row[order]] * value[order], place[order], len(weights))
+    return _products(place[order], len(weights), value[order], row[order], seen)
 
 
 def latent_space(windows: DataFrame, passages: Passages, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
@@ -266,7 +273,7 @@ def matches(windows: DataFrame, passages: Passages, weights: np.ndarray, basis:
     """Candidates by cosine or shared rare words, then checked word by word."""
 
     def project(row: np.ndarray, place: np.ndarray, value: np.ndarray, n: int, basis: np.ndarray) -> np.ndarray:
-        seen = _sums(basis[place] * value.astype(np.float32)[:, None], row, n)
+        seen = _products(row, n, value, place, basis)
         return seen / np.maximum(np.linalg.norm(seen, axis=1, keepdims=True), 1e-9)
 
     wanted = project(*_weighted(passages.words, weights), len(passages.words), basis)

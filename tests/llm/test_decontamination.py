@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from railreach.llm.decontamination import COSINE, PASSAGE, _marks, common_subsequence, hopeful_windows, latent_space, leaked_items, read_passages
+from railreach.llm.decontamination import COSINE, PASSAGE, _marks, _products, common_subsequence, hopeful_windows, latent_space, leaked_items, read_passages
 
 
 def plain_subsequence(a, b):
@@ -23,6 +23,16 @@ def test_common_subsequence():
         assert common_subsequence(_marks(np.array(a)), len(a), b) == plain_subsequence(a, b)
 
 
+def test_products_of_few_words_a_row():
+    rng = np.random.default_rng(5)
+    whole = rng.random((40, 30)) * (rng.random((40, 30)) < 0.1)
+    whole[[0, 7, 39]] = 0  # rows without a word
+    matrix = rng.standard_normal((30, 8)).astype(np.float32)
+    row, place = np.nonzero(whole)
+    assert np.allclose(_products(row, 40, whole[row, place], place, matrix), whole @ matrix, atol=1e-5)
+    assert not _products(row[:0], 3, whole[0, :0], place[:0], matrix).any()
+
+
 def test_finds_planted_passages_only(spark):
     rng = random.Random(2)
     common = "the of and to in a is that for it".split()
