@@ -40,7 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many tokens as there are, with target shares by kind of text, language and source; scarce groups repeat."""
-    counted = with_token_counts(docs, tokenizer_file("piece_bpe_32k.model"), merges=True)
+    # Workers also hold what the other stages left there, so they remember fewer words.
+    counted = with_token_counts(docs, tokenizer_file("piece_bpe_32k.model"), merges=True, remember=150_000)
     return mixing.mix(docs, F.col("n_tokens"), mixture_levels(), MIXTURE, counted=counted)
 
 

@@ -103,6 +103,13 @@ class WordCounts(dict):
             run = "" if word else run + BLANK
         return total + (self.count(run + BLANK + words[-1]) if run or not words[-1] else self[words[-1]])
 
+    def of_texts(self, texts: list[str | None], remember: int) -> list[int]:
+        """Pieces of each text. If more than ``remember`` words are known afterwards, they are forgotten."""
+        sizes = [self.of_text(text or "") for text in texts]
+        if len(self) > remember:
+            self.clear()
+        return sizes
+
 
 class MergeCounts(WordCounts):
     """The same for a merge model. ``pieces`` are those that merging can give, so no bytes and no control symbols."""
@@ -175,17 +182,16 @@ def word_counts(path: str, merges: bool = False) -> WordCounts:
     return MergeCounts(merge_pieces(path)) if merges else WordCounts(vocabulary(path))
 
 
-def with_token_counts(documents: DataFrame, model: str, merges: bool = False) -> DataFrame:
+def with_token_counts(documents: DataFrame, model: str, merges: bool = False, remember: int = MEMO_WORDS) -> DataFrame:
     """``documents`` with ``n_tokens`` (long) added, replacing a column of that name. ``model``: a SentencePiece file that
-    every executor can open, ``merges``: whether it is a merge (BPE) model. A null or empty text has 0 tokens."""
+    every executor can open, ``merges``: whether it is a merge (BPE) model. A null or empty text has 0 tokens. Each worker keeps
+    the counts of up to ``remember`` words, about 110 bytes each: fewer take less memory and more time."""
     kept = [c for c in documents.columns if c != "n_tokens"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_counts(model, merges)
         for batch in blocks(batches):
-            if len(table) > MEMO_WORDS:
-                table.clear()
-            sizes = [table.of_text(text or "") for text in batch.column("text").to_pylist()]
+            sizes = table.of_texts(batch.column("text").to_pylist(), remember)
             yield pa.record_batch({c: batch.column(c) for c in kept} | {"n_tokens": pa.array(sizes, pa.int64())})
 
     return documents.select(kept).mapInArrow(count, documents.select(kept).withColumn("n_tokens", F.lit(0).cast("long")).schema)

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, normalizers
 
 from railreach.llm.queries import token_digests, tokenizer_file
-from railreach.llm.token_counts import vocabulary, with_token_counts
+from railreach.llm.token_counts import WordCounts, vocabulary, with_token_counts
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder of vocabularies")
 PIECES = ["the ", "tion", "a", "b", " ", "  ", "\n", "\t", "▁", "é", "日", "😀", "<s>", "<|endoftext|>", "don't", "12", "."]
@@ -60,3 +60,9 @@ def test_every_document_is_read_back(spark):
         start += len(ids)
     got = token_digests(spark, spark.createDataFrame(rows[::-1], "doc_id long, text string")).collect()
     assert sorted((r.start, r.doc_id, r.n_tokens, r.ids_crc32) for r in got) == want
+
+
+def test_counting_forgets_words_beyond_its_limit():
+    table = WordCounts([("▁a", -1.0), ("▁b", -1.0), ("c", -2.0)])
+    assert table.of_texts(["a b ac", None], remember=3) == [4, 0] and len(table) == 3
+    assert table.of_texts(["a b ac bc"], remember=3) == [6] and not table
