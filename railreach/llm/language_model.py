@@ -14,12 +14,13 @@ averaged over ``SAMPLES`` seatings. Two kinds of tasks share the work:
   their totals are shared. The endings' restaurants seat every token, not just these restaurants' tables, so both kinds work at once.
 
 Texts are encoded once. A unit of texts sends each task the counts of the task's words or pairs and gets their probabilities back
-in the same order. A word or pair is sent once for each unit, however often it occurs there.
+in the same order. A word or pair is sent once for each unit, however often it occurs there. Of the texts themselves only the
+sequence of words is kept: the pairs and their order follow from it (``pairs_of``). All arrays travel compressed (``squeeze``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -38,16 +39,29 @@ SUB_BITS = CONTEXT_BITS - CLASS_BITS
 ROUNDS = 2
 SAMPLES = 4
 STRENGTH = 1.0
-UNIT_BYTES = 20_000_000
+UNIT_BYTES = 20_000_000  # of text; a task holds one unit at a time
 PART_BYTES = 16_000_000
 SAMPLE_BYTES = 50_000_000  # of text, to find the words that need splitting
+COMMON_WORDS = 1 << 18  # that have a short number as followers
 END = np.uint64(0x5BD1E9955BD1E995)
 ENCODED = (
     "unit long, part int, before int, words binary, sizes binary, contexts binary, counts binary, "
-    "doc_id long, held_out boolean, tokens binary, parents binary"
+    "doc_id array<long>, held_out array<boolean>, lengths binary, tokens binary, endings binary, split binary"
 )
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """An array's length and its compressed bytes: first all lowest bytes, then the next ones, as these are alike."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return np.int64(len(values)).tobytes() + pa.Codec("zstd", compression_level=3).compress(planes.tobytes(), asbytes=True)
+
+
+def unsqueeze(data: bytes, kind: str) -> np.ndarray:
+    size, n = np.dtype(kind).itemsize, int(np.frombuffer(data, np.int64, 1)[0])
+    planes = np.frombuffer(pa.decompress(pa.py_buffer(data).slice(8), n * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).reshape(n)
+
+
 def packed(chances: np.ndarray) -> np.ndarray:
     """Probabilities in 2 bytes each: 3000 steps for each power of ten, and the last value for none."""
     with np.errstate(divide="ignore"):
@@ -75,16 +89,34 @@ def as_gaps(places: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, ends + more[ends]
 
 
-def from_gaps(gaps: np.ndarray) -> np.ndarray:
-    return np.cumsum(gaps, dtype=np.int64)[gaps < 65535]
+def from_gaps(gaps: np.ndarray, sizes: np.ndarray | None = None) -> np.ndarray:
+    """The places of one text, or of several with so many gaps each (at least one)."""
+    places = np.cumsum(gaps, dtype=np.int64)
+    if sizes is not None and len(sizes):
+        starts = np.cumsum(sizes) - sizes
+        places -= np.repeat(places[starts] - gaps[starts], sizes)
+    return places[gaps < 65535]
+
+
+def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Parts have equal ranges of hashes, so ascending words have ascending parts."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in ascending order, and the place of each value among them, in 4 bytes."""
+    found, places = np.unique(values, return_inverse=True)
+    return found, places.astype(np.int32)
 
 
 class Frequent(NamedTuple):
-    """Words (ascending hashes) whose restaurants are split, each into how many slices, and later their customers."""
+    """Words (ascending hashes) whose restaurants are split, each into how many slices, and later their customers.
+    ``common`` are the most frequent words, split or not, in descending order."""
 
     words: np.ndarray
     slices: np.ndarray
     customers: np.ndarray | None = None
+    common: np.ndarray | None = None
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``words`` of those that are split, and their places here."""
@@ -94,6 +126,54 @@ class Frequent(NamedTuple):
         at = np.flatnonzero(self.words[place] == words)
         return at, place[at]
 
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        """4-byte numbers of ``words``: small ones for common words, which compress well, and parts of the hash for others."""
+        low = words & np.uint64(0xFFFFFFFF)
+        out = np.where(low < COMMON_WORDS, low + np.uint64(COMMON_WORDS), low).astype("<u4")
+        order = np.argsort(self.common)
+        _, ours, theirs = np.intersect1d(words, self.common[order], assume_unique=True, return_indices=True)
+        out[ours] = order[theirs]
+        return out
+
+    def hashes(self, numbers: np.ndarray) -> np.ndarray:
+        """The low 32 bits of the hashes that ``numbers`` stand for."""
+        out, at = numbers.astype(np.int64), np.flatnonzero(numbers < COMMON_WORDS)
+        out[at] = (self.common & np.uint64(0xFFFFFFFF)).astype(np.int64)[numbers[at]]
+        return out
+
+
+class Pairs(NamedTuple):
+    """Different pairs of neighbouring words, as places among the unit's words: by part, then by word before. ``first`` are
+    the rows where another word before or part begins, and ``tokens`` has the row of every token."""
+
+    left: np.ndarray
+    right: np.ndarray
+    part: np.ndarray
+    first: np.ndarray
+    tokens: np.ndarray
+
+
+def pairs_of(place: np.ndarray, ranges: np.ndarray, split: tuple[np.ndarray, np.ndarray], frequent: Frequent, parts: int) -> Pairs:
+    """The pairs in a sequence of words. ``ranges`` has the part of each word, ``split`` the places of frequent words here and
+    in ``frequent``. Their followers are dealt to slices by the followers' parts."""
+    # A text's first word follows an end, like that of the text before.
+    keys, tokens = distinct(np.append(place[-1:], place[:-1]).astype(np.int64) * len(ranges) + place)
+    left, right = (keys // len(ranges)).astype(np.int32), (keys % len(ranges)).astype(np.int32)
+    del keys
+    part, known = ranges[left], np.full(len(ranges), -1)
+    known[split[0]] = split[1]
+    at = np.flatnonzero(known[left] >= 0)
+    if len(at):
+        which = known[left[at]]
+        slice_ = ranges[right[at]] * frequent.slices[which].astype(np.int64) // parts
+        part[at] = part_of(mix(frequent.words[which] + slice_.astype(np.uint64)), parts)
+    order = np.argsort(part, kind="stable")
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
+    left, right, part = left[order], right[order], part[order]
+    first = np.flatnonzero(np.append(True, (left[1:] != left[:-1]) | (part[1:] != part[:-1])))
+    return Pairs(left, right, part, first, rank[tokens])
+
 
 class Tables(NamedTuple):
     """What tasks know of all restaurants: customers and tables of each, by level, with the levels' discounts."""
@@ -141,70 +221,57 @@ def frequent_words(documents: DataFrame, size: int, parts: int) -> Frequent:
     found = counted.where(F.col("n") > total * max(1 / parts, 1e-5)).toArrow()
     words, n = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
     order = np.argsort(words)
-    return Frequent(words[order], np.ceil(n[order] / max(total, 1) * parts).astype(np.uint64))
+    common = counted.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()["word"].to_numpy().view(np.uint64)
+    return Frequent(words[order], np.ceil(n[order] / max(total, 1) * parts).astype(np.uint64), common=common)
 
 
 def encode(documents: DataFrame, parts: int, frequent: Frequent) -> DataFrame:
     """Units of texts as rows: one per part of the words and one per part of the words before them (with counts outside the
-    held-out texts), one per text with its pairs of words, and one that gives each pair's place among words and endings."""
-
-    def pair_rows(unit: int, words: np.ndarray, place: np.ndarray, parents: np.ndarray, train: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-        # A text's first word follows an end, like that of the text before.
-        keys = np.append(np.searchsorted(words, END), place[:-1]) * len(words) + place
-        pairs, tokens = np.unique(keys, return_inverse=True)
-        del keys
-        tokens, above = tokens.astype(np.int32), np.empty(len(pairs), "<u4")
-        above[tokens] = parents
-        left, right = words[pairs // len(words)], words[pairs % len(words)] & np.uint64(0xFFFFFFFF)
-        slice_ = np.zeros(len(pairs), np.uint64)
-        at, split = frequent.find(left)
-        slice_[at] = right[at] * frequent.slices[split] >> np.uint64(32)
-        part = ((mix(left + slice_) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        rank = np.empty(len(order), "<u4")
-        rank[order] = np.arange(len(order))
-        counts = np.bincount(tokens[train], minlength=len(pairs))[order].astype("<u4")
-        part, left, right = part[order], left[order], right[order].astype("<u4")
-        new = np.flatnonzero(np.append(True, (left[1:] != left[:-1]) | (part[1:] != part[:-1])))
-        own, start = np.unique(part, return_index=True)
-        bounds, groups = np.append(start, len(part)), np.append(np.searchsorted(new, start), len(new))
-        sizes = np.diff(np.append(new, len(part))).astype("<u4")
-        wanted = {"unit": np.full(len(own) + 1, unit), "before": pa.array([*own.tolist(), None], pa.int32())}
-        cuts = {"words": (left[new], groups), "sizes": (sizes, groups), "contexts": (right, bounds), "counts": (counts, bounds)}
-        wanted |= {c: pa.array([*(x[a:b].tobytes() for a, b in zip(at, at[1:])), None], pa.binary()) for c, (x, at) in cuts.items()}
-        wanted["parents"] = pa.array([None] * len(own) + [above[order].tobytes()], pa.binary())
-        return _row_batch(wanted, len(own) + 1), rank[tokens]
+    held-out texts), and one with the texts as a sequence of words."""
 
     def unit_rows(unit: int, held: list[tuple]) -> Iterator[pa.RecordBatch]:
         ids, out = pa.concat_arrays([x[0] for x in held]), pa.concat_arrays([x[1] for x in held])
         hashes, contexts = np.concatenate([x[2] for x in held]), np.concatenate([x[3] for x in held])
         length = np.concatenate([np.diff(x[4]) for x in held])
         held.clear()
-        words, place = np.unique(hashes, return_inverse=True)
-        pairs, tokens = np.unique(place << CONTEXT_BITS | contexts, return_inverse=True)
+        words, place = distinct(hashes)
+        endings = np.zeros(len(words), "<u2")
+        endings[place[:-1]] = contexts[1:]
         del hashes, contexts
-        place, tokens = place.astype(np.int32), tokens.astype(np.int32)
+        ranges, split = part_of(words, parts), frequent.find(words)
+        pairs = pairs_of(place, ranges, split, frequent, parts)
         train = np.repeat(~out.to_numpy(zero_copy_only=False), length)
-        counts = np.bincount(tokens[train], minlength=len(pairs)).astype("<u4")
-        sizes = np.bincount(pairs >> CONTEXT_BITS, minlength=len(words))
-        part = ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        own, first = np.unique(part, return_index=True)
-        bounds, at = np.append(first, len(words)), np.append(0, np.cumsum(sizes))
-        cut = lambda x, bounds: pa.array([x[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+        seen = np.bincount(pairs.tokens[train], minlength=len(pairs.left))
+        rows, above = distinct(pairs.right.astype(np.int64) << CONTEXT_BITS | endings[pairs.left])
+        counts = np.bincount(above, seen, minlength=len(rows)).astype("<u4")
+        sizes = np.bincount(rows >> CONTEXT_BITS, minlength=len(words))
+        at = np.append(0, np.cumsum(sizes))
+        contexts = as_gaps(rows & CONTEXTS - 1, at)[0]
+        del rows, above
+        cut = lambda x, bounds: pa.array([squeeze(x[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())
+        own, start = np.unique(ranges, return_index=True)
+        bounds = np.append(start, len(words))
         wanted = {"unit": np.full(len(own), unit), "part": own.astype(np.int32), "words": cut(words, bounds), "sizes": cut(sizes.astype("<u2"), bounds)}
-        wanted |= {"contexts": cut((pairs & CONTEXTS - 1).astype("<u2"), at[bounds]), "counts": cut(counts, at[bounds])}
-        yield _row_batch(wanted, len(own))
-        rows, tokens = pair_rows(unit, words, place, tokens, train)
-        yield rows
-        tokens, ends = as_gaps(tokens, np.append(0, np.cumsum(length)))
-        for at in range(0, len(length), 1000):
-            some = ends[at : at + 1001]
-            yield _row_batch({"unit": np.full(len(some) - 1, unit), "doc_id": ids[at : at + 1000], "held_out": out[at : at + 1000], "tokens": cut(tokens, some)}, len(some) - 1)
+        yield _row_batch(wanted | {"contexts": cut(contexts, at[bounds]), "counts": cut(counts, at[bounds])}, len(own))
+        own, start = np.unique(pairs.part, return_index=True)
+        bounds = np.append(start, len(pairs.part))
+        groups = np.searchsorted(pairs.first, bounds)
+        wanted = {"unit": np.full(len(own), unit), "before": own.astype(np.int32), "words": cut(words[pairs.left[pairs.first]], groups)}
+        wanted |= {"sizes": cut(np.diff(np.append(pairs.first, len(pairs.part))).astype("<u4"), groups)}
+        yield _row_batch(wanted | {"contexts": cut(frequent.numbers(words)[pairs.right], bounds), "counts": cut(seen.astype("<u4"), bounds)}, len(own))
+        del pairs, seen
+        # Words with many contexts are frequent: they get small numbers.
+        rank = np.empty(len(words), "<u4")
+        rank[np.argsort(-sizes, kind="stable")] = np.arange(len(words))
+        arrays = {"lengths": length.astype("<u4"), "tokens": rank[place], "endings": endings, "split": np.concatenate(split).astype("<u4")}
+        lists = {"doc_id": pa.ListArray.from_arrays([0, len(ids)], ids), "held_out": pa.ListArray.from_arrays([0, len(out)], out)}
+        yield _row_batch({"unit": [unit]} | lists | {k: pa.array([squeeze(x)], pa.binary()) for k, x in arrays.items()}, 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit, held, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in blocks(batches):
-            held.append((batch.column("doc_id"), batch.column("held_out"), *tokens_and_contexts(batch.column("text"))))
+            hashes, contexts, bounds = tokens_and_contexts(batch.column("text"))
+            held.append((batch.column("doc_id"), batch.column("held_out"), hashes, contexts.astype("<u2"), bounds))
             size += batch.column("text").nbytes
             if size >= UNIT_BYTES:
                 yield from unit_rows(unit, held)
@@ -215,7 +282,7 @@ def encode(documents: DataFrame, parts: int, frequent: Frequent) -> DataFrame:
     return documents.mapInArrow(run, ENCODED)
 
 
-_KINDS = {"unit": pa.int64(), "part": pa.int32(), "before": pa.int32(), "doc_id": pa.int64(), "held_out": pa.bool_()}
+_KINDS = {"unit": pa.int64(), "part": pa.int32(), "before": pa.int32(), "doc_id": pa.list_(pa.int64()), "held_out": pa.list_(pa.bool_())}
 
 
 def _row_batch(columns: dict, n: int) -> pa.RecordBatch:
@@ -244,10 +311,10 @@ class Part:
 
     def __init__(self, messages: list[dict]):
         self.messages = messages
-        read = lambda name, kind: np.concatenate([np.frombuffer(m[name], kind) for m in messages])
+        read = lambda name, kind: np.concatenate([unsqueeze(m[name], kind) for m in messages])
         words, sizes = read("words", "<u8"), read("sizes", "<u2").astype(np.int64)
         self.vocabulary, place = np.unique(words, return_inverse=True)
-        keys = np.repeat(place, sizes) << CONTEXT_BITS | read("contexts", "<u2").astype(np.int64)
+        keys = np.repeat(place, sizes) << CONTEXT_BITS | from_gaps(read("contexts", "<u2"), sizes)
         self.keys, self.asked = np.unique(keys, return_inverse=True)
         counts = np.bincount(self.asked, read("counts", "<u4"), minlength=len(self.keys)).astype(np.int64)
         shorter = self.keys >> SUB_BITS
@@ -298,11 +365,11 @@ class Part:
 class Followers:
     """Restaurants of single words: a row for each pair of words. ``frequent`` tells of those that other parts have slices of."""
 
-    def __init__(self, messages: list[dict]):
+    def __init__(self, messages: list[dict], frequent: Frequent):
         self.messages = messages
-        read = lambda name, kind: np.concatenate([np.frombuffer(m[name], kind) for m in messages])
+        read = lambda name, kind: np.concatenate([unsqueeze(m[name], kind) for m in messages])
         self.words, room = np.unique(read("words", "<u8"), return_inverse=True)
-        keys = np.repeat(room, read("sizes", "<u4")) << 32 | read("contexts", "<u4").astype(np.int64)
+        keys = np.repeat(room, read("sizes", "<u4")) << 32 | frequent.hashes(read("contexts", "<u4"))
         keys, self.asked = np.unique(keys, return_inverse=True)
         self.customers = np.bincount(self.asked, read("counts", "<u4"), minlength=len(keys)).astype(np.int64)
         self.tables = np.minimum(self.customers, 1)
@@ -343,9 +410,9 @@ def with_customers(encoded: DataFrame, frequent: Frequent) -> Frequent:
         total = np.zeros(len(frequent.words))
         for batch in batches:
             for row in batch.to_pylist():
-                at, place = frequent.find(np.frombuffer(row["words"], "<u8"))
-                starts = np.cumsum(np.append(0, np.frombuffer(row["sizes"], "<u4")))[:-1]
-                np.add.at(total, place, np.add.reduceat(np.frombuffer(row["counts"], "<u4").astype(float), starts)[at])
+                at, place = frequent.find(unsqueeze(row["words"], "<u8"))
+                starts = np.cumsum(np.append(0, unsqueeze(row["sizes"], "<u4")))[:-1]
+                np.add.at(total, place, np.add.reduceat(unsqueeze(row["counts"], "<u4").astype(float), starts)[at])
         yield pa.record_batch({"place": np.arange(len(total)), "n": total})
 
     rows = encoded.where("before is not null").select("words", "sizes", "counts")
@@ -359,13 +426,13 @@ def follower_answers(followers: DataFrame, frequent: Frequent) -> DataFrame:
     """For every unit and part: each pair's own probability, and the weight of the parent's for each word before."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, part in _parts(batches, Followers):
+        for number, part in _parts(batches, lambda messages: Followers(messages, frequent)):
             own, rest = map(packed, part.probabilities(frequent, np.random.default_rng([ROUNDS + 1, number])))
             at = 0
             for message in part.messages:
-                n, words = len(message["contexts"]) // 4, np.searchsorted(part.words, np.frombuffer(message["words"], "<u8"))
-                row = {"unit": message["unit"], "before": number, "sizes": message["sizes"], "chances": own[part.asked[at : at + n]].tobytes()}
-                yield pa.RecordBatch.from_pylist([row | {"rest": rest[words].tobytes()}], _ANSWER)
+                n, words = int(unsqueeze(message["sizes"], "<u4").sum()), np.searchsorted(part.words, unsqueeze(message["words"], "<u8"))
+                row = {"unit": message["unit"], "before": number, "chances": squeeze(own[part.asked[at : at + n]])}
+                yield pa.RecordBatch.from_pylist([row | {"rest": squeeze(rest[words])}], _ANSWER)
                 at += n
 
     return followers.mapInArrow(run, ANSWER)
@@ -378,7 +445,7 @@ def _as_tables(totals: np.ndarray) -> Tables:
     return Tables(sums[1::2], sums[::2], discounts, int(rest[6]), int(rest[7]))
 
 
-def _parts(batches: Iterator[pa.RecordBatch], kind: type = Part) -> Iterator[tuple[int, Part | Followers]]:
+def _parts(batches: Iterator[pa.RecordBatch], kind: Callable[[list[dict]], Part | Followers] = Part) -> Iterator[tuple[int, Part | Followers]]:
     for batch in batches:
         for i in range(batch.num_rows):
             yield batch.column("part")[i].as_py(), kind(batch.column("messages")[i].as_py())
@@ -418,10 +485,10 @@ def answers(parts: DataFrame, known: Tables) -> DataFrame:
                 mean = mean + part.probabilities(shared.value)[0] / SAMPLES
             asked, at = packed(mean)[part.asked], 0
             for message in part.messages:
-                n = len(message["contexts"]) // 2
-                words = np.searchsorted(part.vocabulary, np.frombuffer(message["words"], "<u8"))
-                row = {"unit": message["unit"], "part": number, "counts": part.frequency[words].astype("<u8").tobytes()}
-                yield pa.RecordBatch.from_pylist([row | {"sizes": message["sizes"], "chances": asked[at : at + n].tobytes()}], _ANSWER)
+                n = int(unsqueeze(message["sizes"], "<u2").sum())
+                words = np.searchsorted(part.vocabulary, unsqueeze(message["words"], "<u8"))
+                row = {"unit": message["unit"], "part": number, "counts": squeeze(part.frequency[words].astype("<u8"))}
+                yield pa.RecordBatch.from_pylist([row | {"sizes": message["sizes"], "chances": squeeze(asked[at : at + n])}], _ANSWER)
                 at += n
 
     return parts.mapInArrow(run, ANSWER)
@@ -445,6 +512,7 @@ def scores(documents: DataFrame) -> DataFrame:
     n_parts = 1 + size // PART_BYTES
     frequent = frequent_words(texts, size, n_parts)
     encoded = store(encode(texts, n_parts, frequent), "encoded-texts")
+    split = frequent._replace(common=None)
     messages = F.collect_list(F.struct("unit", "words", "sizes", "contexts", "counts")).alias("messages")
     parts = store(encoded.where("part is not null").groupBy("part").agg(messages), "word-parts")
     followers = encoded.where("before is not null").groupBy(F.col("before").alias("part")).agg(messages)
@@ -454,25 +522,31 @@ def scores(documents: DataFrame) -> DataFrame:
     n, v = known.tokens, known.words
 
     def add(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        def read(kind: str, name: str, type_: str) -> np.ndarray:
+        def read(kind: str, name: str, type_: str) -> list[np.ndarray]:
             own = replies.filter(replies[kind].is_valid()).sort_by(kind)
-            return np.frombuffer(b"".join(own[name].to_pylist()), type_)
-
-        is_text = texts["parents"].is_null()
-        parents = np.frombuffer(texts.filter(texts["parents"].is_valid())["parents"][0].as_py(), "<u4")
-        texts = texts.filter(is_text)
-        counts = np.repeat(read("part", "counts", "<u8"), read("part", "sizes", "<u2")).astype(float)[parents]
-        above = unpacked(read("part", "chances", "<u2"))[parents]
-        rest = np.repeat(unpacked(read("before", "rest", "<u2")), read("before", "sizes", "<u4"))
-        chances = np.log10(unpacked(read("before", "chances", "<u2")) + rest * above)
-        base, rows = np.log10((counts + 0.1) / (n + 0.1 * (v + 1))), []
-        for tokens in texts["tokens"].to_pylist():
-            at = from_gaps(np.frombuffer(tokens, "<u2"))
-            rows.append((len(at), int((counts[at] > 0).sum()), n, float(base[at].sum()), float(chances[at].sum())))
-        added = dict(zip(("n_tokens", "n_known", "train_tokens", "base_score", "score"), zip(*rows)))
-        return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"]} | {k: pa.array(x) for k, x in added.items()})
+            return [unsqueeze(x, type_) for x in own[name].to_pylist()]
+
+        own = {c: unsqueeze(texts[c][0].as_py(), "<u2" if c == "endings" else "<u4") for c in ("lengths", "tokens", "endings", "split")}
+        counts = read("part", "counts", "<u8")
+        ranges = np.repeat(np.sort(replies["part"].drop_null().to_numpy()).astype(np.int64), [len(x) for x in counts])
+        place = np.argsort(-np.concatenate(read("part", "sizes", "<u2")).astype(np.int64), kind="stable").astype(np.int32)[own.pop("tokens")]
+        pairs = pairs_of(place, ranges, np.split(own["split"], 2), split, n_parts)
+        above = distinct(pairs.right.astype(np.int64) << CONTEXT_BITS | own["endings"][pairs.left])[1]
+        sizes, tokens = np.diff(np.append(pairs.first, len(pairs.left))), pairs.tokens
+        del pairs
+        chances = unpacked(np.concatenate(read("part", "chances", "<u2")))[above]
+        chances *= np.repeat(unpacked(np.concatenate(read("before", "rest", "<u2"))), sizes)
+        chances += unpacked(np.concatenate(read("before", "chances", "<u2")))
+        np.log10(chances, out=chances)
+        counts = np.concatenate(counts).astype(float)
+        base = np.log10((counts + 0.1) / (n + 0.1 * (v + 1)))
+        # Each text has at least its end.
+        starts = np.cumsum(own["lengths"], dtype=np.int64) - own["lengths"]
+        sums = [np.add.reduceat(x[rows], starts) for x, rows in (((counts > 0).astype(np.int64), place), (base, place), (chances, tokens))]
+        added = {"n_tokens": own["lengths"].astype(np.int64), "n_known": sums[0], "train_tokens": np.full(len(starts), n), "base_score": sums[1], "score": sums[2]}
+        return pa.table({c: pa.concat_arrays(texts[c].chunks).flatten() for c in ("doc_id", "held_out")} | added)
 
     replies = answers(parts, known).union(follower_answers(followers, with_customers(encoded, frequent)))
-    own = encoded.where("part is null and before is null").select("unit", "doc_id", "held_out", "tokens", "parents").groupBy("unit")
+    own = encoded.where("part is null and before is null").select("unit", "doc_id", "held_out", "lengths", "tokens", "endings", "split").groupBy("unit")
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return own.cogroup(replies.groupBy("unit")).applyInArrow(add, kinds)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from railreach.llm import language_model
-from railreach.llm.language_model import as_gaps, from_gaps, scores, seat
+from railreach.llm.language_model import as_gaps, distinct, encode, frequent_words, from_gaps, scores, seat, squeeze, unsqueeze
 
 
 def test_seating_follows_the_restaurant_process():
@@ -83,6 +83,34 @@ def test_places_as_gaps():
     assert [from_gaps(gaps[a:b]).tolist() for a, b in zip(ends, ends[1:])] == [sorted(x) for x in texts]
 
 
+def test_places_of_several_lists_at_once():
+    lists = [[0, 3, 1023], [7], [2, 2, 900]]
+    sizes = np.array([len(x) for x in lists])
+    gaps, _ = as_gaps(np.array(sum(lists, [])), np.append(0, np.cumsum(sizes)))
+    assert from_gaps(gaps, sizes).tolist() == sum(lists, [])
+
+
+def test_arrays_survive_squeezing():
+    for kind in ("<u2", "<u4", "<u8"):
+        for values in ([], [5], [1, 2**16 - 1, 0, 7]):
+            assert unsqueeze(squeeze(np.array(values, kind)), kind).tolist() == values
+    values = np.array([7, 3, 7, 1, 3] * 100_000)
+    found, places = distinct(values)
+    assert found.tolist() == [1, 3, 7] and (found[places] == values).all()
+
+
+def test_encoded_texts_are_small(spark):
+    # Made-up words, drawn like those of a language: few are frequent, most are rare.
+    rng = np.random.default_rng(1)
+    rows = [(i, " ".join(f"w{k}" for k in np.minimum(rng.zipf(1.3, 300), 10**6)), False) for i in range(2000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
+    size = sum(len(text) for _, text, _ in rows)
+    encoded = encode(texts, 1, frequent_words(texts, size, 1))
+    binary = [c for c, kind in encoded.dtypes if kind == "binary"]
+    stored = encoded.select(sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in binary).alias("n")).agg(F.sum("n")).first()[0]
+    assert stored < size
+
+
 def test_empty(spark):
     none = spark.createDataFrame([], "doc_id long, text string, held_out boolean")
     assert scores(none).count() == 0
